@@ -31,10 +31,9 @@ def bin_among(value: str, inner_edges: Sequence[float], right_closed: bool = Tru
     return _bin(value, [double(edge) for edge in inner_edges], right_closed)
 
 
-def bin_in_array(value: str, edges: str, max_bins: int, right_closed: bool = True) -> Column:
-    """Like :func:`bin_among`, for an array column that holds both outer edges as well."""
-    inner_edges = [f"get({quoted(edges)}, {place})" for place in range(1, max_bins)]
-    return _bin(value, inner_edges, right_closed)
+def bin_in_array(value: str, inner_edges: str, max_edges: int, right_closed: bool = True) -> Column:
+    """Like :func:`bin_among`, for an array column of up to ``max_edges`` edges."""
+    return _bin(value, [f"get({quoted(inner_edges)}, {place})" for place in range(max_edges)], right_closed)
 
 
 def count_below(value: Column, ascending: Column, size: int) -> Column:

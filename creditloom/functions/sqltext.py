@@ -5,11 +5,12 @@ column instead of one per operator, which saves seconds of planning on wide tabl
 """
 
 import json
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
 
 def quoted(name: str) -> str:
@@ -30,3 +31,10 @@ def double(value: float | None) -> str:
 def nested_literal(value: Any, data_type: DataType | str) -> Column:
     """Return a constant array or struct, sent as one JSON text that the optimizer folds."""
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
+
+
+def mapped(value: Column, mapping: Mapping[Any, Any], result_type: DataType) -> Column:
+    """Look a value up in a short constant mapping whose keys are of one type; others give null."""
+    kind = {str: "string", int: "bigint", float: "double"}[type(next(iter(mapping), ""))]
+    place = F.array_position(nested_literal(list(mapping), f"array<{kind}>"), value.cast(kind)).cast("int") - 1
+    return F.get(nested_literal(list(mapping.values()), ArrayType(result_type)), place)

@@ -56,9 +56,10 @@ def with_edges(df: DataFrame, by: Sequence[str], edges: Edges) -> DataFrame:
 
 
 def with_bin(df: DataFrame, value: str, by: Sequence[str], edges: Edges, right_closed: bool = True) -> DataFrame:
-    """Add ``bin``, from 0, to the rows that ``edges`` were found on. The outer bins hold the extremes."""
-    max_bins = max((len(cuts) - 1 for cuts in edges.values()), default=1)
-    return with_edges(df, by, edges).withColumn("bin", bin_in_array(value, "edges", max_bins, right_closed)).drop("edges")
+    """Add ``bin``, from 0, to the rows of the groups that have edges. The outer bins are unbounded."""
+    inner = {group: cuts[1:-1] for group, cuts in edges.items()}
+    number = bin_in_array(value, "edges", max(map(len, inner.values()), default=0), right_closed)
+    return with_edges(df, by, inner).withColumn("bin", number).drop("edges")
 
 
 @dataclass(frozen=True)

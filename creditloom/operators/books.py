@@ -10,7 +10,7 @@ one row per input task.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -153,6 +153,43 @@ def build_book(history: DataFrame, spec: BookSpec, by: Sequence[str] = ()) -> Da
     return aggregation.run(history, keys).selectExpr(*map(quoted, keys), *columns)
 
 
+def _gather(narrow: DataFrame, key: str, part: str, values: Sequence[object]) -> DataFrame:
+    """Merge a key's rows, one per value of ``part``, into one row of structs ``_part0``, ``_part1``, ..."""
+    features = ", ".join(map(quoted, other_columns(narrow, (key, part))))
+    # The rows are aggregated already, so there is nothing to combine before this shuffle and no key is hot.
+    packed = narrow.selectExpr(quoted(key), part, f"struct({features}) AS features").repartition(key)
+    return packed.groupBy(key).agg(
+        *(
+            F.first(F.when(F.col(part) == value, F.col("features")), ignorenulls=True).alias(f"_part{number}")
+            for number, value in enumerate(values)
+        )
+    )
+
+
+def build_book_in_slices(history: DataFrame, spec: BookSpec) -> DataFrame:
+    """Return what :func:`build_book` does, faster when the book has over a hundred features.
+
+    So many aggregates fall out of whole-stage code generation. Grouping by key and slice keeps the
+    aggregation narrow, which more than pays for a second, smaller shuffle.
+    """
+    memberships = [f"IF({part.condition}, {number}, NULL)" for number, part in enumerate(spec.slices)]
+    # A row in no slice still has to bring its key into the book.
+    memberships.append(f"IF({spec.in_any_slice}, NULL, -1)")
+    rows = history.selectExpr("*", f"explode(array({', '.join(memberships)})) AS _slice").where("_slice IS NOT NULL")
+    per_slice = replace(spec, slices=(Slice("any", "true"),))
+    gathered = _gather(build_book(rows, per_slice, ["_slice"]), spec.key, "_slice", range(len(spec.slices)))
+
+    sources = spec.sources(history)
+    field = {(feature.source, feature.statistic): quoted(feature.name) for feature in per_slice.features(sources)}
+
+    def value(feature: Feature) -> str:
+        stored = f"_part{feature.slice_no}.{field[feature.source, feature.statistic]}"
+        return f"coalesce({stored}, 0)" if feature.statistic == "count" else stored
+
+    columns = (f"{value(feature)} AS {quoted(feature.name)}" for feature in spec.features(sources))
+    return gathered.selectExpr(quoted(spec.key), *columns)
+
+
 def build_book_by_label(history: DataFrame, spec: BookSpec, status: str) -> DataFrame:
     """Return, per key, a row labelled ``all`` and a row for each status that the key ever had."""
     labels = F.explode(F.array(F.lit(ALL_ROWS), safe_label(status)))
@@ -163,24 +200,16 @@ def spread_labels(by_label: DataFrame, spec: BookSpec) -> DataFrame:
     """Turn a book by label into one row per key, with a set of columns for every label in the data."""
     found = collect_summary(by_label.select(LABEL).distinct(), "status labels", MAX_LABELS)
     labels = [ALL_ROWS, *sorted({row[LABEL] for row in found} - {ALL_ROWS})]
-    features = other_columns(by_label, (spec.key, LABEL))
-    packed = by_label.selectExpr(quoted(spec.key), LABEL, f"struct({', '.join(map(quoted, features))}) AS features")
-    gathered = packed.groupBy(spec.key).agg(
-        *(
-            F.first(F.when(F.col(LABEL) == label, F.col("features")), ignorenulls=True).alias(f"_label{number}")
-            for number, label in enumerate(labels)
-        )
-    )
 
     def labelled(feature: str, label: str) -> str:
         return feature if label == ALL_ROWS else f"{feature[: -len(spec.suffix)]}{label}_{spec.suffix}"
 
-    return gathered.selectExpr(
+    return _gather(by_label, spec.key, LABEL, labels).selectExpr(
         quoted(spec.key),
         *(
-            f"_label{number}.{quoted(feature)} AS {quoted(labelled(feature, label))}"
+            f"_part{number}.{quoted(feature)} AS {quoted(labelled(feature, label))}"
             for number, label in enumerate(labels)
-            for feature in features
+            for feature in other_columns(by_label, (spec.key, LABEL))
         ),
     )
 
@@ -201,9 +230,14 @@ def build_sparse_book(history: DataFrame, spec: BookSpec, keys: DataFrame | None
     runs = _source_runs(history, spec, sources).unionByName(ends.distinct())
     # A key has at most one run per source, however many rows it has.
     gathered = runs.groupBy(spec.key).agg(F.expr("sort_array(collect_list(struct(start, run))) AS runs"))
-    gap = "this.start - IF(i = 0, 0, runs[i - 1].start + size(runs[i - 1].run))"
-    padded = f"flatten(transform(runs, (this, i) -> concat(array_repeat(CAST(NULL AS DOUBLE), {gap}), this.run)))"
-    return gathered.selectExpr(quoted(spec.key), f"{padded} AS _row").selectExpr(
+    unfilled = nested_literal([0 if feature.statistic == "count" else None for feature in features], "array<double>")
+
+    def padded(this: Column, place: Column) -> Column:
+        previous = F.get("runs", place - 1)
+        end = F.coalesce(previous["start"] + F.array_size(previous["run"]), F.lit(0))
+        return F.concat(F.slice(unfilled, end + 1, this["start"] - end), this["run"])
+
+    return gathered.select(spec.key, F.flatten(F.transform("runs", padded)).alias("_row")).selectExpr(
         quoted(spec.key), *(f"get(_row, {place}) AS {quoted(feature.name)}" for place, feature in enumerate(features))
     )
 

@@ -3,15 +3,16 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.sqltext import column
+from creditloom.functions.sqltext import column, mapped
 from creditloom.operators.columns import require_columns
 from creditloom.operators.fitted import Fitted
 from creditloom.operators.summaries import collect_summary
 from creditloom.session import task_slots
 
+MAX_INLINE_BYTES = 32 * 1024
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 ENTRY_OVERHEAD_BYTES = 64
 # A value with a smaller share of the rows than this is never treated as hot.
@@ -35,34 +36,52 @@ class Lookup(Fitted):
         size = F.octet_length("category") + F.octet_length(F.col("entry").cast("string")) + ENTRY_OVERHEAD_BYTES
         return dict(collect_summary(self.entries.groupBy("feature").agg(F.sum(size)), "features"))
 
+    @cached_property
+    def _inlined(self) -> dict[str, dict]:
+        """The entries of the features that are small enough to become constants in the plan."""
+        found = {name: {} for name in self.features if self._bytes.get(name, 0) <= MAX_INLINE_BYTES}
+        small = self.entries.where(F.col("feature").isin(*found)).select("feature", "category", "entry")
+        for name, category, entry in collect_summary(small, "entries"):
+            found[name][category] = entry
+        return found
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Add each feature's entry, null for an unknown value, keeping every row once.
 
-        A feature's entries are broadcast if they measure small enough, and joined with salt if not.
+        By their measured size, a feature's entries are inlined, broadcast, or joined with salt.
         """
         require_columns(df, self.features)
-        large = [name for name in self.features if self._bytes.get(name, 0) > MAX_BROADCAST_BYTES]
-        hot = _hot_hashes(df, large) if large else {}
-        for name in self.features:
+        joined = [name for name in self.features if name not in self._inlined]
+        hot = _hot_hashes(df, [name for name in joined if self._bytes[name] > MAX_BROADCAST_BYTES])
+        for name in joined:
             own = self.entries.where(F.col("feature") == name).select(
                 F.col("category").alias("_category"), F.col("entry").alias(self.entry_column(name))
             )
-            df = df.withColumn("_category", column(name).cast("string"))
-            df = _salted_join(df, own, hot[name]) if name in large else df.join(F.broadcast(own), "_category", "left")
-        return df.drop("_category")
+            category = column(name).cast("string")
+            if name in hot:
+                df = _salted_join(df, category, own, hot[name])
+            else:
+                df = df.join(F.broadcast(own), category == F.col("_category"), "left").drop("_category")
+        entry_type = self.entries.schema["entry"].dataType
+        return df.withColumns(
+            {self.entry_column(name): mapped(column(name), own, entry_type) for name, own in self._inlined.items()}
+        )
 
 
 def _hot_hashes(df: DataFrame, features: list[str]) -> dict[str, list[int]]:
     """Return hashes that include those of all values holding more rows than one task should get."""
+    if not features:
+        return {}
     share = max(1 / task_slots(df.sparkSession) / 2, MIN_HOT_SHARE)
     hashes = df.select(*(F.xxhash64(column(name).cast("string")).alias(f"_{no}") for no, name in enumerate(features)))
     return dict(zip(features, hashes.freqItems(hashes.columns, share).first(), strict=True))
 
 
-def _salted_join(df: DataFrame, entries: DataFrame, hot_hashes: list[int]) -> DataFrame:
-    """Left-join on ``_category``, spreading each hot value's rows over many tasks and copying its entry to all."""
+def _salted_join(df: DataFrame, category: Column, entries: DataFrame, hot_hashes: list[int]) -> DataFrame:
+    """Left-join ``entries``, spreading each hot value's rows over many tasks and copying its entry to all of them."""
     salts = task_slots(df.sparkSession)
-    is_hot = F.xxhash64("_category").isin(hot_hashes)
-    spread = df.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return spread.join(copied.hint("merge"), ["_category", "_salt"], "left").drop("_salt")
+    salt = F.when(F.xxhash64(category).isin(hot_hashes), F.spark_partition_id() % salts).otherwise(0)
+    last_copy = F.when(F.xxhash64("_category").isin(hot_hashes), salts - 1).otherwise(0)
+    copies = entries.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_copy))).hint("merge")
+    matching = [category == F.col("_category"), F.col("_salt") == F.col("_copy")]
+    return df.withColumn("_salt", salt).join(copies, matching, "left").drop("_category", "_salt", "_copy")

@@ -81,8 +81,9 @@ def running_totals(
             *(F.sum(name).over(everything).alias(f"total_{name}") for name in amounts),
         )
     )
+    # The join reuses the window's partitioning, so only the offsets move.
     return (
-        within.join(offsets, "_range")
+        within.join(offsets.hint("shuffle_hash"), "_range")
         .withColumns({f"cum_{name}": F.col(f"cum_{name}") + F.col(f"_{name}") for name in amounts})
         .drop("_range", *(f"_{name}" for name in amounts))
     )

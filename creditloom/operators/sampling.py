@@ -32,9 +32,14 @@ def _among_lowest(df: DataFrame, draw: Column, how_many: Callable[[Column], Colu
     return draw <= max(found[()].at.values()) if found else F.lit(False)
 
 
+def in_sample(df: DataFrame, key: str, size: int, seed: int = SEED) -> Column:
+    """Return a condition on ``key`` that a uniform sample of ``size`` rows meets, or all rows if there are fewer."""
+    return _among_lowest(df, random_draw(key, seed, "sample"), lambda rows: F.least(rows, F.lit(size)))
+
+
 def sample_exactly(df: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
-    """Draw ``size`` rows uniformly without replacement, or all rows if there are fewer."""
-    return df.where(_among_lowest(df, random_draw(key, seed, "sample"), lambda rows: F.least(rows, F.lit(size))))
+    """Draw ``size`` rows without replacement."""
+    return df.where(in_sample(df, key, size, seed))
 
 
 def with_holdout(df: DataFrame, key: str, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:

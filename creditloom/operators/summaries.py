@@ -37,11 +37,11 @@ def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Inner-join on the grouping columns ``by``, a null being a group like any other."""
+def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on the grouping columns ``by``, a null being a group like any other."""
     twins = {name: f"_right_{name}" for name in by}
     same_group = [column(name).eqNullSafe(column(twin)) for name, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), same_group).drop(*twins.values())
+    return left.join(right.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
 
 
 def attach_summary(df: DataFrame, by: Sequence[str], rows: Sequence[Sequence], fields: str) -> DataFrame:
@@ -67,7 +67,8 @@ def with_totals(df: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame
     A window would pull a whole group into one task. This aggregates first and joins the result back,
     which adaptive execution turns into a broadcast once it has measured it.
     """
-    return join_groups(df, df.groupBy(*by).agg(*(total.alias(name) for name, total in totals.items())), by)
+    per_group = df.groupBy(*by).agg(*(total.alias(name) for name, total in totals.items()))
+    return join_groups(df, per_group, by, "left")
 
 
 def with_place(report: DataFrame, *order: Column | str) -> DataFrame:

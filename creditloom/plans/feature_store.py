@@ -11,12 +11,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom import __version__
-from creditloom.operators.books import BookSpec, attach_books, build_book, build_book_by_label, spread_labels
+from creditloom.operators.books import (
+    BookSpec,
+    attach_books,
+    build_book,
+    build_book_by_label,
+    build_book_in_slices,
+    spread_labels,
+)
 from creditloom.operators.profiling import MAX_NULL_PCT, drop_sparse_columns, filled_count
 from creditloom.operators.summaries import stack
 from creditloom.plans import books
@@ -41,10 +48,6 @@ class Job:
     definition: object = None
 
 
-def _book(raw: str, spec: BookSpec) -> Job:
-    return Job(partial(build_book, spec=spec), raw, definition=spec)
-
-
 def _book_by_status(raw: str, spec: BookSpec) -> Job:
     return Job(partial(build_book_by_label, spec=spec, status=books.CONTRACT_STATUS), raw, definition=spec)
 
@@ -59,12 +62,14 @@ BASE_TABLES = ("abt_train", "abt_test")
 
 JOBS = {
     "book_bureau_balance": Job(books.bureau_balance_book, "bureau_balance", definition=books.BUREAU_BALANCE),
-    "book_bureau": _book("bureau", books.BUREAU),
+    "book_bureau": Job(partial(build_book_in_slices, spec=books.BUREAU), "bureau", definition=books.BUREAU),
     "pos_cash_by_status": _book_by_status("pos_cash_balance", books.POS_CASH),
     "book_pos_cash": Job(partial(spread_labels, spec=books.POS_CASH), needs=("pos_cash_by_status",)),
     "credit_card_by_status": _book_by_status("credit_card_balance", books.CREDIT_CARD),
     "book_credit_card": Job(partial(spread_labels, spec=books.CREDIT_CARD), needs=("credit_card_by_status",)),
-    "book_installments": _book("installments_payments", books.INSTALLMENTS),
+    "book_installments": Job(
+        partial(build_book, spec=books.INSTALLMENTS), "installments_payments", definition=books.INSTALLMENTS
+    ),
     "book_previous": Job(books.previous_book, "previous_application", LOAN_BOOKS, books.PREVIOUS),
     "book_previous_null_cut": Job(
         partial(drop_sparse_columns, keep=[CUSTOMER], inclusive=True), needs=("book_previous",), definition=MAX_NULL_PCT
@@ -118,14 +123,12 @@ class FeatureStore:
         with target.lock():
             stamp = self.stamp(name)
             raw = [self.raw.read(job.raw)] if job.raw else []
-            counted = Observation()
 
             def write() -> DataFrame:
-                table = job.build(*raw, *self.tables(*job.needs))
-                return target.write_table(table.observe(counted, F.count("*").alias("rows")))
+                return target.write_table(job.build(*raw, *self.tables(*job.needs)))
 
             written, *inputs = run_together(self.spark, [write, *(partial(_measure_input, df, name) for df in raw)])
-            report = {"rows": counted.get["rows"], "columns": len(written.columns)} | dict(*inputs)
+            report = {"rows": written.count(), "columns": len(written.columns)} | dict(*inputs)
             log.info("Wrote %s: %s", name, report)
             proof = {"stamp": stamp, "files": target.fingerprint(), "schema": written.schema.jsonValue()}
             self._receipt_file(name).write_json(report | proof)

@@ -12,7 +12,7 @@ from creditloom.operators.columns import numeric_columns, other_columns, text_co
 from creditloom.operators.grouping import CategoryGrouping, with_group
 from creditloom.operators.summaries import stack
 from creditloom.queries.workspace import features, labelled, numeric_features, unlabelled
-from creditloom.session import run_together
+from creditloom.session import checkpointed, run_together
 from creditloom.sources.files import scratch_location
 from creditloom.sources.raw import read_raw
 from creditloom.sources.schemas import APPLICATION_DATE, CUSTOMER, ID_PREFIX, TARGET
@@ -101,10 +101,9 @@ def cohort_category_event_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_grouped_event_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Merge categories by the analyst's rules, record the pairs used, and track each group by month."""
-    output = scratch_location(spark)
     counts = rates.cohort_counts(labelled(spark, folder), GROUPED_FEATURES, cohort(APPLICATION_DATE), TARGET)
-    grouped = (output / "counts").write_table(with_group(counts, read_raw(spark, folder, "category_groups")))
-    (output / "pairs").write_table(grouped.select("feature", "category", "group_name").distinct())
+    grouped = checkpointed(with_group(counts, read_raw(spark, folder, "category_groups")))
+    scratch_location(spark).write_table(grouped.select("feature", "category", "group_name").distinct())
     merged = grouped.groupBy("feature", "cohort", "group_name")
     return rates.cohort_rates(merged.agg(F.sum("volume").alias("volume"), F.sum("events").alias("events")))
 

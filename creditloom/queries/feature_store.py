@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.sqltext import quoted
-from creditloom.operators.books import with_flags
+from creditloom.operators.books import attach_books, with_flags
 from creditloom.operators.cells import melt, name_features
 from creditloom.operators.columns import other_columns
 from creditloom.operators.preparation import route
@@ -88,9 +88,9 @@ def _coverage(base: DataFrame, books: Sequence[DataFrame], keep: Sequence[str])
         *(f"aggregate({origin}, 0D, (total, value) -> total + abs(value)) AS {origin}_total" for origin in origins),
     )
     figures = other_columns(coverage, keep)
-    for origin, book in origins.items():
-        coverage = coverage.join(book.selectExpr(CUSTOMER, f"true AS in_{origin}"), CUSTOMER, "left")
-    return coverage.selectExpr(*keep, *(f"in_{origin} IS NOT NULL AS in_{origin}" for origin in origins), *figures)
+    keys = [book.selectExpr(CUSTOMER, f"true AS in_{origin}") for origin, book in origins.items()]
+    known = (f"in_{origin} IS NOT NULL AS in_{origin}" for origin in origins)
+    return attach_books(coverage, CUSTOMER, keys).selectExpr(*keep, *known, *figures)
 
 
 def abt_train(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from creditloom.models.trees import SCREENING_FOREST, above_share_of_top, by_imp
 from creditloom.operators.books import attach_books
 from creditloom.operators.columns import drop_columns
 from creditloom.operators.imputation import Imputer
+from creditloom.operators.selection import encode_text
 from creditloom.operators.summaries import summary_table
 from creditloom.plans.boosted import CHALLENGER, PRODUCTION, Matrix, train_boosted
 from creditloom.plans.scorecard import latest_scorecard, shortlist, train_scorecard
@@ -61,7 +62,8 @@ def forest_importance_select(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_forest_top_features(spark: SparkSession, folder: str) -> DataFrame:
     """Shortlist and save 30 scorecard candidates among application and bureau features."""
     bureau = shared_store(spark, folder).table("book_bureau")
-    candidates = attach_books(labelled(spark, folder).drop(FREE_TEXT), CUSTOMER, [bureau])
+    train = labelled(spark, folder).drop(FREE_TEXT)
+    candidates = attach_books(encode_text(train, features(train), TARGET), CUSTOMER, [bureau])
     chosen = shortlist(candidates, features(candidates))
     (scratch_location(spark) / "shortlist.json").write_json(list(chosen))
     rows = [(place, name, importance) for place, (name, importance) in enumerate(chosen.items(), start=1)]
@@ -134,4 +136,4 @@ def score_new_applicants(spark: SparkSession, folder: str, run_date: date = RUN_
 def model_evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Give the newest scorecard's full assessment on its train and test rows, as one long table."""
     version = latest_scorecard(shared_store(spark, folder))
-    return as_one_table(assess(version.scores, "score_1", TARGET, CUSTOMER, version.model.importances))
+    return as_one_table(assess(version.scores, version.score_column, TARGET, CUSTOMER, version.model.importances))

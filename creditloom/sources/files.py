@@ -5,6 +5,7 @@ import json
 import threading
 import uuid
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from creditloom.session import run_together, shared_folder
 
-_locks: dict[str, threading.RLock] = {}
+_locks: dict[str, AbstractContextManager] = {}
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def lock(self) -> threading.RLock:
+    def lock(self) -> AbstractContextManager:
         """Return the lock by which this application's threads take turns to write here."""
         return _locks.setdefault(self.path, threading.RLock())
 

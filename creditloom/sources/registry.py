@@ -6,11 +6,35 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
+
 from creditloom.sources.files import Location
 
 PUBLISHED_FILE = "published.json"
 
 
+@dataclass(frozen=True)
+class ModelVersion:
+    """The folder of a trained model, with the tables that every kind of model is written with."""
+
+    location: Location
+
+    @property
+    def scores(self) -> DataFrame:
+        """Key, target, split and score of every labelled applicant."""
+        return (self.location / "scores").read_table()
+
+    @property
+    def metrics(self) -> DataFrame:
+        """The headline metrics of the train and test rows."""
+        return (self.location / "metrics").read_table()
+
+    @property
+    def bands(self) -> DataFrame:
+        """The quantile bands of the train and test scores."""
+        return (self.location / "bands").read_table()
+
+
 @dataclass(frozen=True)
 class ModelRegistry:
     """Holds ``v1``, ``v2``, ... A version counts only once it is published, and then never changes."""

@@ -12,7 +12,8 @@ from creditloom.models.logit import Logit
 from creditloom.operators.books import build_book
 from creditloom.operators.fitted import Fitted
 from creditloom.plans.books import BUREAU
-from creditloom.sources.files import Location, scratch_location
+from creditloom.session import checkpointed
+from creditloom.sources.files import Location
 from creditloom.sources.schemas import CUSTOMER, OUTSIDE_SCORES, TARGET
 from creditloom.sources.scores import SCORE, SCORE_DATE, ScoreStore
 from creditloom.streaming.upserts import triggered
@@ -33,8 +34,7 @@ class ArrivalScorer(Fitted):
     def fit(cls, applications: DataFrame, bureau: DataFrame) -> Self:
         """Compute the bureau feature for all customers and fit on the labelled ``applications``."""
         needed = bureau.select(CUSTOMER, "credit_active", "credit_currency", "days_credit", "days_credit_enddate")
-        feature = build_book(needed, BUREAU).select(CUSTOMER, BUREAU_FEATURE).dropna()
-        stored = scratch_location(bureau.sparkSession).write_table(feature)
+        stored = checkpointed(build_book(needed, BUREAU).select(CUSTOMER, BUREAU_FEATURE).dropna())
         return cls(stored, Logit.fit(applications.join(stored, CUSTOMER, "left"), PREDICTORS, TARGET))
 
     def transform(self, df: DataFrame) -> DataFrame:
