@@ -6,10 +6,12 @@ every row. An amount is therefore split into two whole numbers, which doubles ad
 its cents, and the rest in hundred-millionths of a cent. Only amounts with a fraction of a cent
 ever touch decimal arithmetic.
 
-Results are exact for amounts of up to ten decimals and totals below 4e13. Beyond that they keep
+Results are exact for amounts of up to ten decimals and totals below 3e12. Beyond that they keep
 double precision; nothing overflows.
 """
 
+import math
+
 REST_UNITS_PER_CENT = 100_000_000
 
 
@@ -25,10 +27,24 @@ def rest(amount: str) -> str:
     return f"IF({whole_cents}, 0D, CAST(CAST({fraction} AS DECIMAL(21, 20)) * {REST_UNITS_PER_CENT} AS DOUBLE))"
 
 
-def rounded(cents_sum: str, rest_sum: str = "0D", divisor: str = "1D") -> str:
-    """Return the summed amount over ``divisor``, rounded half away from zero to two decimals."""
-    total = f"({cents_sum} + {rest_sum} / {REST_UNITS_PER_CENT}D)"
-    lower = f"rint({total} / {divisor} - 0.5D)"
-    past_midpoint = f"({cents_sum} - ({lower} + 0.5D) * {divisor}) * {REST_UNITS_PER_CENT}D + {rest_sum}"
-    # The side of the midpoint decides; exactly on it, the sign of the total does.
-    return f"({lower} + IF(2D * signum({past_midpoint}) + signum({total}) > 0D, 1D, 0D)) / 100D"
+def to_cents(amount: str) -> str:
+    """Round one amount half away from zero to two decimals; Spark's slow ``round`` runs only if it has more."""
+    return f"IF({cents(amount)} / 100D = {amount}, {amount}, round({amount}, 2))"
+
+
+def with_rest(cents_sum: str, rest_sum: str) -> str:
+    """Return a total in cents that rounds, also after division by a count, just as the exact total does.
+
+    Ties lie only on whole half cents, so a rest between two of them can stand at their middle.
+    """
+    half_cents = f"{rest_sum} / {REST_UNITS_PER_CENT // 2}D"
+    return f"({cents_sum} + (floor({half_cents}) + ceil({half_cents})) * 0.25D)"
+
+
+def rounded(in_cents: str) -> str:
+    """Turn cents into an amount, rounded half away from zero.
+
+    ``rint`` sends ties to the even side, so they are first moved outwards by the smallest possible step.
+    Adding 0 turns a negative zero into a plain one.
+    """
+    return f"rint({in_cents} * {math.nextafter(1, 2)}D) / 100D + 0D"

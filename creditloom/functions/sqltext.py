@@ -28,6 +28,11 @@ def double(value: float | None) -> str:
     return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
 
 
+def filled(name: str, fill: float | None) -> str:
+    """Write a numeric column as a double, with ``fill`` in place of its nulls."""
+    return f"coalesce(double({quoted(name)}), {double(fill)})"
+
+
 def nested_literal(value: Any, data_type: DataType | str) -> Column:
     """Return a constant array or struct, sent as one JSON text that the optimizer folds."""
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)

@@ -9,16 +9,17 @@ All statistics combine map-side, so a key that holds a third of the history reac
 one row per input task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import batched, groupby, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions import money
 from creditloom.functions.keys import safe_label
-from creditloom.functions.sqltext import nested_literal, quoted
-from creditloom.operators.cells import melt
+from creditloom.functions.sqltext import quoted
 from creditloom.operators.columns import integer_columns, numeric_columns, other_columns
 from creditloom.operators.summaries import collect_summary
 
@@ -28,6 +29,10 @@ LABEL = "status_label"
 ALL_ROWS = "all"
 # Every label adds a full set of columns; more than this many means the column is not a status.
 MAX_LABELS = 500
+# Larger blocks shuffle fewer rows, but their generated code grows too long for the JVM to compile.
+SOURCES_PER_BLOCK = 3
+# The slice or block of rows that feed no feature, but still bring their key into the book.
+_NO_PART = -1
 
 
 @dataclass(frozen=True)
@@ -125,13 +130,14 @@ class _Aggregation:
         if statistic == "count" or (whole and statistic != "mean"):
             return self._over(statistic, value, condition)
         if statistic in ("max", "min"):
-            return f"round({self._over(statistic, value, condition)}, 2)"
+            return self._over(statistic, money.to_cents(value), condition)
         cents = self._over("sum", money.cents(value), condition)
-        rest = "0D" if whole else self._over("sum", money.rest(value), condition)
+        if not whole:
+            cents = money.with_rest(cents, self._over("sum", money.rest(value), condition))
         if statistic == "sum":
-            return money.rounded(cents, rest)
+            return money.rounded(cents)
         if statistic == "mean":
-            return money.rounded(cents, rest, self._over("count", value, condition))
+            return money.rounded(f"{cents} / {self._over('count', value, condition)}")
         raise ValueError(f"Unknown statistic {statistic!r}")
 
     def run(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -158,11 +164,15 @@ def _gather(narrow: DataFrame, key: str, part: str, values: Sequence[object]) ->
     features = ", ".join(map(quoted, other_columns(narrow, (key, part))))
     # The rows are aggregated already, so there is nothing to combine before this shuffle and no key is hot.
     packed = narrow.selectExpr(quoted(key), part, f"struct({features}) AS features").repartition(key)
-    return packed.groupBy(key).agg(
-        *(
-            F.first(F.when(F.col(part) == value, F.col("features")), ignorenulls=True).alias(f"_part{number}")
-            for number, value in enumerate(values)
-        )
+    gathered = packed.groupBy(key).agg(F.expr(f"map_from_entries(collect_list(struct({part}, features))) AS parts"))
+    return gathered.select(key, *(F.col("parts")[value].alias(f"_part{number}") for number, value in enumerate(values)))
+
+
+def _as_columns(gathered: DataFrame, key: str, stored: Mapping[Feature, str]) -> DataFrame:
+    """Read each feature from where it is stored; where a key lacks that part, a count is 0."""
+    values = (f"coalesce({sql}, 0)" if feature.statistic == "count" else sql for feature, sql in stored.items())
+    return gathered.selectExpr(
+        quoted(key), *(f"{value} AS {quoted(feature.name)}" for feature, value in zip(stored, values, strict=True))
     )
 
 
@@ -173,21 +183,15 @@ def build_book_in_slices(history: DataFrame, spec: BookSpec) -> DataFrame:
     aggregation narrow, which more than pays for a second, smaller shuffle.
     """
     memberships = [f"IF({part.condition}, {number}, NULL)" for number, part in enumerate(spec.slices)]
-    # A row in no slice still has to bring its key into the book.
-    memberships.append(f"IF({spec.in_any_slice}, NULL, -1)")
+    memberships.append(f"IF({spec.in_any_slice}, NULL, {_NO_PART})")
     rows = history.selectExpr("*", f"explode(array({', '.join(memberships)})) AS _slice").where("_slice IS NOT NULL")
     per_slice = replace(spec, slices=(Slice("any", "true"),))
     gathered = _gather(build_book(rows, per_slice, ["_slice"]), spec.key, "_slice", range(len(spec.slices)))
 
     sources = spec.sources(history)
     field = {(feature.source, feature.statistic): quoted(feature.name) for feature in per_slice.features(sources)}
-
-    def value(feature: Feature) -> str:
-        stored = f"_part{feature.slice_no}.{field[feature.source, feature.statistic]}"
-        return f"coalesce({stored}, 0)" if feature.statistic == "count" else stored
-
-    columns = (f"{value(feature)} AS {quoted(feature.name)}" for feature in spec.features(sources))
-    return gathered.selectExpr(quoted(spec.key), *columns)
+    stored = {own: f"_part{own.slice_no}.{field[own.source, own.statistic]}" for own in spec.features(sources)}
+    return _as_columns(gathered, spec.key, stored)
 
 
 def build_book_by_label(history: DataFrame, spec: BookSpec, status: str) -> DataFrame:
@@ -214,53 +218,62 @@ def spread_labels(by_label: DataFrame, spec: BookSpec) -> DataFrame:
     )
 
 
-def build_sparse_book(history: DataFrame, spec: BookSpec, keys: DataFrame | None = None) -> DataFrame:
+def build_sparse_book(
+    history: DataFrame, spec: BookSpec, link: str | None = None, linked_books: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Return what :func:`build_book` does, all as doubles, for hundreds of mostly null sources.
 
-    Only filled cells are aggregated, by a plan whose size doesn't depend on the number of sources,
-    and each key's results are laid out as columns at the end. With ``keys``, the rows whose keys the
-    book must list, ``history`` needs to hold only the rows that lie in some slice.
+    The features of ``linked_books``, which have one row per ``link``, are sources too. Neighbouring
+    sources form small blocks, and only a row's filled blocks are aggregated, by key and block. So the
+    aggregation stays narrow however many sources there are.
     """
-    sources = spec.sources(history)
-    features = spec.features(sources)
-    # An empty run past the last column gives every key a row and pads it to full width.
-    ends = (history if keys is None else keys).selectExpr(
-        quoted(spec.key), f"{len(features)} AS start", "CAST(array() AS array<double>) AS run"
-    )
-    runs = _source_runs(history, spec, sources).unionByName(ends.distinct())
-    # A key has at most one run per source, however many rows it has.
-    gathered = runs.groupBy(spec.key).agg(F.expr("sort_array(collect_list(struct(start, run))) AS runs"))
-    unfilled = nested_literal([0 if feature.statistic == "count" else None for feature in features], "array<double>")
-
-    def padded(this: Column, place: Column) -> Column:
-        previous = F.get("runs", place - 1)
-        end = F.coalesce(previous["start"] + F.array_size(previous["run"]), F.lit(0))
-        return F.concat(F.slice(unfilled, end + 1, this["start"] - end), this["run"])
-
-    return gathered.select(spec.key, F.flatten(F.transform("runs", padded)).alias("_row")).selectExpr(
-        quoted(spec.key), *(f"get(_row, {place}) AS {quoted(feature.name)}" for place, feature in enumerate(features))
-    )
-
-
-def _source_runs(history: DataFrame, spec: BookSpec, sources: Sequence[str]) -> DataFrame:
-    """Return, per key and filled source, the ``run`` of its features and the column where it ``start``s."""
     flags = {f"_slice{number}": F.expr(part.condition) for number, part in enumerate(spec.slices)}
-    cells = melt(history.where(spec.in_any_slice).withColumns(flags), sources, keep=[spec.key, *flags])
+    used = history.where(spec.in_any_slice).withColumns(flags)
+    # Joining each book on its own keeps the rows narrow; the joins share one shuffle of the history.
+    tables = [used, *(used.select(spec.key, link, *flags).join(book.hint("merge"), link) for book in linked_books)]
+    blocks, block_rows = [], []
+    for table in tables:
+        by_rule = groupby(spec.sources(table), spec.rule_for)
+        own = [block for _, alike in by_rule for block in batched(alike, SOURCES_PER_BLOCK)]
+        block_rows.append(_filled_blocks(table, dict(enumerate(own, start=len(blocks))), [spec.key, *flags]))
+        blocks += own
+
+    runs = _aggregate_blocks(reduce(DataFrame.union, block_rows), spec, blocks, list(flags))
+    keys = history.select(spec.key).distinct().withColumn("_block", F.lit(_NO_PART))
+    every_key = runs.unionByName(keys, allowMissingColumns=True)
+    stored = {
+        feature: f"get(_part{number}.run, {place})"
+        for number, block in enumerate(blocks)
+        for place, feature in enumerate(spec.features(block))
+    }
+    return _as_columns(_gather(every_key, spec.key, "_block", range(len(blocks))), spec.key, stored)
+
+
+def _filled_blocks(rows: DataFrame, blocks: Mapping[int, Sequence[str]], keep: Sequence[str]) -> DataFrame:
+    """Return a row ``_block, _value0, _value1, ...`` for each block of sources in which a row has a value."""
+    structs = []
+    for number, sources in blocks.items():
+        padded = [*map(quoted, sources), *["NULL"] * (SOURCES_PER_BLOCK - len(sources))]
+        values = ", ".join(f"double({value}) AS _value{place}" for place, value in enumerate(padded))
+        structs.append(f"IF(coalesce({', '.join(padded)}) IS NULL, NULL, struct({number} AS _block, {values}))")
+    packed = rows.select(*keep, F.expr(f"array({', '.join(structs)}) AS _blocks"))
+    return packed.select(*keep, F.inline_outer("_blocks")).where("_block IS NOT NULL")
+
+
+def _aggregate_blocks(
+    rows: DataFrame, spec: BookSpec, blocks: Sequence[Sequence[str]], flags: Sequence[str]
+) -> DataFrame:
+    """Return, per key and block, the ``run`` of the block's features in column order."""
     aggregation = _Aggregation()
-    cases = []
-    for number, rule in enumerate(spec.rules):
-        run = [aggregation.statistic(kind, "value", flag, False) for flag in flags for kind in rule.statistics.values()]
-        cases.append(f"WHEN {number} THEN CAST(array({', '.join(run)}) AS array<double>)")
-
-    starts: dict[str, int] = {}
-    for place, feature in enumerate(spec.features(sources)):
-        starts.setdefault(feature.source, place)
-    layout = [{"start": starts[source], "rule": spec.rules.index(spec.rule_for(source))} for source in sources]
-    return (
-        aggregation.run(cells, [spec.key, "feature_no"])
-        .withColumn("layout", nested_literal(layout, "array<struct<start: int, rule: int>>")[F.col("feature_no")])
-        .selectExpr(quoted(spec.key), "layout.start", f"CASE layout.rule {' '.join(cases)} END AS run")
-    )
+    run = F.lit(None)
+    for rule in spec.rules:
+        values = ", ".join(
+            aggregation.statistic(statistic, f"_value{place}", flag, whole=False)
+            for place, flag, statistic in product(range(SOURCES_PER_BLOCK), flags, rule.statistics.values())
+        )
+        covered = [number for number, block in enumerate(blocks) if spec.rule_for(block[0]) == rule]
+        run = F.when(F.col("_block").isin(covered), F.expr(f"CAST(array({values}) AS array<double>)")).otherwise(run)
+    return aggregation.run(rows, [spec.key, "_block"]).select(spec.key, "_block", run.alias("run"))
 
 
 def attach_books(base: DataFrame, key: str, books: Sequence[DataFrame]) -> DataFrame:

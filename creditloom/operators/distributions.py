@@ -62,7 +62,8 @@ def box_statistics(df: DataFrame, features: Sequence[str], target: str | None =
     segments = [F.lit(EVERY_ROW), *([column(target).cast("string")] if target else [])]
     groups = ["feature_no", "segment"]
     cells = melt(df, features, keep=[target] if target else []).withColumn("segment", F.explode(F.array(*segments)))
-    quartiles = [(*group, *map(float, found[1:4])) for group, found in exact_quantiles(cells, "value", groups, 4).items()]
+    quantiles = exact_quantiles(cells, "value", groups, 4)
+    quartiles = [(*group, *map(float, found[1:-1])) for group, found in quantiles.items()]
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     low_fence, high_fence = q1 - WHISKER_REACH * (q3 - q1), q3 + WHISKER_REACH * (q3 - q1)
     boxes = (

@@ -43,6 +43,7 @@ class CategoryGrouping(Fitted):
         """Drop the features and append their groups."""
         entries = {name: Lookup.entry_column(name) for name in self.groups.features}
         grouped = {
-            self.prefix + name: F.coalesce(column(entry), column(name).cast("string")) for name, entry in entries.items()
+            self.prefix + name: F.coalesce(column(entry), column(name).cast("string"))
+            for name, entry in entries.items()
         }
         return self.groups.transform(df).withColumns(grouped).drop(*entries, *entries.values())

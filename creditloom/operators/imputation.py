@@ -8,7 +8,7 @@ from typing import Literal, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.sqltext import column, double, quoted
+from creditloom.functions.sqltext import column, filled
 from creditloom.operators.cells import melt
 from creditloom.operators.columns import numeric_columns, require_columns, text_columns
 from creditloom.operators.fitted import Fitted
@@ -65,11 +65,12 @@ class Imputer(Fitted):
             [partial(find_centers, known, numbers), partial(_modes, known, texts if text_constant is None else [])],
         )
         fallback = REVIEW_LABEL if text_constant is None else text_constant
-        return cls({name: centers.get(name) for name in numbers}, {name: modes.get(name, fallback) for name in texts}, sentinels)
+        text_fills = {name: modes.get(name, fallback) for name in texts}
+        return cls({name: centers.get(name) for name in numbers}, text_fills, sentinels)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Fill the features in place."""
         require_columns(df, [*self.numbers, *self.texts])
-        numbers = {name: F.expr(f"coalesce(double({quoted(name)}), {double(fill)})") for name, fill in self.numbers.items()}
+        numbers = {name: F.expr(filled(name, fill)) for name, fill in self.numbers.items()}
         texts = {name: F.coalesce(column(name), F.lit(fill)) for name, fill in self.texts.items()}
         return sentinels_to_null(df, self.sentinels).withColumns(numbers | texts)

@@ -43,7 +43,8 @@ def quantile_counts(df: DataFrame, features: Sequence[str], target: str, bins: i
     by_bin = with_edges(by_bin, ["feature_no"], edges).selectExpr(
         "feature_no", "string(bin)", "edges[bin] AS lower_edge", "edges[bin + 1] AS upper_edge", "events", "non_events"
     )
-    by_value = _class_counts(_labelled_cells(df, categories, "string", target).withColumnRenamed("value", "bin"), target)
+    texts = _labelled_cells(df, categories, "string", target)
+    by_value = _class_counts(texts.withColumnRenamed("value", "bin"), target)
     return name_features(by_bin, numbers).unionByName(name_features(by_value, categories), allowMissingColumns=True)
 
 
@@ -124,14 +125,14 @@ def bivariate_report(counts: DataFrame) -> DataFrame:
         "pct_non_events": F.greatest(basis_points(non_events, F.col("all_non_events")), F.lit(1)),
         "event_pct": basis_points(events, events + non_events),
     }
-    gap = F.col("pct_events") - F.col("pct_non_events")
+    iv = divide_half_even(F.expr("(pct_events - pct_non_events) * ln_odds"), F.lit(10_000))
     hundredths = (
         _with_class_totals(counts)
         .where("all_events > 0 AND all_non_events > 0")
         .withColumns(percentages)
         .withColumn("odds", F.greatest(divide_half_even(100 * F.col("pct_events"), F.col("pct_non_events")), F.lit(1)))
         .withColumn("ln_odds", F.rint(100 * F.ln(F.col("odds") / 100)).cast("bigint"))
-        .withColumn("iv", F.when(F.col("odds") > 1, divide_half_even(gap * F.col("ln_odds"), F.lit(10_000))).otherwise(0))
+        .withColumn("iv", F.when(F.col("odds") > 1, iv).otherwise(0))
     )
     figures = [*percentages, "odds", "ln_odds", "iv", "feature_iv"]
     return _with_feature_totals(hundredths, feature_iv=F.sum("iv")).select(

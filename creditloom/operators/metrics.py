@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.bins import probability_band
 from creditloom.functions.rounding import ratio_or_zero
-from creditloom.functions.sqltext import column
+from creditloom.functions.sqltext import column, quoted
 from creditloom.operators.cells import melt
 from creditloom.operators.ordering import balanced_ranges, running_totals
-from creditloom.operators.summaries import with_place
+from creditloom.operators.summaries import summary_table, with_place
 
 CUTOFF = 0.5
 # Keeps the log loss of a probability of exactly 0 or 1 finite.
@@ -90,7 +90,7 @@ def _probability_metrics() -> dict[str, Column]:
 
     score = F.col("threshold")
     clipped = F.least(F.greatest(score, F.lit(PROBABILITY_CLIP)), F.lit(1 - PROBABILITY_CLIP))
-    return {"brier": mean((1 - score) * (1 - score), score * score), "log_loss": mean(-F.ln(clipped), -F.ln(1 - clipped))}
+    return {"brier": mean((1 - score) ** 2, score**2), "log_loss": mean(-F.ln(clipped), -F.ln(1 - clipped))}
 
 
 def summarise_gains(gains: DataFrame, by: Sequence[str] = (), cutoff: float = CUTOFF) -> DataFrame:
@@ -115,11 +115,13 @@ def classifier_metrics(
     return summarise_gains(cumulative_gains(df, score, target, by), by, cutoff)
 
 
-def leaderboard(metrics: DataFrame, name: str) -> DataFrame:
-    """Rank the models of :func:`classifier_metrics` by AUC and list the metrics that each is best in."""
+def leaderboard(metrics: DataFrame, name: str, entrants: Sequence[str]) -> DataFrame:
+    """Rank ``entrants`` by the AUC in their :func:`classifier_metrics`, and list the metrics each is best in."""
+    listed = summary_table(metrics.sparkSession, zip(entrants), f"{quoted(name)} string")
+    board = listed.join(metrics.select(name, "volume", *LEADERBOARD_METRICS), name, "left")
+    board = board.fillna(0, ["volume", "accuracy", "precision", "recall", "f1"])
     wins = (F.when(F.col(metric) == F.max(metric).over(Window.partitionBy()), metric) for metric in LEADERBOARD_METRICS)
-    placed = with_place(metrics.select(name, "volume", *LEADERBOARD_METRICS), F.desc("auc"), name)
-    return placed.withColumn("best_in", F.concat_ws(",", *wins))
+    return with_place(board, F.desc("auc"), name).withColumn("best_in", F.concat_ws(",", *wins))
 
 
 def confusion_matrix(
@@ -134,7 +136,9 @@ def calibration(df: DataFrame, score: str, target: str, by: Sequence[str] = (),
     """Compare the mean probability with the event rate in each non-empty uniform bin."""
     binned = df.where(column(score).between(0, 1)).groupBy(*by, probability_band(score, bins).alias("bin"))
     return binned.agg(
-        F.count("*").alias("volume"), F.avg(column(score)).alias("mean_score"), F.avg(column(target)).alias("event_rate")
+        F.count("*").alias("volume"),
+        F.avg(column(score)).alias("mean_score"),
+        F.avg(column(target)).alias("event_rate"),
     )
 
 

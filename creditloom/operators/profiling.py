@@ -1,6 +1,7 @@
 """Profiles: tables with one row per column of other tables."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
 from creditloom.functions.rounding import percent_half_even
 from creditloom.functions.sqltext import column, nested_literal, quoted
 from creditloom.operators.cells import melt
-from creditloom.operators.columns import other_columns, select_columns
+from creditloom.operators.columns import drop_columns, other_columns
 from creditloom.operators.summaries import collect_summary, stack
 
 # The roles a column can have in a profile.
@@ -36,21 +37,20 @@ def _lossless_kind(data_type: DataType) -> str:
     return "double" if isinstance(data_type, FloatType | DoubleType) else "string"
 
 
-def _per_column(tables: Mapping[str, DataFrame], measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``measure`` to the non-null cells of all tables, once for each kind of value.
+def _cells_by_kind(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Return the non-null cells ``table_no, column_no, value`` of all tables, apart by kind of value.
 
-    Cells are ``table_no, column_no, value``. Parquet is columnar, so no column is read twice.
+    Parquet is columnar, so no column is read twice.
     """
-    cells: dict[str, list[DataFrame]] = {}
+    cells = defaultdict(list)
     for table_no, df in enumerate(tables.values()):
-        kinds = [_lossless_kind(field.dataType) for field in df.schema]
+        kinds, names = [_lossless_kind(field.dataType) for field in df.schema], df.columns
         for kind in dict.fromkeys(kinds):
             places = [place for place, other in enumerate(kinds) if other == kind]
-            melted = melt(df, [df.schema[place].name for place in places], kind)
+            melted = melt(df, [names[place] for place in places], kind)
             column_no = nested_literal(places, "array<int>")[F.col("feature_no")]
-            numbered = melted.select(F.lit(table_no).alias("table_no"), column_no.alias("column_no"), "value")
-            cells.setdefault(kind, []).append(numbered)
-    return reduce(DataFrame.union, (measure(reduce(DataFrame.union, parts)) for parts in cells.values()))
+            cells[kind].append(melted.select(F.lit(table_no).alias("table_no"), column_no.alias("column_no"), "value"))
+    return [reduce(DataFrame.union, parts) for parts in cells.values()]
 
 
 def _complete(tables: Mapping[str, DataFrame], measured: DataFrame) -> DataFrame:
@@ -79,14 +79,10 @@ def _complete(tables: Mapping[str, DataFrame], measured: DataFrame) -> DataFrame
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Return ``table_name, feature, data_type, null_count, null_pct, filled`` and the exact ``cardinality``."""
-
-    def measure(cells: DataFrame) -> DataFrame:
-        by_value = cells.groupBy("table_no", "column_no", "value").count()
-        return by_value.groupBy("table_no", "column_no").agg(
-            F.sum("count").alias("filled"), F.count("*").alias("cardinality")
-        )
-
-    return _complete(tables, _per_column(tables, measure))
+    by_value = (cells.groupBy("table_no", "column_no", "value").count() for cells in _cells_by_kind(tables))
+    counts = reduce(DataFrame.union, (counted.drop("value") for counted in by_value))
+    by_column = counts.groupBy("table_no", "column_no")
+    return _complete(tables, by_column.agg(F.sum("count").alias("filled"), F.count("*").alias("cardinality")))
 
 
 def profile(df: DataFrame) -> DataFrame:
@@ -94,25 +90,16 @@ def profile(df: DataFrame) -> DataFrame:
     return profile_tables({"": df}).drop("table_name")
 
 
-def null_profile(df: DataFrame) -> DataFrame:
-    """Return :func:`profile` without the cardinality, which shuffles only one row per column and task."""
-
-    def measure(cells: DataFrame) -> DataFrame:
-        return cells.groupBy("table_no", "column_no").agg(F.count("*").alias("filled"))
-
-    return _complete({"": df}, _per_column({"": df}, measure)).drop("table_name")
-
-
 def sketch_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Return :func:`profile_tables` with an ``approx_cardinality``, shuffling sketches instead of values."""
     sketches = []
     for table_no, df in enumerate(tables.values()):
-        per_column = ", ".join(
-            f"struct(count({name}) AS filled, "
-            f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {SKETCH_BITS}) AS sketch)"
-            for name in map(quoted, df.columns)
+        names = [quoted(name) for name in df.columns]
+        hashed = df.selectExpr(*(f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in names))
+        parts = ", ".join(
+            f"struct(count({name}) AS filled, hll_sketch_agg({name}, {SKETCH_BITS}) AS sketch)" for name in names
         )
-        merged = df.groupBy(F.spark_partition_id() % SKETCH_MERGERS).agg(F.expr(f"array({per_column}) AS columns"))
+        merged = hashed.groupBy(F.spark_partition_id() % SKETCH_MERGERS).agg(F.expr(f"array({parts}) AS columns"))
         sketches.append(merged.selectExpr(f"{table_no} AS table_no", "posexplode(columns) AS (column_no, part)"))
     filled = F.sum("part.filled")
     estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("part.sketch")), filled)
@@ -120,17 +107,14 @@ def sketch_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _complete(tables, by_column.agg(filled.alias("filled"), estimate.alias("approx_cardinality")))
 
 
-def sparse_columns(df: DataFrame, max_null_pct: float = MAX_NULL_PCT, inclusive: bool = False) -> set[str]:
-    """Name the columns with more than ``max_null_pct`` percent nulls; ``inclusive`` adds those right on it."""
-    too_sparse = F.col("null_pct") >= max_null_pct if inclusive else F.col("null_pct") > max_null_pct
-    return {row["feature"] for row in collect_summary(null_profile(df).where(too_sparse).select("feature"), "columns")}
+def too_sparse(max_null_pct: float = MAX_NULL_PCT, inclusive: bool = False) -> Column:
+    """Tell whether a profiled column has more than ``max_null_pct`` percent nulls, or that many if ``inclusive``."""
+    return F.col("null_pct") >= max_null_pct if inclusive else F.col("null_pct") > max_null_pct
 
 
-def drop_sparse_columns(
-    df: DataFrame, keep: Collection[str] = (), max_null_pct: float = MAX_NULL_PCT, inclusive: bool = False
-) -> DataFrame:
-    """Drop the :func:`sparse_columns`, except those in ``keep``."""
-    return select_columns(df, other_columns(df, sparse_columns(df, max_null_pct, inclusive).difference(keep)))
+def drop_profiled(df: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Drop the columns that the lines of a filtered profile name."""
+    return drop_columns(df, {row["feature"] for row in collect_summary(unwanted.select("feature"), "columns")})
 
 
 def table_shapes(tables: Mapping[str, DataFrame], customer: str) -> DataFrame:

@@ -18,12 +18,14 @@ from creditloom.functions.sqltext import column, nested_literal
 from creditloom.operators.cells import melt, name_features
 from creditloom.operators.columns import integer_columns
 from creditloom.operators.summaries import attach_summary, collect_summary
+from creditloom.session import task_slots
 
 # The first buckets keep this many leading binary digits of a value, whatever its magnitude.
 LEADING_BITS = 7
 # An opened bucket is cut into this many parts, or counted by value once it has few enough rows.
 PARTS_PER_BUCKET = 2048
 ROWS_TO_COUNT_BY_VALUE = 20_000
+SKETCHES_PER_SLOT = 4
 
 type Group = tuple
 
@@ -49,7 +51,8 @@ def interpolate(value_at: Callable[[int], float | Fraction], size: int, share: F
 
 def quantile_ranks(size: Column, parts: int) -> Column:
     """Return the ranks on both sides of each quantile 0/parts, 1/parts, ... of ``size`` values."""
-    floors = F.transform(F.expr(f"sequence(0, {parts})"), lambda k: F.call_function("div", k * (size - 1), F.lit(parts)))
+    steps = F.sequence(F.lit(0), F.lit(parts))
+    floors = F.transform(steps, lambda step: F.call_function("div", step * (size - 1), F.lit(parts)))
     return F.concat(floors, F.transform(floors, lambda rank: rank + 1))
 
 
@@ -156,6 +159,8 @@ def approximate_quantiles(df: DataFrame, features: Sequence[str], parts: int = 1
     """
     inner = F.percentile_approx("value", [k / parts for k in range(1, parts)], accuracy)
     edges = F.concat(F.array(F.min("value")), inner, F.array(F.max("value")))
-    sketched = melt(df, features).groupBy("feature_no").agg(F.count("*").alias("volume"), edges.alias("edges"))
+    # Each task hands on a sketch per feature, so their number is tied to the cluster's size, not the table's.
+    cells = melt(df.coalesce(SKETCHES_PER_SLOT * task_slots(df.sparkSession)), features)
+    sketched = cells.groupBy("feature_no").agg(F.count("*").alias("volume"), edges.alias("edges"))
     listed = sketched.select("feature_no", "volume", F.posexplode("edges").alias("k", "edge"))
     return name_features(listed, features).select("feature", "k", "volume", "edge")

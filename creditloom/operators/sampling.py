@@ -8,8 +8,6 @@ the same under any row order or file layout.
 import math
 from collections.abc import Callable
 from fractions import Fraction
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +20,8 @@ TEST_SHARE = Fraction(3, 10)
 FOLDS = 5
 
 
-def _ceil_share(size: Column, numerator: Column | int, denominator: int) -> Column:
-    return F.call_function("div", size * numerator + (denominator - 1), F.lit(denominator))
+def _ceil_share(size: Column, share: Fraction) -> Column:
+    return F.call_function("div", size * share.numerator + (share.denominator - 1), F.lit(share.denominator))
 
 
 def _among_lowest(df: DataFrame, draw: Column, how_many: Callable[[Column], Column]) -> Column:
@@ -44,8 +42,7 @@ def sample_exactly(df: DataFrame, key: str, size: int, seed: int = SEED) -> Data
 
 def with_holdout(df: DataFrame, key: str, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``: ``test`` for a random ``test_share`` of the rows, rounded up, and ``train`` for the rest."""
-    draw = random_draw(key, seed, "holdout")
-    held_out = _among_lowest(df, draw, lambda rows: _ceil_share(rows, test_share.numerator, test_share.denominator))
+    held_out = _among_lowest(df, random_draw(key, seed, "holdout"), lambda rows: _ceil_share(rows, test_share))
     return df.withColumn("split", F.when(held_out, TEST).otherwise(TRAIN))
 
 
@@ -58,12 +55,13 @@ def with_folds(
     """
     draw = random_draw(key, seed, "folds")
     drawn = df.withColumn("_draw", draw if among is None else F.when(among, draw))
-    found = order_statistics(
-        drawn, "_draw", [target], lambda rows: F.array(*(_ceil_share(rows, fold, folds) - 1 for fold in range(1, folds)))
-    )
+
+    def last_ranks(rows: Column) -> Column:
+        return F.array(*(_ceil_share(rows, Fraction(number, folds)) - 1 for number in range(1, folds)))
+
     fold = F.lit(None).cast("int")
-    for (label,), draws in found.items():
-        last_draws = (draws.at[math.ceil(Fraction(draws.size * number, folds)) - 1] for number in range(1, folds))
-        own = reduce(add, ((F.col("_draw") > last).cast("int") for last in last_draws))
+    for (label,), draws in order_statistics(drawn, "_draw", [target], last_ranks).items():
+        last_draws = (draws.at[math.ceil(draws.size * Fraction(number, folds)) - 1] for number in range(1, folds))
+        own = sum((F.col("_draw") > last).cast("int") for last in last_draws)
         fold = F.when(F.col(target).eqNullSafe(label), own).otherwise(fold)
     return drawn.withColumn("fold", fold).drop("_draw")

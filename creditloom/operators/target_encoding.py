@@ -64,7 +64,7 @@ class TargetEncoder(Fitted):
                 return F.lit(None).cast("double")
             rate = F.try_divide(f"_set{number}.events", f"_set{number}.rows")
             weight = blend(F.col(f"_set{number}.rows"), rate, prior)
-            return weight * rate + (1 - weight) * prior
+            return prior + weight * (rate - prior)
 
         by_value = melt(df, features, "string", keep=["_fold", "_event"]).groupBy("feature_no", "value").agg(*counts)
         entry = F.array(*(encoding(number, prior) for number, prior in enumerate(priors)))

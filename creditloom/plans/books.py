@@ -5,6 +5,7 @@ value; ``tot`` is the sum, ``med`` the mean and ``tt`` the count. ``u3m`` is the
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.operators.books import (
     DAYS_PER_MONTH,
@@ -56,6 +57,14 @@ BUREAU = BookSpec(
     exclude=(BUREAU_CREDIT, "days_credit"),
 )
 
+BUREAU_STATUS_SHARES = BookSpec(
+    key=CUSTOMER,
+    suffix="bureau",
+    slices=(Slice("all", "true"),),
+    rules=(Rule({"vl_med": "mean"}, words=("qt_med",)),),
+    exclude=(BUREAU_CREDIT,),
+)
+
 POS_CASH = BookSpec(
     key=LOAN,
     suffix="pos_cash",
@@ -98,10 +107,15 @@ def bureau_balance_book(balance: DataFrame) -> DataFrame:
     return build_book(with_flags(balance, BUREAU_STATUSES), BUREAU_BALANCE)
 
 
+def bureau_status_book(bureau: DataFrame, balance_book: DataFrame) -> DataFrame:
+    """Average each status's share of the monthly reports over a customer's credits, counting each credit once."""
+    owners = bureau.groupBy(BUREAU_CREDIT).agg(F.max(CUSTOMER).alias(CUSTOMER))
+    return build_book(attach_books(owners, BUREAU_CREDIT, [balance_book]), BUREAU_STATUS_SHARES)
+
+
 def previous_book(applications: DataFrame, *loan_books: DataFrame) -> DataFrame:
     """Roll earlier applications and the books of their loans up to one row per customer.
 
     Only the last year's applications feed a feature, so only they are joined to the loan books.
     """
-    recent = attach_books(applications.where(PREVIOUS.in_any_slice), LOAN, loan_books)
-    return build_sparse_book(recent, PREVIOUS, keys=applications)
+    return build_sparse_book(applications, PREVIOUS, LOAN, loan_books)

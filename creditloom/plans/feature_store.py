@@ -24,7 +24,7 @@ from creditloom.operators.books import (
     build_book_in_slices,
     spread_labels,
 )
-from creditloom.operators.profiling import MAX_NULL_PCT, drop_sparse_columns, filled_count
+from creditloom.operators.profiling import MAX_NULL_PCT, drop_profiled, filled_count, profile, too_sparse
 from creditloom.operators.summaries import stack
 from creditloom.plans import books
 from creditloom.session import run_together
@@ -52,6 +52,14 @@ def _book_by_status(raw: str, spec: BookSpec) -> Job:
     return Job(partial(build_book_by_label, spec=spec, status=books.CONTRACT_STATUS), raw, definition=spec)
 
 
+def _profile_features(book: DataFrame) -> DataFrame:
+    return profile(book.drop(CUSTOMER)).coalesce(1)
+
+
+def _null_cut(book: DataFrame, profiled: DataFrame) -> DataFrame:
+    return drop_profiled(book, profiled.where(too_sparse(inclusive=True)))
+
+
 def _base_table(applications: DataFrame, *customer_books: DataFrame) -> DataFrame:
     return attach_books(applications, CUSTOMER, customer_books)
 
@@ -71,9 +79,8 @@ JOBS = {
         partial(build_book, spec=books.INSTALLMENTS), "installments_payments", definition=books.INSTALLMENTS
     ),
     "book_previous": Job(books.previous_book, "previous_application", LOAN_BOOKS, books.PREVIOUS),
-    "book_previous_null_cut": Job(
-        partial(drop_sparse_columns, keep=[CUSTOMER], inclusive=True), needs=("book_previous",), definition=MAX_NULL_PCT
-    ),
+    "previous_profile": Job(_profile_features, needs=("book_previous",)),
+    "book_previous_null_cut": Job(_null_cut, needs=("book_previous", "previous_profile"), definition=MAX_NULL_PCT),
     "abt_train": Job(_base_table, "application_train", CUSTOMER_BOOKS),
     "abt_test": Job(_base_table, "application_test", CUSTOMER_BOOKS),
 }

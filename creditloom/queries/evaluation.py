@@ -37,11 +37,12 @@ def confusion_by_split(spark: SparkSession, folder: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the scores on the applicants who have all three, marking the winner of each metric."""
     comparable = _scores(labelled(spark, folder).dropna(subset=OUTSIDE_SCORES))
-    return metrics.leaderboard(metrics.classifier_metrics(comparable, "score", TARGET, BY_SCORE), "score_name")
+    measured = metrics.classifier_metrics(comparable, "score", TARGET, BY_SCORE)
+    return metrics.leaderboard(measured, "score_name", OUTSIDE_SCORES)
 
 
 def probability_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge each score as a probability."""
+    """Measure how good each score is as a probability."""
     probabilities = _scores(labelled(spark, folder)).where("score BETWEEN 0 AND 1")
     measured = metrics.classifier_metrics(probabilities, "score", TARGET, BY_SCORE)
     return measured.select(*BY_SCORE, "volume", "auc", "brier", "average_precision", "log_loss")

@@ -10,8 +10,8 @@ from creditloom.operators.books import attach_books, with_flags
 from creditloom.operators.cells import melt, name_features
 from creditloom.operators.columns import other_columns
 from creditloom.operators.preparation import route
-from creditloom.operators.profiling import MAX_NULL_PCT, profile, role
-from creditloom.plans.books import BUREAU
+from creditloom.operators.profiling import profile, role, too_sparse
+from creditloom.plans.books import BUREAU, bureau_status_book
 from creditloom.plans.feature_store import CUSTOMER_BOOKS, FeatureStore
 from creditloom.queries.workspace import shared_store
 from creditloom.sources.files import scratch_location
@@ -35,6 +35,12 @@ def book_bureau(spark: SparkSession, folder: str) -> DataFrame:
     return shared_store(spark, folder).rebuild("book_bureau")
 
 
+def book_bureau_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Roll the monthly statuses of bureau credits up to customers: how often they were on time or behind."""
+    balance_book = shared_store(spark, folder).table("book_bureau_balance")
+    return bureau_status_book(read_raw(spark, folder, "bureau"), balance_book)
+
+
 def book_installments(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return 24 features of payments per loan."""
     return shared_store(spark, folder).rebuild("book_installments")
@@ -66,10 +72,9 @@ def book_previous(spark: SparkSession, folder: str) -> DataFrame:
 def book_previous_null_cut(spark: SparkSession, folder: str) -> DataFrame:
     """Write the book of earlier applications without its sparse features; return every feature's profile."""
     store = shared_store(spark, folder)
+    profiled = store.rebuild("previous_profile")
     store.rebuild("book_previous_null_cut")
-    kept = (F.col("null_pct") < MAX_NULL_PCT).alias("kept")
-    features = store.table("book_previous").drop(CUSTOMER)
-    return profile(features).select("feature", "null_count", "null_pct", "cardinality", kept)
+    return profiled.drop("data_type", "filled").withColumn("kept", ~too_sparse(inclusive=True))
 
 
 def _coverage(base: DataFrame, books: Sequence[DataFrame], keep: Sequence[str]) -> DataFrame:

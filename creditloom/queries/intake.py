@@ -47,7 +47,7 @@ def profile_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
         "null_count",
         "null_pct",
         "cardinality",
-        (F.col("null_pct") > profiling.MAX_NULL_PCT).alias("too_sparse"),
+        profiling.too_sparse().alias("too_sparse"),
     )
 
 

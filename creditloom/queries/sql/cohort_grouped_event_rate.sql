@@ -1,5 +1,6 @@
 WITH grouped AS (
-    SELECT feature, strftime(application_date, '%Y%m')::INT AS cohort, coalesce(group_name, category) AS group_name, target
+    SELECT feature, strftime(application_date, '%Y%m')::INT AS cohort,
+           coalesce(group_name, category) AS group_name, target
     FROM (FROM application_train UNPIVOT (category FOR feature IN (organization_type, occupation_type)))
     LEFT JOIN category_groups USING (feature, category)
 )

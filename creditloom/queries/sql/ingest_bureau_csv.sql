@@ -4,11 +4,12 @@ WITH
     SELECT line_id, f, CASE
         WHEN well_formed IS NOT true THEN 'quotes'
         WHEN len(f) <> 17 THEN 'fields'
-        WHEN len([x FOR x IN f[1:2] IF x <> '' AND NOT (regexp_full_match(x, '-?[0-9]+') AND try_cast(x AS BIGINT) IS NOT NULL)]) > 0
+        WHEN len([x FOR x IN f[1:2]
+                  IF NOT (regexp_full_match(x, '-?[0-9]+') AND try_cast(x AS BIGINT) IS NOT NULL) AND x <> '']) > 0
           OR len([x FOR x IN f[5:8] || [f[10], f[16]]
-                  IF x <> '' AND NOT (regexp_full_match(x, '-?[0-9]+') AND try_cast(x AS INT) IS NOT NULL)]) > 0
+                  IF NOT (regexp_full_match(x, '-?[0-9]+') AND try_cast(x AS INT) IS NOT NULL) AND x <> '']) > 0
           OR len([x FOR x IN f[11:14] || [f[9], f[17]]
-                  IF NOT (regexp_full_match(x, '-?[0-9]+(\.[0-9]+)?') AND coalesce(isfinite(try_cast(x AS DOUBLE)), x IS NULL))]) > 0
+                  IF NOT (regexp_full_match(x, '-?[0-9]+(\.[0-9]+)?') AND isfinite(try_cast(x AS DOUBLE)))]) > 0
             THEN 'type'
         WHEN f[1] IS NULL OR f[2] IS NULL THEN 'key' END AS problem
     FROM csv_fields

@@ -1,7 +1,7 @@
 WITH typed AS (
-    FROM (SELECT 'application_train' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM application_train)
+    SELECT 'application_train' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM application_train
     UNION ALL BY NAME
-    FROM (SELECT 'installments_payments' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM installments_payments)
+    SELECT 'installments_payments' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM installments_payments
 ), ranges AS (
     SELECT table_name, feature, lower(replace(cell[1], 'INTEGER', 'INT')) AS declared,
            min(cell[2]::DOUBLE) AS min_value, max(cell[2]::DOUBLE) AS max_value

@@ -12,8 +12,11 @@ payments AS (
         round(sum(if(day >= -90, COLUMNS('^amt_.*'), NULL)), 2)::DOUBLE AS "vl_tot_\0_u3m_installments",
         round(sum(if(day >= -180, COLUMNS('^amt_.*'), NULL)), 2)::DOUBLE AS "vl_tot_\0_u6m_installments",
         round(sum(if(day >= -360, COLUMNS('^amt_.*'), NULL)), 2)::DOUBLE AS "vl_tot_\0_u12m_installments",
-        round(avg(if(day >= -90, COLUMNS('^amt_.*'), NULL))::DECIMAL(18, 7), 2)::DOUBLE AS "vl_med_\0_u3m_installments",
-        round(avg(if(day >= -180, COLUMNS('^amt_.*'), NULL))::DECIMAL(18, 7), 2)::DOUBLE AS "vl_med_\0_u6m_installments",
-        round(avg(if(day >= -360, COLUMNS('^amt_.*'), NULL))::DECIMAL(18, 7), 2)::DOUBLE AS "vl_med_\0_u12m_installments"
+        round(avg(if(day >= -90, COLUMNS('^amt_.*'), NULL))::DECIMAL(18, 7), 2)::DOUBLE
+            AS "vl_med_\0_u3m_installments",
+        round(avg(if(day >= -180, COLUMNS('^amt_.*'), NULL))::DECIMAL(18, 7), 2)::DOUBLE
+            AS "vl_med_\0_u6m_installments",
+        round(avg(if(day >= -360, COLUMNS('^amt_.*'), NULL))::DECIMAL(18, 7), 2)::DOUBLE
+            AS "vl_med_\0_u12m_installments"
     FROM payments GROUP BY sk_id_prev
 )

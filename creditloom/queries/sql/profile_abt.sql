@@ -5,7 +5,8 @@ WITH
     UNION ALL SELECT feature, count(*), count(DISTINCT value) FROM texts GROUP BY feature
     UNION ALL SELECT 'SK_ID_CURR', count(*), count(DISTINCT sk_id_curr) FROM application_train
     UNION ALL SELECT 'TARGET', count(*), count(DISTINCT target) FROM application_train
-    UNION ALL SELECT 'APPLICATION_DATE', count(application_date), count(DISTINCT application_date) FROM application_train
+    UNION ALL SELECT 'APPLICATION_DATE', count(application_date), count(DISTINCT application_date)
+    FROM application_train
 ), sized AS (
     SELECT *, (SELECT count(*) FROM application_train) AS row_count FROM features FULL JOIN measured USING (feature)
 )

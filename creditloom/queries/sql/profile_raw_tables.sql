@@ -1,19 +1,19 @@
 WITH typed AS (
-    FROM (SELECT 'application_train' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM application_train)
+    SELECT 'application_train' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM application_train
     UNION ALL BY NAME
-    FROM (SELECT 'application_test' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM application_test)
+    SELECT 'application_test' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM application_test
     UNION ALL BY NAME
-    FROM (SELECT 'bureau' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM bureau)
+    SELECT 'bureau' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM bureau
     UNION ALL BY NAME
-    FROM (SELECT 'bureau_balance' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM bureau_balance)
+    SELECT 'bureau_balance' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM bureau_balance
     UNION ALL BY NAME
-    FROM (SELECT 'previous_application' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM previous_application)
+    SELECT 'previous_application' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM previous_application
     UNION ALL BY NAME
-    FROM (SELECT 'pos_cash_balance' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM pos_cash_balance)
+    SELECT 'pos_cash_balance' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM pos_cash_balance
     UNION ALL BY NAME
-    FROM (SELECT 'credit_card_balance' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM credit_card_balance)
+    SELECT 'credit_card_balance' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM credit_card_balance
     UNION ALL BY NAME
-    FROM (SELECT 'installments_payments' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM installments_payments)
+    SELECT 'installments_payments' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM installments_payments
 )
 SELECT table_name, feature,
        CASE WHEN feature ^@ 'sk_id_' THEN 'ID' WHEN feature = 'target' THEN 'Target' ELSE 'Explicativa' END AS role,

@@ -9,5 +9,8 @@ WITH
 , weighted AS (
     SELECT *, nullif(prior * (1 - prior), 0) AS v, n * v / (n * v + rate * (1 - rate)) AS w
     FROM cells LEFT JOIN priors USING (feature, fold) LEFT JOIN learned USING (feature, fold, value)
-), encoded AS (SELECT dataset, sk_id_curr, feature, coalesce(w * rate + (1 - w) * prior, prior) AS encoding FROM weighted)
-SELECT * FROM encoded PIVOT (any_value(encoding) FOR feature IN ('occupation_type', 'organization_type', 'employer_name'))
+), encoded AS (
+    SELECT dataset, sk_id_curr, feature, coalesce(w * rate + (1 - w) * prior, prior) AS encoding FROM weighted
+)
+SELECT * FROM encoded
+PIVOT (any_value(encoding) FOR feature IN ('occupation_type', 'organization_type', 'employer_name'))

@@ -8,4 +8,5 @@ WITH
     FROM (SELECT *, (SELECT avg(target) FROM application_train) AS prior FROM filled_texts)
     LEFT JOIN learned USING (feature, value)
 )
-SELECT * FROM encoded PIVOT (any_value(encoding) FOR feature IN ('occupation_type', 'organization_type', 'employer_name'))
+SELECT * FROM encoded
+PIVOT (any_value(encoding) FOR feature IN ('occupation_type', 'organization_type', 'employer_name'))

@@ -92,17 +92,17 @@ def infer_types(lines: DataFrame, field_count: int) -> DataFrame:
     """
     usable = F.when(F.size("_fields") == field_count, F.col("_fields"))
     cells = _records(lines).select("file_name", F.posexplode(usable).alias("place", "text"))
-    text = F.col("text")
+    text, whole = F.col("text"), F.col("whole")
     width = (
-        F.when(text == "", None)
-        .when(~text.rlike(_DECIMAL), INFERRED_TYPES.index("string"))
-        .when(_typed(text, "int").isNotNull(), INFERRED_TYPES.index("int"))
-        .when(_typed(text, "bigint").isNotNull(), INFERRED_TYPES.index("bigint"))
-        .otherwise(INFERRED_TYPES.index("double"))
+        F.when(whole.between(-(2**31), 2**31 - 1), INFERRED_TYPES.index("int"))
+        .when(whole.isNotNull(), INFERRED_TYPES.index("bigint"))
+        .when(text.rlike(_DECIMAL), INFERRED_TYPES.index("double"))
+        .when(text != "", INFERRED_TYPES.index("string"))
     )
     widest = F.coalesce(F.max("width"), F.lit(INFERRED_TYPES.index("string")))
     return (
-        cells.select("file_name", (F.col("place") + 1).alias("field_no"), width.alias("width"))
+        cells.withColumn("whole", _typed(text, "bigint"))
+        .select("file_name", (F.col("place") + 1).alias("field_no"), width.alias("width"))
         .groupBy("file_name", "field_no")
         .agg(F.count("width").alias("filled"), F.lit(list(INFERRED_TYPES))[widest].alias("inferred_type"))
     )

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from creditloom.session import run_together, shared_folder
 
+_TABLE_FILE_PREFIXES = ("part-", "_", ".")
 _locks: dict[str, AbstractContextManager] = {}
 
 
@@ -92,8 +93,11 @@ class Location:
     def write_table(self, table: DataFrame, files: int | None = None) -> DataFrame:
         """Write a Parquet table in place of the earlier one and return it as read back.
 
-        Every task writes its own file. Limit the number of ``files`` only for small tables.
+        Every task writes its own file. Limit the number of ``files`` only for small tables. A folder
+        that holds anything but an earlier table is left alone.
         """
+        if foreign := [name for name in self.children() if not name.startswith(_TABLE_FILE_PREFIXES)]:
+            raise FileExistsError(f"{self.path} holds {foreign[0]}, which is not part of a table written by Spark")
         (table.coalesce(files) if files else table).write.mode("overwrite").parquet(self.path)
         return self.read_table(table.schema)
 

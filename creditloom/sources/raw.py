@@ -50,6 +50,11 @@ class RawTables:
         """Read several tables, checking them side by side."""
         return dict(zip(tables, run_together(self.spark, [partial(self.read, table) for table in tables]), strict=True))
 
+    def register_views(self, tables: Collection[str]) -> None:
+        """Make tables available to ``spark.sql`` under their names."""
+        for name, df in self.read_all(tables).items():
+            df.createOrReplaceTempView(name)
+
     def _read_csv(self, path: str, schema: Schema) -> DataFrame:
         """Type the columns by their header names, which spares the pass that inference would cost."""
         header = self.spark.read.options(**CSV_OPTIONS).csv(path).columns

@@ -53,7 +53,8 @@ def test_count_of_an_empty_window_is_zero(history, build):
 @pytest.mark.parametrize("build", BUILDERS)
 def test_sums_and_means_equal_decimal_arithmetic(spark, build):
     draw = random.Random(1)
-    amounts = [[1.005], [-2.675], [0.003, 0.002], [0.01, 0.02], [-0.01, -0.02], [0.29999999999999993, 0.01], [1e12, 0.005]]
+    amounts = [[1.005], [-2.675], [0.003, 0.002], [0.01, 0.02], [-0.01, -0.02]]
+    amounts += [[0.29999999999999993, 0.01], [1e12, 0.005]]
     amounts += [[draw.randint(-300, 300) / 10 ** draw.randint(2, 4) for _ in range(4)] for _ in range(2000)]
     rows = [(loan, 0, None, None, amount) for loan, own in enumerate(amounts) for amount in own]
     book = build(summary_table(spark, rows, SCHEMA), SPEC).select("loan", "tot_amount_u3m_book", "med_amount_u3m_book")
@@ -65,7 +66,8 @@ def test_sums_and_means_equal_decimal_arithmetic(spark, build):
 
 
 def test_hot_key_stays_exact_and_huge_amounts_do_not_overflow(spark):
-    history = spark.range(1_000_001).selectExpr("int(id = 0) AS loan", "0 AS month", "IF(id = 0, 1e200, 0.125D) AS amount")
+    rows = spark.range(1_000_001)
+    history = rows.selectExpr("int(id = 0) AS loan", "0 AS month", "IF(id = 0, 1e200, 0.125D) AS amount")
     book = books.build_book(history, SPEC).select("loan", "tot_amount_u3m_book", "med_amount_u3m_book")
     assert rows_of(book) == [(0, 125_000.0, 0.13), (1, pytest.approx(1e200), pytest.approx(1e200))]
 

@@ -49,8 +49,8 @@ def test_probability_bands_are_right_closed(spark):
 def test_labels(spark):
     texts = ["In collection", "in collection", "a\t b", "", None]
     assert evaluate(spark, safe_label("x"), texts, "string") == ["IN_COLLECTION", "IN_COLLECTION", "A__B", "", None]
-    numbers = [-1.0, -0.0, -0.00001, 0.03125, None]
-    assert evaluate(spark, number_label(F.col("x")), numbers, "double") == ["-1.0000", "0.0000", "0.0000", "0.0312", None]
+    labels = {-1.0: "-1.0000", -0.0: "0.0000", -0.00001: "0.0000", 0.03125: "0.0312", None: None}
+    assert evaluate(spark, number_label(F.col("x")), labels, "double") == list(labels.values())
 
 
 def test_split_by_last_digit_takes_negative_keys(spark):

@@ -16,7 +16,7 @@ from tests.comparison import rows_of
 
 @pytest.fixture
 def awkward(spark):
-    noisy = spark.range(300).selectExpr("id", "id AS x", "pmod(hash(id), 7) AS noise", "int(pmod(hash(-id), 300) < id) y")
+    noisy = spark.range(300).selectExpr("id", "id x", "pmod(hash(id), 7) noise", "int(pmod(hash(-id), 300) < id) y")
     return noisy.selectExpr(
         "*", "2 * x + 1 AS copy", "y + noise / 10 AS giveaway", "int(y = 1 AND id % 40 = 0) AS rare", "5 AS constant"
     )
@@ -55,7 +55,8 @@ def test_binned_scorecard_equals_binning_and_fitting_by_hand(spark, delivery):
     everyone = pd.concat([train, new], ignore_index=True).fillna(train.mean(numeric_only=True))
     terms, is_train = everyone[list(modelling.LINEAR_FEATURES)].copy(), everyone.index < len(train)
     for name, bins in NON_LINEAR_FEATURES.items():
-        placed = np.searchsorted(brute_force.tree_cuts(everyone.loc[is_train, name], train["target"], bins), everyone[name])
+        cuts = brute_force.tree_cuts(everyone.loc[is_train, name], train["target"], bins)
+        placed = np.searchsorted(cuts, everyone[name])
         classes = pd.crosstab(placed[is_train], train["target"])
         for solid in classes.index[classes.min(axis=1) >= 5][1:]:
             terms[f"{name}_{solid}"] = (placed == solid).astype(float)
@@ -104,7 +105,8 @@ def test_shuffling_hurts_only_what_the_model_uses(awkward):
     noise, used = rows_of(permutation_importances(model, awkward, ["x", "noise"], "id", "y"))
     assert noise[2] == pytest.approx([0] * 5)
     assert min(used[2]) > 0.1
-    assert rows_of(permutation_importances(model, awkward.where("y = 0"), ["x"], "id", "y")) == [("x", None, None, None)]
+    without_events = permutation_importances(model, awkward.where("y = 0"), ["x"], "id", "y")
+    assert rows_of(without_events) == [("x", None, None, None)]
 
 
 def test_permutation_baseline_is_the_holdout_average_precision(spark, delivery):
@@ -115,6 +117,7 @@ def test_permutation_baseline_is_the_holdout_average_precision(spark, delivery):
     scores = brute_force.predict(terms, predictors[held_out])
     found = modelling.permutation_importance(spark, delivery).toPandas()
     assert sorted(found["feature"]) == sorted(predictors)
-    assert found["baseline"].to_numpy() == pytest.approx(brute_force.average_precision(applicants["target"][held_out], scores))
+    baseline = brute_force.average_precision(applicants["target"][held_out], scores)
+    assert found["baseline"].to_numpy() == pytest.approx(baseline)
     assert found["importance"].tolist() == pytest.approx([sum(drops) / 5 for drops in found["drops"]])
     assert found.loc[found["importance"].idxmax(), "feature"].startswith("ext_score")

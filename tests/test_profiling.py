@@ -4,7 +4,7 @@ import pytest
 from creditloom.operators.columns import drop_columns, numbered_names, rename_columns
 from creditloom.operators.distributions import histograms
 from creditloom.operators.narrowing import column_ranges, narrow
-from creditloom.operators.profiling import drop_sparse_columns, profile, sketch_tables
+from creditloom.operators.profiling import drop_profiled, profile, sketch_tables, too_sparse
 from creditloom.operators.statistics import small_cardinalities
 from creditloom.operators.summaries import summary_table
 from creditloom.queries.exploration import kde_by_target
@@ -32,8 +32,8 @@ def test_profile_of_an_empty_table_lists_its_columns(spark):
 
 def test_null_cut_boundary(spark):
     df = spark.range(100).selectExpr("IF(id < 69, NULL, 1) a", "IF(id < 70, NULL, 'x') b", "IF(id < 71, NULL, 1D) c")
-    assert drop_sparse_columns(df).columns == ["a", "b"]
-    assert drop_sparse_columns(df, keep=["c"], inclusive=True).columns == ["a", "c"]
+    assert drop_profiled(df, profile(df).where(too_sparse())).columns == ["a", "b"]
+    assert drop_profiled(df, profile(df).where(too_sparse(inclusive=True))).columns == ["a"]
 
 
 def test_cardinality_limit_is_exact(spark):
@@ -45,9 +45,9 @@ def test_narrow_types_keep_their_limits_strictly_outside(spark):
     rows = [(-127, -128, 0, 2**31 - 1, 1.5, 1e39, None, "a"), (126, None, 127, 0, None, 0.0, None, None)]
     df = summary_table(spark, rows, "a int, b int, c bigint, d int, e double, f double, g bigint, h string")
     ranges = column_ranges(df)
-    narrowed = narrow(df, ranges)
-    assert [kind for _, kind in narrowed.dtypes] == "tinyint smallint smallint bigint float double bigint string".split()
-    assert [kind for _, kind in narrow(df, ranges, standard=True).dtypes][:5] == ["int", "int", "int", "bigint", "float"]
+    narrowed, standard = narrow(df, ranges), narrow(df, ranges, standard=True)
+    assert " ".join(dict(narrowed.dtypes).values()) == "tinyint smallint smallint bigint float double bigint string"
+    assert " ".join(dict(standard.dtypes).values()) == "int int int bigint float double bigint string"
     assert rows_of(narrowed) == rows
 
 
@@ -80,7 +80,8 @@ def test_density_curves_match_the_full_kernel_sum(spark, odd_delivery):
         values = train.loc[train["target"] == target, feature].dropna().to_numpy()
         bandwidth = values.std(ddof=1) * len(values) ** -0.2
         grid = np.linspace(values.min() - 3 * bandwidth, values.max() + 3 * bandwidth, 200)
-        density = np.exp(-0.5 * ((grid[:, None] - values) / bandwidth) ** 2).mean(axis=1) / bandwidth / np.sqrt(2 * np.pi)
+        kernels = np.exp(-0.5 * ((grid[:, None] - values) / bandwidth) ** 2)
+        density = kernels.mean(axis=1) / bandwidth / np.sqrt(2 * np.pi)
         assert curve["bandwidth"].to_numpy() == pytest.approx(bandwidth, rel=1e-10)
         assert curve["x"].to_numpy() == pytest.approx(grid, abs=1e-9 * bandwidth)
         assert curve["density"].to_numpy() == pytest.approx(density, abs=0.003 * density.max())

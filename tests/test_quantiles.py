@@ -46,7 +46,8 @@ def test_integers_beyond_double_precision_stay_apart(spark):
 
 
 def test_tied_quantiles_merge_into_fewer_bins(spark):
-    df = summary_table(spark, [(0.0, 3.0, None)] * 8 + [(1.0, 3.0, None), (5.0, None, None)], "a double, b double, c int")
+    rows = [(0.0, 3.0, None)] * 8 + [(1.0, 3.0, None), (5.0, None, None)]
+    df = summary_table(spark, rows, "a double, b double, c int")
     assert quantile_edges(df, "b", [], 4) == {(): [3.0, 3.0]}
     binned = Binner.fit_quantiles(df, ["a", "b", "c"]).transform(df)
     assert rows_of(binned.distinct()) == [(0, 0, None), (1, 0, None), (2, None, None)]

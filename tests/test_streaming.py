@@ -53,7 +53,8 @@ def test_monitor_counts_late_undated_and_unscored_rows_once(spark, follow, odd_d
 
 def test_each_arriving_applicant_is_scored_once(follow, odd_delivery, location):
     follow("application_test", "follow-applicants", "--run-date", "2024-02-01")
-    train, new, bureau = (brute_force.read(odd_delivery, name) for name in ("application_train", "application_test", "bureau"))
+    tables = ("application_train", "application_test", "bureau")
+    train, new, bureau = (brute_force.read(odd_delivery, name) for name in tables)
     closed = bureau[bureau["credit_active"].str.upper() == "CLOSED"].groupby("sk_id_curr")["days_credit_enddate"].min()
 
     def predictors(applicants: pd.DataFrame) -> pd.DataFrame:

@@ -37,7 +37,8 @@ def test_models_rank_rare_events_repeatably_and_survive_saving(rare_events, loca
 def test_cross_validation_scores_each_fold_with_a_model_that_never_saw_it(rare_events):
     rows, settings = training_rows(rare_events, COLUMNS, "id", "y", keep=["fold"]), Boosting(2, 0.3, 3, 5)
     held_out = settings.fit(rows.where("fold != 3"), COLUMNS).transform(rare_events.where("fold = 3")).toPandas()
-    assert cross_validate(rows, COLUMNS, settings)[3] == pytest.approx(brute_force.auc(held_out["y"], held_out["score"]))
+    expected = brute_force.auc(held_out["y"], held_out["score"])
+    assert cross_validate(rows, COLUMNS, settings)[3] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("space", [SPACE, CHALLENGER.search.space])
