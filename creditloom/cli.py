@@ -17,6 +17,7 @@ from creditloom.plans.preselection import run_preselection
 from creditloom.plans.scorecard import latest_scorecard, train_scorecard
 from creditloom.plans.scoring import score_applicants
 from creditloom.queries import evaluation, exploration, feature_store, intake, modelling, preparation, screening
+from creditloom.queries.workspace import OUTPUT_SETTING
 from creditloom.session import build_session
 from creditloom.sources.files import Location
 from creditloom.sources.raw import FORMATS, read_arrivals
@@ -67,6 +68,7 @@ def _score(store: FeatureStore, args: argparse.Namespace) -> DataFrame:
 
 def _query(store: FeatureStore, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query and write its result."""
+    store.spark.conf.set(OUTPUT_SETTING, args.output)
     return (store.location / "reports" / args.name).write_table(QUERIES[args.name](store.spark, args.raw))
 
 

@@ -1,4 +1,4 @@
-"""The lender's six feature books.
+"""The lender's feature books.
 
 Prefixes follow the naming that risk analysts here already know: ``qt`` is a quantity and ``vl`` a
 value; ``tot`` is the sum, ``med`` the mean and ``tt`` the count. ``u3m`` is the last three months.
@@ -7,17 +7,8 @@ value; ``tot`` is the sum, ``med`` the mean and ``tt`` the count. ``u3m`` is the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.operators.books import (
-    DAYS_PER_MONTH,
-    BookSpec,
-    Rule,
-    Slice,
-    attach_books,
-    build_book,
-    build_sparse_book,
-    recent_months,
-    with_flags,
-)
+from creditloom.operators.book_spec import DAYS_PER_MONTH, BookSpec, Rule, Slice, recent_months
+from creditloom.operators.books import attach_books, build_book, build_sparse_book, with_flags
 from creditloom.sources.schemas import BUREAU_CREDIT, CUSTOMER, LOAN
 
 CONTRACT_STATUS = "name_contract_status"

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom import __version__
+from creditloom.operators.book_spec import BookSpec
 from creditloom.operators.books import (
-    BookSpec,
     attach_books,
     build_book,
     build_book_by_label,
@@ -25,7 +25,7 @@ from creditloom.operators.books import (
     spread_labels,
 )
 from creditloom.operators.profiling import MAX_NULL_PCT, drop_profiled, filled_count, profile, too_sparse
-from creditloom.operators.summaries import stack
+from creditloom.operators.summaries import summary_table
 from creditloom.plans import books
 from creditloom.session import run_together
 from creditloom.sources.files import Location, digest
@@ -144,7 +144,19 @@ class FeatureStore:
     def refresh(self) -> DataFrame:
         """Check the delivery, build all that is absent or stale, and describe the delivered tables."""
         self.raw.read_all([job.raw for job in JOBS.values() if job.raw])
-        return stack(dict(zip(DELIVERED, map(_describe, self.tables(*DELIVERED)), strict=True)), "job")
+        described = run_together(self.spark, [partial(self._describe, name) for name in DELIVERED])
+        schema = "job string, row_count bigint, column_count int, filled_cells bigint"
+        return summary_table(self.spark, described, schema)
+
+    def _describe(self, name: str) -> tuple[str, int, int, int]:
+        """Return a table's size. Its filled cells are counted once and then kept in its receipt."""
+        table, receipt = self.table(name), self.receipt(name)
+        if "filled_cells" not in receipt:
+            per_row = table.select(filled_count(table.columns).alias("filled"))
+            receipt["filled_cells"] = per_row.agg(F.sum("filled")).first()[0] or 0
+            with (self.location / name).lock():
+                self._receipt_file(name).write_json(receipt)
+        return name, receipt["rows"], receipt["columns"], receipt["filled_cells"]
 
     def _receipt_file(self, name: str) -> Location:
         return self.location / "receipts" / f"{name}.json"
@@ -155,11 +167,3 @@ def _measure_input(raw: DataFrame, job: str) -> dict[str, int]:
     if job in BASE_TABLES:
         measures.append(F.count_distinct(CUSTOMER).alias("applicants"))
     return raw.agg(*measures).first().asDict()
-
-
-def _describe(table: DataFrame) -> DataFrame:
-    return table.select(filled_count(table.columns).alias("filled")).agg(
-        F.count("*").alias("row_count"),
-        F.lit(len(table.columns)).alias("column_count"),
-        F.coalesce(F.sum("filled"), F.lit(0)).alias("filled_cells"),
-    )

@@ -1,8 +1,9 @@
 """Ready-made jobs and reports over a delivery folder, each a function of ``(spark, folder)``.
 
-What a query writes goes below the cluster's shared folder. Queries on the same delivery share one
-feature store for as long as the Spark application lives: each reruns its own job, and builds the
-tables it reads only if they are absent.
+What a query writes goes to the folder named by ``spark.creditloom.output``. Without that setting it
+goes below the cluster's shared folder, where queries on the same delivery share one feature store for
+as long as the Spark application lives. Either way a query reruns its own job, and builds the tables
+it reads only if they are absent or stale.
 
 Where plain SQL can state a query's result, ``sql/<query>.sql`` does so in DuckDB's dialect.
 """

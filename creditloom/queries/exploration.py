@@ -11,9 +11,8 @@ from creditloom.operators import distributions, rates
 from creditloom.operators.columns import numeric_columns, other_columns, text_columns
 from creditloom.operators.grouping import CategoryGrouping, with_group
 from creditloom.operators.summaries import stack
-from creditloom.queries.workspace import features, labelled, numeric_features, unlabelled
+from creditloom.queries.workspace import features, labelled, numeric_features, output_for, unlabelled
 from creditloom.session import checkpointed, run_together
-from creditloom.sources.files import scratch_location
 from creditloom.sources.raw import read_raw
 from creditloom.sources.schemas import APPLICATION_DATE, CUSTOMER, ID_PREFIX, TARGET
 
@@ -103,7 +102,8 @@ def cohort_grouped_event_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Merge categories by the analyst's rules, record the pairs used, and track each group by month."""
     counts = rates.cohort_counts(labelled(spark, folder), GROUPED_FEATURES, cohort(APPLICATION_DATE), TARGET)
     grouped = checkpointed(with_group(counts, read_raw(spark, folder, "category_groups")))
-    scratch_location(spark).write_table(grouped.select("feature", "category", "group_name").distinct())
+    pairs = grouped.select("feature", "category", "group_name").distinct()
+    output_for(spark, "cohort_grouped_event_rate").write_table(pairs)
     merged = grouped.groupBy("feature", "cohort", "group_name")
     return rates.cohort_rates(merged.agg(F.sum("volume").alias("volume"), F.sum("events").alias("events")))
 
@@ -111,5 +111,6 @@ def cohort_grouped_event_rate(spark: SparkSession, folder: str) -> DataFrame:
 def apply_category_grouping(spark: SparkSession, folder: str) -> DataFrame:
     """Save the grouping seen in training and apply it to new applicants."""
     rules = read_raw(spark, folder, "category_groups")
-    grouping = CategoryGrouping.fit(labelled(spark, folder), GROUPED_FEATURES, rules).save(scratch_location(spark))
-    return grouping.transform(unlabelled(spark, folder).select(CUSTOMER, *GROUPED_FEATURES))
+    grouping = CategoryGrouping.fit(labelled(spark, folder), GROUPED_FEATURES, rules)
+    saved = grouping.save(output_for(spark, "apply_category_grouping"))
+    return saved.transform(unlabelled(spark, folder).select(CUSTOMER, *GROUPED_FEATURES))

@@ -13,7 +13,7 @@ from creditloom.operators.preparation import route
 from creditloom.operators.profiling import profile, role, too_sparse
 from creditloom.plans.books import BUREAU, bureau_status_book
 from creditloom.plans.feature_store import CUSTOMER_BOOKS, FeatureStore
-from creditloom.queries.workspace import shared_store
+from creditloom.queries.workspace import OUTPUT_SETTING, shared_store
 from creditloom.sources.files import scratch_location
 from creditloom.sources.raw import read_raw
 from creditloom.sources.schemas import BUREAU_CREDIT, CUSTOMER, NON_FEATURES, TARGET
@@ -110,9 +110,9 @@ def abt_test(spark: SparkSession, folder: str) -> DataFrame:
     return _coverage(store.rebuild("abt_test"), store.tables(*CUSTOMER_BOOKS), [CUSTOMER])
 
 
-def feature_store_refresh(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
-    """Bring all books and base tables in ``output_folder``, by default a new one, up to date and describe them."""
-    return FeatureStore(spark, folder, output_folder or scratch_location(spark).path).refresh()
+def feature_store_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring all books and base tables up to date in the chosen output folder, or build them in a new one."""
+    return FeatureStore(spark, folder, spark.conf.get(OUTPUT_SETTING, scratch_location(spark).path)).refresh()
 
 
 def profile_abt(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,10 +11,9 @@ from creditloom.operators.columns import numbered_names, rename_columns
 from creditloom.operators.narrowing import column_ranges, narrow
 from creditloom.operators.quantiles import approximate_quantiles
 from creditloom.operators.summaries import stack, summary_table
-from creditloom.queries.workspace import labelled
+from creditloom.queries.workspace import labelled, output_for
 from creditloom.session import run_together
 from creditloom.sources.csv_lines import infer_types, ingest_lines
-from creditloom.sources.files import scratch_location
 from creditloom.sources.raw import RawTables, read_raw
 from creditloom.sources.schemas import BUREAU_CREDIT, CUSTOMER, DELIVERY_SCHEMAS, LOAN, TARGET
 
@@ -23,7 +22,7 @@ def ingest_bureau_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered bureau lines into a typed table; return every line's values or problem."""
     schema = DELIVERY_SCHEMAS["bureau"]
     lines = read_raw(spark, folder, "bureau_csv_lines")
-    written = ingest_lines(lines, schema, [BUREAU_CREDIT, CUSTOMER], scratch_location(spark))
+    written = ingest_lines(lines, schema, [BUREAU_CREDIT, CUSTOMER], output_for(spark, "ingest_bureau_csv"))
     return written.malformed.select("line_id", "problem").unionByName(written.records, allowMissingColumns=True)
 
 
@@ -68,7 +67,7 @@ def quantile_edges_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def narrow_numeric_types(spark: SparkSession, folder: str, standard: bool = False) -> DataFrame:
     """Rewrite applications and payments with the narrowest (or ``standard``) types; report each column's."""
-    output = scratch_location(spark)
+    output = output_for(spark, "narrow_numeric_types")
 
     def rewrite(table: str) -> list[tuple]:
         df = read_raw(spark, folder, table)
@@ -87,5 +86,6 @@ def rename_features_as_var(spark: SparkSession, folder: str) -> DataFrame:
     """Hide the applications' column names behind numbered ones, saving the way back."""
     train = labelled(spark, folder)
     names = numbered_names(train, keep=[TARGET])
-    scratch_location(spark).write_table(summary_table(spark, names.items(), "original string, renamed string"), files=1)
+    mapping = summary_table(spark, names.items(), "original string, renamed string")
+    output_for(spark, "rename_features_as_var").write_table(mapping, files=1)
     return rename_columns(train, names)

@@ -22,8 +22,8 @@ from creditloom.plans.scorecard import latest_scorecard, shortlist, train_scorec
 from creditloom.plans.scoring import score_applicants
 from creditloom.queries.preparation import FREE_TEXT
 from creditloom.queries.screening import NON_LINEAR_FEATURES
-from creditloom.queries.workspace import features, labelled, numeric_features, shared_store, unlabelled
-from creditloom.sources.files import scratch_location
+from creditloom.queries.workspace import features, labelled, numeric_features, output_for, shared_store, unlabelled
+from creditloom.sources.raw import RawTables
 from creditloom.sources.schemas import CUSTOMER, OUTSIDE_SCORES, TARGET
 
 LINEAR_FEATURES = (*OUTSIDE_SCORES, "days_birth")
@@ -49,7 +49,7 @@ def _split_applicants(spark: SparkSession, folder: str) -> DataFrame:
 
 def forest_importance_select(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the prepared application features by random-forest importance and save those worth keeping."""
-    output = scratch_location(spark)
+    output = output_for(spark, "forest_importance_select")
     matrix = Matrix.prepare(labelled(spark, folder).withColumn("split", F.lit(TRAIN)), output)
     labels = matrix.preparation.labels
     shares = {labels[name]: share for name, share in matrix.fit(SCREENING_FOREST).importances.items()}
@@ -65,34 +65,36 @@ def balanced_forest_top_features(spark: SparkSession, folder: str) -> DataFrame:
     train = labelled(spark, folder).drop(FREE_TEXT)
     candidates = attach_books(encode_text(train, features(train), TARGET), CUSTOMER, [bureau])
     chosen = shortlist(candidates, features(candidates))
-    (scratch_location(spark) / "shortlist.json").write_json(list(chosen))
+    (output_for(spark, "balanced_forest_top_features") / "shortlist.json").write_json(list(chosen))
     rows = [(place, name, importance) for place, (name, importance) in enumerate(chosen.items(), start=1)]
     return summary_table(spark, rows, "place int, feature string, importance double")
 
 
 def compare_tree_models(spark: SparkSession, folder: str) -> DataFrame:
     """Compare a tree, a forest and boosted trees on the same training and holdout applications."""
-    output = scratch_location(spark)
+    output = output_for(spark, "compare_tree_models")
     return Matrix.prepare(_split_applicants(spark, folder), output).compare_models(output)
 
 
 def tune_boosted_model(spark: SparkSession, folder: str, budget_seconds: float = SEARCH_SECONDS) -> DataFrame:
     """Search boosting settings on the application features by cross-validated AUC; return every trial."""
-    output = scratch_location(spark)
+    output = output_for(spark, "tune_boosted_model")
     matrix = Matrix.prepare(_split_applicants(spark, folder), output)
-    return trial_table(spark, matrix.tune(PRODUCTION.within(budget_seconds).search, output / "search"))
+    delivery = RawTables(spark, folder).locate("application_train").fingerprint()
+    return trial_table(spark, matrix.tune(PRODUCTION.within(budget_seconds).search, output, delivery))
 
 
 def logit_wald_table(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the hand-picked regression; return coefficient, p-value and Wald statistic per term."""
-    return Logit.fit(labelled(spark, folder), CHOSEN_PREDICTORS, TARGET).save(scratch_location(spark)).table(spark)
+    model = Logit.fit(labelled(spark, folder), CHOSEN_PREDICTORS, TARGET)
+    return model.save(output_for(spark, "logit_wald_table")).table(spark)
 
 
 def logit_significant_refit(spark: SparkSession, folder: str) -> DataFrame:
     """Regress on all numeric features but the flags, then fit and save a model of the significant ones."""
     train = drop_columns(labelled(spark, folder), prefix="flag_")
     first = Logit.fit(train, numeric_features(train), TARGET)
-    second = Logit.fit(train, first.significant(), TARGET).save(scratch_location(spark))
+    second = Logit.fit(train, first.significant(), TARGET).save(output_for(spark, "logit_significant_refit"))
     first_wald = F.element_at(F.lit([first.wald(term) for term in second.ranked_terms]), F.col("place"))
     return second.table(spark).withColumn("first_wald", first_wald).drop("place")
 
@@ -102,8 +104,9 @@ def binned_scorecard_scores(spark: SparkSession, folder: str) -> DataFrame:
     train = labelled(spark, folder)
     means = Imputer.fit(train, [*LINEAR_FEATURES, *NON_LINEAR_FEATURES])
     terms = Terms.fit(train, TARGET, means, LINEAR_FEATURES, NON_LINEAR_FEATURES, min_class_rows=SOLID_BIN_ROWS)
-    model = Scorecard(terms, Logit.fit(terms.transform(train), terms.names, TARGET)).save(scratch_location(spark))
-    return model.transform(unlabelled(spark, folder)).select(CUSTOMER, "probability", "score_1", "score_0")
+    model = Scorecard(terms, Logit.fit(terms.transform(train), terms.names, TARGET))
+    saved = model.save(output_for(spark, "binned_scorecard_scores"))
+    return saved.transform(unlabelled(spark, folder)).select(CUSTOMER, "probability", "score_1", "score_0")
 
 
 def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,9 +17,15 @@ from creditloom.operators.summaries import stack
 from creditloom.operators.target_encoding import TargetEncoder, variance_blend
 from creditloom.plans.boosted import Matrix
 from creditloom.plans.preselection import SAMPLE_SIZE
-from creditloom.queries.workspace import features, labelled, numeric_features, unlabelled, with_new_applicants
+from creditloom.queries.workspace import (
+    features,
+    labelled,
+    numeric_features,
+    output_for,
+    unlabelled,
+    with_new_applicants,
+)
 from creditloom.session import run_together
-from creditloom.sources.files import scratch_location
 from creditloom.sources.raw import read_raw
 from creditloom.sources.schemas import APPLICATION_DATE, CUSTOMER, LOAN, TARGET
 
@@ -38,47 +44,45 @@ SAMPLE_SIZES = (SAMPLE_SIZE, 500)
 def impute_mean_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Fill missing and unknown values of all applicants with training means and modes."""
     train = labelled(spark, folder)
-    imputer = Imputer.fit(train, features(train), sentinels=UNKNOWN_CODES).save(scratch_location(spark))
-    return imputer.transform(with_new_applicants(train, folder))
+    imputer = Imputer.fit(train, features(train), sentinels=UNKNOWN_CODES).save(output_for(spark, "impute_mean_mode"))
+    return imputer.transform(with_new_applicants(train, folder, features(train)))
 
 
 def impute_mean_constant(spark: SparkSession, folder: str) -> DataFrame:
     """Fill new applicants' missing numbers with training means, and mark their missing text."""
     train = labelled(spark, folder)
-    imputer = Imputer.fit(train, features(train), text_constant=REVIEW_LABEL).save(scratch_location(spark))
-    return imputer.transform(unlabelled(spark, folder).drop(APPLICATION_DATE))
+    imputer = Imputer.fit(train, features(train), text_constant=REVIEW_LABEL)
+    saved = imputer.save(output_for(spark, "impute_mean_constant"))
+    return saved.transform(unlabelled(spark, folder).drop(APPLICATION_DATE))
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
     """Fill new applicants' missing numbers with exact training medians, which outliers don't move."""
     train = labelled(spark, folder)
-    imputer = Imputer.fit(train, numeric_features(train), center="median").save(scratch_location(spark))
+    imputer = Imputer.fit(train, numeric_features(train), center="median").save(output_for(spark, "impute_median"))
     return imputer.transform(unlabelled(spark, folder).select(CUSTOMER, *imputer.numbers))
 
 
-def _scale_all_applicants(scaler: Scaler, train: DataFrame, folder: str) -> DataFrame:
-    applicants = with_new_applicants(train, folder).select("dataset", CUSTOMER, *scaler.center_and_scale)
-    return scaler.save(scratch_location(train.sparkSession)).transform(applicants)
-
-
 def robust_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Scale all applicants' numbers by training median and interquartile range."""
     train = labelled(spark, folder)
-    return _scale_all_applicants(Scaler.fit_robust(train, numeric_features(train)), train, folder)
+    scaler = Scaler.fit_robust(train, numeric_features(train)).save(output_for(spark, "robust_scale"))
+    return scaler.transform(with_new_applicants(train, folder, numeric_features(train)))
 
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Scale all applicants' numbers by training mean and standard deviation."""
     train = labelled(spark, folder)
-    return _scale_all_applicants(Scaler.fit_standard(train, numeric_features(train)), train, folder)
+    scaler = Scaler.fit_standard(train, numeric_features(train)).save(output_for(spark, "standard_scale"))
+    return scaler.transform(with_new_applicants(train, folder, numeric_features(train)))
 
 
 def onehot_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Write all applicants' text features as indicators; return the slot that each feature sets."""
-    train, output = labelled(spark, folder), scratch_location(spark)
+    train, output = labelled(spark, folder), output_for(spark, "onehot_encode")
     encoded = text_columns(train, other_columns(train, [FREE_TEXT]))
     encoder = OneHotEncoder.fit(train, encoded).save(output / "encoder")
-    applicants = with_new_applicants(train, folder).select("dataset", CUSTOMER, *encoded)
+    applicants = with_new_applicants(train, folder, encoded)
     (output / "encoded").write_table(encoder.transform(applicants))
     cells = melt(encoder.to_slots(applicants), encoded, "int", keep=["dataset", CUSTOMER], keep_nulls=True)
     slots = name_features(cells, encoded).withColumnRenamed("value", "slot")
@@ -88,14 +92,15 @@ def onehot_encode(spark: SparkSession, folder: str) -> DataFrame:
 def onehot_drop_first(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all applicants' main categories as dummy variables for a regression."""
     train = labelled(spark, folder)
-    encoder = OneHotEncoder.fit(train, DUMMY_ENCODED, drop_first=True).save(scratch_location(spark))
+    encoder = OneHotEncoder.fit(train, DUMMY_ENCODED, drop_first=True).save(output_for(spark, "onehot_drop_first"))
     indicators = F.array(*map(column, encoder.columns)).cast("array<int>").alias("indicators")
-    return encoder.transform(with_new_applicants(train, folder)).select("dataset", CUSTOMER, indicators)
+    return encoder.transform(with_new_applicants(train, folder, DUMMY_ENCODED)).select("dataset", CUSTOMER, indicators)
 
 
 def ordinal_encode(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Rank all applicants' ordered categories, rejecting rows with other values, or failing if ``strict``."""
-    encoded = OrdinalEncoder(CATEGORY_ORDERS, strict).transform(with_new_applicants(labelled(spark, folder), folder))
+    applicants = with_new_applicants(labelled(spark, folder), folder, CATEGORY_ORDERS)
+    encoded = OrdinalEncoder(CATEGORY_ORDERS, strict).transform(applicants)
     return encoded.selectExpr(
         "dataset",
         CUSTOMER,
@@ -105,31 +110,27 @@ def ordinal_encode(spark: SparkSession, folder: str, strict: bool = False) -> Da
     )
 
 
-def _filled_categories(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Return the labelled applicants, and all applicants, with the target-encoded features' nulls filled."""
-    train = labelled(spark, folder)
-    modes = Imputer.fit(train, TARGET_ENCODED).save(scratch_location(spark))
-    applicants = with_new_applicants(train, folder).select("dataset", CUSTOMER, *TARGET_ENCODED)
-    return modes.transform(train), modes.transform(applicants)
-
-
 def target_encode_smoothed(spark: SparkSession, folder: str) -> DataFrame:
     """Replace all applicants' many-valued categories by their smoothed default rate."""
-    train, applicants = _filled_categories(spark, folder)
-    return TargetEncoder.fit(train, TARGET_ENCODED, TARGET).save(scratch_location(spark)).transform(applicants)
+    train, output = labelled(spark, folder), output_for(spark, "target_encode_smoothed")
+    modes = Imputer.fit(train, TARGET_ENCODED).save(output / "modes")
+    encoder = TargetEncoder.fit(modes.transform(train), TARGET_ENCODED, TARGET).save(output / "encoder")
+    return encoder.transform(modes.transform(with_new_applicants(train, folder, TARGET_ENCODED)))
 
 
 def target_encode_cross_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Target-encode over five folds, so that no labelled row's own outcome enters its encoding."""
-    train, applicants = _filled_categories(spark, folder)
+    train, output = labelled(spark, folder), output_for(spark, "target_encode_cross_fit")
+    modes = Imputer.fit(train, TARGET_ENCODED).save(output / "modes")
     fold = F.pmod(CUSTOMER, F.lit(FOLDS))
-    encoder = TargetEncoder.fit(train, TARGET_ENCODED, TARGET, variance_blend, fold, FOLDS)
-    return encoder.save(scratch_location(spark)).transform(applicants, F.when(F.col("dataset") == TRAIN, fold))
+    encoder = TargetEncoder.fit(modes.transform(train), TARGET_ENCODED, TARGET, variance_blend, fold, FOLDS)
+    applicants = modes.transform(with_new_applicants(train, folder, TARGET_ENCODED))
+    return encoder.save(output / "encoder").transform(applicants, F.when(F.col("dataset") == TRAIN, fold))
 
 
 def prepare_model_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Write the training and scoring matrices; return how each new applicant's features were prepared."""
-    new, output = unlabelled(spark, folder), scratch_location(spark)
+    new, output = unlabelled(spark, folder), output_for(spark, "prepare_model_matrix")
     preparation = Matrix.prepare(labelled(spark, folder).withColumn("split", F.lit(TRAIN)), output).preparation
     (output / "scoring_matrix").write_table(preparation.transform(new))
     return preparation.explain(new)

@@ -13,8 +13,7 @@ from creditloom.operators.summaries import with_place
 from creditloom.operators.tree_bins import TreeBins, fit_tree_bins
 from creditloom.plans.books import BUREAU, PREVIOUS
 from creditloom.plans.preselection import preselect_on_sample, run_preselection
-from creditloom.queries.workspace import features, labelled, numeric_features, shared_store, unlabelled
-from creditloom.sources.files import scratch_location
+from creditloom.queries.workspace import features, labelled, numeric_features, output_for, shared_store, unlabelled
 from creditloom.sources.raw import read_raw
 from creditloom.sources.schemas import APPLICATION_DATE, CUSTOMER, TARGET
 
@@ -95,12 +94,12 @@ def _fit_non_linear(train: DataFrame) -> tuple[Imputer, TreeBins]:
 def tree_bins_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Learn, save and return supervised bins of the non-linear features."""
     _, bins = _fit_non_linear(labelled(spark, folder))
-    return scratch_location(spark).write_table(bins.table(spark), files=1)
+    return output_for(spark, "tree_bins_fit").write_table(bins.table(spark), files=1)
 
 
 def tree_bins_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Put new applicants into the saved supervised bins."""
-    output = scratch_location(spark)
+    output = output_for(spark, "tree_bins_apply")
     means, bins = _fit_non_linear(labelled(spark, folder))
     filled = means.save(output / "means").transform(unlabelled(spark, folder).select(CUSTOMER, *NON_LINEAR_FEATURES))
     return bins.binner().save(output / "bins").transform(filled)
@@ -143,6 +142,6 @@ def feature_preselection(spark: SparkSession, folder: str) -> DataFrame:
 def feature_preselection_sampled(spark: SparkSession, folder: str) -> DataFrame:
     """Screen application and bureau features quickly, on a fixed-size sample of applicants."""
     bureau = shared_store(spark, folder).table("book_bureau")
-    result = preselect_on_sample(labelled(spark, folder), [bureau], scratch_location(spark))
+    result = preselect_on_sample(labelled(spark, folder), [bureau], output_for(spark, "feature_preselection_sampled"))
     sample_rows = F.lit(result.rows).cast("bigint").alias("sample_rows")
     return result.table().select(F.upper("feature").alias("feature"), sample_rows, "null_pct", "decision")

@@ -10,6 +10,6 @@ WITH
     FROM (SELECT DISTINCT place, text, number FROM cells WHERE dataset = 'train')
 )
 SELECT dataset, sk_id_curr,
-       list((c.text IS NOT DISTINCT FROM l.text AND c.number IS NOT DISTINCT FROM l.number)::INT
-            ORDER BY place, level_no) FILTER (level_no > 1) AS indicators
+       coalesce(list((c.text IS NOT DISTINCT FROM l.text AND c.number IS NOT DISTINCT FROM l.number)::INT
+                     ORDER BY place, level_no) FILTER (level_no > 1), []) AS indicators
 FROM cells c JOIN levels l USING (place) GROUP BY dataset, sk_id_curr

@@ -1,19 +1,35 @@
 """Inputs and output folders that many queries have in common."""
 
+import logging
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.keys import TEST, TRAIN
 from creditloom.operators.columns import numeric_columns, other_columns
 from creditloom.operators.summaries import stack
 from creditloom.plans.feature_store import FeatureStore
-from creditloom.sources.files import application_location, digest
+from creditloom.sources.files import Location, application_location, digest, scratch_location
 from creditloom.sources.raw import read_raw
-from creditloom.sources.schemas import APPLICATION_DATE, NON_FEATURES, TARGET
+from creditloom.sources.schemas import CUSTOMER, NON_FEATURES
+
+log = logging.getLogger(__name__)
+
+OUTPUT_SETTING = "spark.creditloom.output"
 
 
 def shared_store(spark: SparkSession, folder: str) -> FeatureStore:
-    """Return the feature store that this application keeps for a delivery."""
-    return FeatureStore(spark, folder, (application_location(spark) / f"store-{digest(folder.rstrip('/'))}").path)
+    """Return the feature store in the chosen output folder, or else the one this application keeps for a delivery."""
+    own = application_location(spark) / f"store-{digest(folder.rstrip('/'))}"
+    return FeatureStore(spark, folder, spark.conf.get(OUTPUT_SETTING, own.path))
+
+
+def output_for(spark: SparkSession, name: str) -> Location:
+    """Return where a query saves tables and fitted state: in the chosen output folder, or else in a new one."""
+    chosen = spark.conf.get(OUTPUT_SETTING, None)
+    output = (Location(spark, chosen) / "saved" if chosen else scratch_location(spark)) / name
+    log.info("Saving to %s", output.path)
+    return output
 
 
 def labelled(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,10 +42,10 @@ def unlabelled(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw(spark, folder, "application_test")
 
 
-def with_new_applicants(train: DataFrame, folder: str) -> DataFrame:
-    """Return key and features of the labelled and the new applications, told apart by ``dataset``."""
+def with_new_applicants(train: DataFrame, folder: str, columns: Collection[str]) -> DataFrame:
+    """Return the key and ``columns`` of the labelled and the new applications, told apart by ``dataset``."""
     parts = {TRAIN: train, TEST: unlabelled(train.sparkSession, folder)}
-    return stack({name: df.drop(TARGET, APPLICATION_DATE) for name, df in parts.items()}, "dataset")
+    return stack({name: df.select(CUSTOMER, *columns) for name, df in parts.items()}, "dataset")
 
 
 def features(df: DataFrame) -> list[str]:

@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 
 # These only tune speed and memory, so the library also runs on a session built elsewhere.
 SESSION_DEFAULTS = {
@@ -18,7 +19,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Wide tables generate much code. The JVM only interprets methods above 8000 bytes, so Spark must split them.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    METHOD_LIMIT_SETTING: "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.icu.caseMappings.enabled": "false",
@@ -35,6 +36,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def suit_wide_tables(spark: SparkSession) -> None:
+    """Give a session built elsewhere the one default that it is several times slower without, unless it has its own."""
+    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(METHOD_LIMIT_SETTING, SESSION_DEFAULTS[METHOD_LIMIT_SETTING])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

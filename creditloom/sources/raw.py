@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.sqltext import quoted
 from creditloom.operators.columns import require_columns
-from creditloom.session import run_together
+from creditloom.session import run_together, suit_wide_tables
 from creditloom.sources.files import Location
 from creditloom.sources.schemas import RAW_SCHEMAS, Schema
 
@@ -24,6 +24,7 @@ class RawTables:
     """A delivery folder that holds each table as ``<name>.parquet`` or ``<name>.csv``, file or folder."""
 
     def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, Schema] = RAW_SCHEMAS):
+        suit_wide_tables(spark)
         self.spark = spark
         self.folder = Location(spark, folder)
         self.schemas = schemas

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.operators import books
-from creditloom.operators.books import BookSpec, Rule, recent_months
+from creditloom.operators.book_spec import DAYS_PER_MONTH, BookSpec, Rule, recent_months
 from creditloom.operators.summaries import SummaryTooLargeError, summary_table
 from creditloom.plans.books import INSTALLMENTS
 from creditloom.sources.raw import read_raw
@@ -96,7 +96,7 @@ def test_free_text_is_refused_as_a_status(spark):
 
 def test_flags_count_a_month_as_thirty_days(spark):
     days = summary_table(spark, [(-90,), (-91,), (-181,), (None,)], "day int")
-    flagged = books.with_flags(days, recent_months("day", (3, 6), books.DAYS_PER_MONTH))
+    flagged = books.with_flags(days, recent_months("day", (3, 6), DAYS_PER_MONTH))
     assert rows_of(flagged) == [(None, 0, 0), (-181, 0, 0), (-91, 0, 1), (-90, 1, 1)]
 
 

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from creditloom.operators.summaries import SummaryTooLargeError, collect_summary
-from creditloom.session import checkpointed, run_together, shared_folder
+from creditloom.session import METHOD_LIMIT_SETTING, checkpointed, run_together, shared_folder, suit_wide_tables
 
 
 def cluster_session(settings):
@@ -21,6 +21,16 @@ def test_checkpoints_go_to_the_shared_folder(spark):
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
 
 
+def test_tuning_fills_a_gap_but_respects_a_choice(spark):
+    session = spark.newSession()
+    session.conf.set(METHOD_LIMIT_SETTING, "1234")
+    suit_wide_tables(session)
+    assert session.conf.get(METHOD_LIMIT_SETTING) == "1234"
+    session.conf.unset(METHOD_LIMIT_SETTING)
+    suit_wide_tables(session)
+    assert session.conf.get(METHOD_LIMIT_SETTING) == "8000"
+
+
 def test_side_by_side_jobs_inherit_properties_and_pass_errors_on(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "risk")
