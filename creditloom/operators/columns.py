@@ -53,6 +53,15 @@ def numbers_and_categories(df: DataFrame, features: Iterable[str]) -> tuple[list
     return numbers, [name for name in features if name not in numbers]
 
 
+def numbers_and_texts(df: DataFrame, features: Iterable[str]) -> tuple[list[str], list[str]]:
+    """Part features into numeric and text ones, refusing any other type rather than losing it silently."""
+    numbers, rest = numbers_and_categories(df, features)
+    texts = text_columns(df, rest)
+    if others := [name for name in rest if name not in texts]:
+        raise TypeError(f"Cast these features to numbers or text first: {', '.join(others)}")
+    return numbers, texts
+
+
 def select_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Select columns by their exact names, failing clearly on missing ones."""
     names = list(names)

@@ -1,17 +1,16 @@
 """The tables behind distribution charts: histograms, box plots and density curves."""
 
-import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from creditloom.functions.sqltext import column
 from creditloom.operators.binning import width_edges, with_bin
 from creditloom.operators.cells import melt, name_features
 from creditloom.operators.quantiles import exact_quantiles
-from creditloom.operators.summaries import attach_summary, collect_summary, summary_table
+from creditloom.operators.summaries import attach_summary, collect_summary, group_table, join_groups
 
 WHISKER_REACH = 1.5
 EVERY_ROW = "all"
@@ -22,6 +21,7 @@ CURVE_MARGIN = 3
 POINTS_PER_BANDWIDTH = 64
 # Beyond this many bandwidths a kernel is below 1e-17 of its peak.
 KERNEL_REACH = 9
+_GRID_FIELDS = "size bigint, bandwidth double, start double, step double"
 
 
 def histograms(df: DataFrame, features: Sequence[str], bins: int = 30, by: Sequence[str] = ()) -> DataFrame:
@@ -32,29 +32,17 @@ def histograms(df: DataFrame, features: Sequence[str], bins: int = 30, by: Seque
     groups = ["feature_no", *by]
     cells = melt(df, features, keep=by)
     edges = width_edges(cells, "value", groups, bins)
-    empty_bars = summary_table(
-        df.sparkSession,
-        [
-            (*group, place, cuts[place], cuts[place + 1], cuts[-1] - cuts[0], 0)
-            for group, cuts in edges.items()
-            for place in range(len(cuts) - 1)
-        ],
-        StructType(
-            [
-                *(cells.schema[name] for name in groups),
-                *StructType.fromDDL("bin int, lower_edge double, upper_edge double, span double, volume bigint"),
-            ]
-        ),
-    )
-    counted = with_bin(cells, "value", groups, edges, right_closed=False).groupBy(*groups, "bin")
-    bars = (
-        empty_bars.unionByName(counted.agg(F.count("*").alias("volume")), allowMissingColumns=True)
-        .groupBy(*groups, "bin")
-        .agg(*(F.max(name).alias(name) for name in ("lower_edge", "upper_edge", "span", "volume")))
-    )
-    density = F.try_divide("volume", F.col("total") * F.col("span") / bins)
-    bars = bars.withColumn("total", F.sum("volume").over(Window.partitionBy(*groups)))
-    return name_features(bars.withColumn("density", density).drop("span", "total"), features)
+    bounds = [
+        (*group, place, lower, upper, (cuts[-1] - cuts[0]) / bins)
+        for group, cuts in edges.items()
+        for place, (lower, upper) in enumerate(pairwise(cuts))
+    ]
+    every_bar = group_table(cells, groups, bounds, "bin int, lower_edge double, upper_edge double, width double")
+    binned = with_bin(cells, "value", groups, edges, right_closed=False)
+    counts = binned.groupBy(*groups, "bin").agg(F.count("*").alias("volume"))
+    bars = join_groups(every_bar, counts, [*groups, "bin"], "left").fillna(0, ["volume"])
+    density = F.try_divide("volume", F.sum("volume").over(Window.partitionBy(*groups)) * F.col("width"))
+    return name_features(bars.withColumn("density", density).drop("width"), features)
 
 
 def box_statistics(df: DataFrame, features: Sequence[str], target: str | None = None) -> DataFrame:
@@ -80,14 +68,8 @@ def box_statistics(df: DataFrame, features: Sequence[str], target: str | None =
     return name_features(boxes, features)
 
 
-def density_curves(df: DataFrame, features: Sequence[str], by: Sequence[str] = (), grid_points: int = 200) -> DataFrame:
-    """Return Gaussian kernel density estimates with Scott's bandwidth on an even grid; constants give none.
-
-    Nearby values are merged before any kernel is evaluated, so the cost beyond two scans hardly grows
-    with the table. Merging changes a density by less than 0.3% of the curve's peak.
-    """
-    groups = ["feature_no", *by]
-    cells = melt(df, features, keep=by)
+def _grids(cells: DataFrame, groups: Sequence[str], grid_points: int) -> list[tuple]:
+    """Return each varying group's ``_GRID_FIELDS``."""
     spreads = cells.groupBy(*groups).agg(F.count("*"), F.stddev_samp("value"), F.min("value"), F.max("value"))
     grids = []
     for *group, size, deviation, low, high in collect_summary(spreads, "density curves"):
@@ -95,29 +77,41 @@ def density_curves(df: DataFrame, features: Sequence[str], by: Sequence[str] = (
             bandwidth = deviation * size**-0.2
             start, end = low - CURVE_MARGIN * bandwidth, high + CURVE_MARGIN * bandwidth
             grids.append((*group, size, bandwidth, start, (end - start) / (grid_points - 1)))
-    grid_fields = "size bigint, bandwidth double, start double, step double"
+    return grids
+
+
+def _spread_mass(points: DataFrame, grid_points: int) -> DataFrame:
+    """Give each ``grid_point`` within reach of a weighted point the ``mass`` of its kernel there."""
+    first = F.expr(f"int(greatest(0, floor((offset - {KERNEL_REACH} * bandwidth) / step)))")
+    last = F.expr(f"int(least({grid_points - 1}, ceil((offset + {KERNEL_REACH} * bandwidth) / step)))")
+    distance = F.expr("(grid_point * step - offset) / bandwidth")
+    reached = points.withColumn("grid_point", F.explode(F.sequence(first, last)))
+    return reached.withColumn("mass", F.col("weight") * F.exp(-0.5 * distance * distance))
+
+
+def density_curves(df: DataFrame, features: Sequence[str], by: Sequence[str] = (), grid_points: int = 200) -> DataFrame:
+    """Return Gaussian kernel density estimates with Scott's bandwidth on an even grid; constants give none.
 
+    Nearby values are merged before any kernel is evaluated, so the cost beyond two scans hardly grows
+    with the table. Merging changes a density by less than 0.3% of the curve's peak.
+    """
+    groups = ["feature_no", *by]
+    cells = melt(df, features, keep=by)
+    grids = _grids(cells, groups, grid_points)
     points = (
-        attach_summary(cells, groups, grids, grid_fields)
+        attach_summary(cells, groups, grids, _GRID_FIELDS)
         .groupBy(*groups, F.expr(f"floor((value - start) / bandwidth * {POINTS_PER_BANDWIDTH})"))
         .agg(F.count("*").alias("weight"), F.avg(F.expr("value - start")).alias("offset"))
     )
-    first = F.expr(f"greatest(0, floor((offset - {KERNEL_REACH} * bandwidth) / step))").cast("int")
-    last = F.expr(f"least({grid_points - 1}, ceil((offset + {KERNEL_REACH} * bandwidth) / step))").cast("int")
-    distance = F.expr("(grid_point * step - offset) / bandwidth")
-    kernels = (
-        attach_summary(points, groups, grids, grid_fields)
-        .withColumn("grid_point", F.explode(F.sequence(first, last)))
-        .select(*groups, "grid_point", (F.col("weight") * F.exp(-0.5 * distance * distance)).alias("mass"))
-    )
-    whole_grid = summary_table(df.sparkSession, [grid[: len(groups)] for grid in grids], cells.select(*groups).schema)
-    whole_grid = whole_grid.selectExpr("*", f"explode(sequence(0, {grid_points - 1})) AS grid_point", "0D AS mass")
-    masses = kernels.unionByName(whole_grid).groupBy(*groups, "grid_point").agg(F.sum("mass").alias("mass"))
-    curves = attach_summary(masses, groups, grids, grid_fields).select(
+    kernels = _spread_mass(attach_summary(points, groups, grids, _GRID_FIELDS), grid_points)
+    masses = kernels.groupBy(*groups, "grid_point").agg(F.sum("mass").alias("mass"))
+    every_point = F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1)))
+    whole_grid = group_table(cells, groups, grids, _GRID_FIELDS).withColumn("grid_point", every_point)
+    curves = join_groups(whole_grid, masses, [*groups, "grid_point"], "left").select(
         *groups,
         "grid_point",
         "bandwidth",
-        F.expr("start + grid_point * step").alias("x"),
-        (F.col("mass") / (F.col("size") * F.col("bandwidth") * math.sqrt(2 * math.pi))).alias("density"),
+        F.expr("start + grid_point * step AS x"),
+        F.expr("coalesce(mass, 0D) / (size * bandwidth * sqrt(2 * pi())) AS density"),
     )
     return name_features(curves, features)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.sqltext import column, filled
 from creditloom.operators.cells import melt
-from creditloom.operators.columns import numeric_columns, require_columns, text_columns
+from creditloom.operators.columns import numbers_and_texts, require_columns
 from creditloom.operators.fitted import Fitted
 from creditloom.operators.quantiles import exact_quantiles
 from creditloom.operators.statistics import category_summaries, moments
@@ -58,7 +58,7 @@ class Imputer(Fitted):
         """Learn each number's ``center``, and each text's most frequent value unless a constant is given."""
         sentinels = dict(sentinels or {})
         known = sentinels_to_null(df, sentinels)
-        numbers, texts = numeric_columns(df, features), text_columns(df, features)
+        numbers, texts = numbers_and_texts(df, features)
         find_centers = {"mean": _means, "median": _medians}[center]
         centers, modes = run_together(
             df.sparkSession,

@@ -37,6 +37,12 @@ def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def group_table(df: DataFrame, by: Sequence[str], rows: Iterable[Sequence], fields: str) -> DataFrame:
+    """Return a :func:`summary_table` whose ``rows`` hold values of ``df``'s ``by`` columns, then the ``fields``."""
+    schema = StructType([*(df.schema[name] for name in by), *StructType.fromDDL(fields)])
+    return summary_table(df.sparkSession, rows, schema)
+
+
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on the grouping columns ``by``, a null being a group like any other."""
     twins = {name: f"_right_{name}" for name in by}
@@ -45,18 +51,17 @@ def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str =
 
 
 def attach_summary(df: DataFrame, by: Sequence[str], rows: Sequence[Sequence], fields: str) -> DataFrame:
-    """Give each row of ``df`` the ``fields`` of its group; ``rows`` hold the ``by`` values, then the fields.
+    """Give each row of ``df`` the ``fields`` of its group, from the ``rows`` of a :func:`group_table`.
 
     The summary is already held in Python, so it is small enough to broadcast. Rows of other groups
     are left out.
     """
-    added = StructType.fromDDL(fields)
     if not by:
+        added = StructType.fromDDL(fields)
         values = rows[0] if rows else [None] * len(added)
         constants = {field.name: F.lit(value).cast(field.dataType) for field, value in zip(added, values, strict=True)}
         return df.where(F.lit(bool(rows))).withColumns(constants)
-    schema = StructType([*(df.schema[name] for name in by), *added])
-    summary = F.broadcast(summary_table(df.sparkSession, rows, schema))
+    summary = F.broadcast(group_table(df, by, rows, fields))
     has_null_group = any(value is None for row in rows for value in row[: len(by)])
     return join_groups(df, summary, by) if has_null_group else df.join(summary, list(by))
 

@@ -53,7 +53,7 @@ def _book_by_status(raw: str, spec: BookSpec) -> Job:
 
 
 def _profile_features(book: DataFrame) -> DataFrame:
-    return profile(book.drop(CUSTOMER)).coalesce(1)
+    return profile(book.drop(CUSTOMER))
 
 
 def _null_cut(book: DataFrame, profiled: DataFrame) -> DataFrame:

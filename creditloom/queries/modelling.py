@@ -17,6 +17,7 @@ from creditloom.operators.columns import drop_columns
 from creditloom.operators.imputation import Imputer
 from creditloom.operators.selection import encode_text
 from creditloom.operators.summaries import summary_table
+from creditloom.operators.tree_bins import fit_tree_bins
 from creditloom.plans.boosted import CHALLENGER, PRODUCTION, Matrix, train_boosted
 from creditloom.plans.scorecard import latest_scorecard, shortlist, train_scorecard
 from creditloom.plans.scoring import score_applicants
@@ -103,7 +104,8 @@ def binned_scorecard_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save a small scorecard on the application alone, and score new applicants with it."""
     train = labelled(spark, folder)
     means = Imputer.fit(train, [*LINEAR_FEATURES, *NON_LINEAR_FEATURES])
-    terms = Terms.fit(train, TARGET, means, LINEAR_FEATURES, NON_LINEAR_FEATURES, min_class_rows=SOLID_BIN_ROWS)
+    binner = fit_tree_bins(means.transform(train), NON_LINEAR_FEATURES, TARGET).binner()
+    terms = Terms.fit(train, TARGET, means, binner, LINEAR_FEATURES, min_class_rows=SOLID_BIN_ROWS)
     model = Scorecard(terms, Logit.fit(terms.transform(train), terms.names, TARGET))
     saved = model.save(output_for(spark, "binned_scorecard_scores"))
     return saved.transform(unlabelled(spark, folder)).select(CUSTOMER, "probability", "score_1", "score_0")

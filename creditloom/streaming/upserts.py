@@ -38,10 +38,11 @@ class UpsertTable:
 
     def follow(self, totals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start storing the changed rows of a streaming aggregation, resuming from the checkpoint."""
-        if not self._contents.exists():
+        checkpoint = self.location / "checkpoint"
+        if not checkpoint.exists():
             self._contents.write_json({"batch": -1, "parts": [], "schema": totals.schema.jsonValue()})
         writer = totals.writeStream.outputMode("update").foreachBatch(self._store)
-        return triggered(writer.option("checkpointLocation", (self.location / "checkpoint").path), every).start()
+        return triggered(writer.option("checkpointLocation", checkpoint.path), every).start()
 
     def read(self) -> DataFrame:
         """Return the table as of the last stored batch."""

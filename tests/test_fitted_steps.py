@@ -117,6 +117,11 @@ def test_training_matrix_does_not_leak_a_rows_own_label(spark, location):
         preparation.transform(df.drop("few", "number"))
 
 
+def test_features_of_other_types_are_refused(spark):
+    with pytest.raises(TypeError, match="flag, day"):
+        Imputer.fit(spark.range(1).selectExpr("id", "true AS flag", "current_date() AS day"), ["id", "flag", "day"])
+
+
 def test_unfinished_state_is_not_loaded(location):
     with pytest.raises(FileNotFoundError, match="Nothing is saved"):
         Imputer.load(location)

@@ -34,6 +34,13 @@ def test_features_without_a_useful_cut(spark):
     assert bins.binner(right_closed=False).transform(on_the_bound).first()["tft_perfect"] == 1
 
 
+def test_further_cuts_can_be_made_to_need_evidence(spark):
+    df = spark.range(300).selectExpr("id AS hump", "hash(id) AS noise", "int(id BETWEEN 100 AND 199) AS y")
+    edges = fit_tree_bins(df, {"hump": 4, "noise": 4}, "y", min_chi_square=15).binner().inner_edges
+    assert edges["hump"] == [99, 199]
+    assert len(edges["noise"]) == 1
+
+
 def test_bins_of_a_delivery(spark, odd_delivery):
     train = brute_force.read(odd_delivery, "application_train")
     new = brute_force.read(odd_delivery, "application_test").merge(tree_bins_apply(spark, odd_delivery).toPandas())
