@@ -125,7 +125,10 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--budget-seconds", type=float, help="time for the search of boosting settings")
     command("assess", _assess).add_argument("model", **model)
     command("score", _score).add_argument("--run-date", **run_date)
-    command("query", _query).add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
+    query = command("query", _query)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items())
     command("follow-payments", _follow_payments, streams=True)
     command("follow-outcomes", _follow_outcomes, streams=True).add_argument("--score", default="ext_score_2")
     command("follow-applicants", _follow_applicants, streams=True).add_argument("--run-date", **run_date)

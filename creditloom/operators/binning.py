@@ -18,7 +18,7 @@ from creditloom.operators.quantiles import Group, exact_quantiles
 from creditloom.operators.summaries import attach_summary, collect_summary
 
 # Each group's ascending edges, from its minimum to its maximum.
-type Edges = Mapping[Group, Sequence[float]]
+Edges = Mapping[Group, Sequence[float]]
 
 
 def _double_at_most(exact: Fraction) -> float:

@@ -27,7 +27,7 @@ PARTS_PER_BUCKET = 2048
 ROWS_TO_COUNT_BY_VALUE = 20_000
 SKETCHES_PER_SLOT = 4
 
-type Group = tuple
+Group = tuple
 
 
 @dataclass

@@ -16,7 +16,7 @@ from creditloom.operators.fitted import Fitted
 from creditloom.operators.lookup import Lookup
 
 # The weight of a value's own rate, given its rows, that rate and the overall rate.
-type Blend = Callable[[Column, Column, float], Column]
+Blend = Callable[[Column, Column, float], Column]
 
 
 def sigmoid_blend(rows: Column, rate: Column, prior: float) -> Column:

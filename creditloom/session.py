@@ -4,10 +4,13 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 
@@ -80,7 +83,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs at once and return their results in order.
 
     The jobs inherit the caller's job group, tags and scheduler pool, so cancelling works as usual.

@@ -19,7 +19,7 @@ SCRATCH_PREFIX = "var_"
 OUTSIDE_SCORES = ("ext_score_1", "ext_score_2", "ext_score_3")
 
 # Column name to Spark SQL type, in table order.
-type Schema = dict[str, str]
+Schema = dict[str, str]
 
 
 def _schema(declaration: str) -> Schema:

@@ -24,7 +24,7 @@ ODD_VALUES = {
     "application_train": APPLICATION_ODDITIES | {"sk_id_curr": [-3, -7, 2**60 + 1, 2**60 + 2]},
     "application_test": APPLICATION_ODDITIES | {"code_gender": ["never seen"], "amt_goods_price": [-1e9, 1e12]},
     "bureau": {"amt_credit_sum": [1.005, -2.675, 0.125, 0.0049]},
-    "pos_cash_balance": {"name_contract_status": ["On holiday", "All", "x.`y`", ""]},
+    "pos_cash_balance": {"name_contract_status": ["On\N{EM SPACE}holiday", "All", "x.`y`", ""]},
     "credit_card_balance": {"amt_balance": [-0.005, 0.015, 10.0001]},
     "installments_payments": {"amt_payment": [0.005, 1.115, -3.335, 7.7777]},
     "bureau_csv_lines": {

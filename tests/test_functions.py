@@ -47,7 +47,7 @@ def test_probability_bands_are_right_closed(spark):
 
 
 def test_labels(spark):
-    texts = ["In collection", "in collection", "a\t b", "", None]
+    texts = ["In collection", "in\N{NO-BREAK SPACE}collection", "a\t b", "", None]
     assert evaluate(spark, safe_label("x"), texts, "string") == ["IN_COLLECTION", "IN_COLLECTION", "A__B", "", None]
     labels = {-1.0: "-1.0000", -0.0: "0.0000", -0.00001: "0.0000", 0.03125: "0.0312", None: None}
     assert evaluate(spark, number_label(F.col("x")), labels, "double") == list(labels.values())
