@@ -32,8 +32,8 @@ def logit(predictors: pd.DataFrame, target) -> pd.DataFrame:
     design = predictors.assign(const=1.0)
     units = design.abs().max().to_numpy(float)
     x, beta = design.to_numpy(float) / units, np.zeros(design.shape[1])
-    for _ in range(40):
-        p = 1 / (1 + np.exp(-x @ beta))
+    for _ in range(60):
+        p = np.exp(-np.logaddexp(0, -x @ beta))
         covariance = np.linalg.inv((x.T * p * (1 - p)) @ x)
         beta += covariance @ x.T @ (np.asarray(target) - p)
     terms = pd.DataFrame({"beta": beta / units, "std_error": np.sqrt(np.diag(covariance)) / units}, design.columns)

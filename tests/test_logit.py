@@ -2,11 +2,14 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
-from creditloom.models.logit import Logit, NoOptimumError
+from creditloom.models.logit import Logit
+from creditloom.models.newton import NoOptimumError
 from creditloom.models.permutation import permutation_importances, with_donors
-from creditloom.models.scorecard import fit_significant
+from creditloom.models.scorecard import REDUNDANT, SEPARATING, WEAK, fit_significant
 from creditloom.operators.columns import MissingColumnsError
 from creditloom.queries import modelling
 from creditloom.queries.screening import NON_LINEAR_FEATURES
@@ -88,7 +91,52 @@ def test_without_usable_predictors_the_score_is_the_event_rate(awkward):
 
 
 def test_scorecard_fit_sheds_redundant_separating_and_weak_terms(awkward):
-    assert list(fit_significant(awkward, ["x", "copy", "constant", "rare", "noise"], "y").means) == ["x"]
+    model, dropped = fit_significant(awkward, ["x", "copy", "constant", "rare", "noise"], "y")
+    assert list(model.means) == ["x"]
+    assert dropped == {"copy": REDUNDANT, "constant": REDUNDANT, "rare": SEPARATING, "noise": WEAK}
+
+
+@pytest.mark.parametrize("names", [["giveaway", "x", "noise"], ["rare", "x", "noise"], ["x", "giveaway", "noise"]])
+def test_a_separating_term_goes_alone_wherever_it_is_listed(awkward, names):
+    model, dropped = fit_significant(awkward, names, "y")
+    assert list(model.means) == ["x"]
+    assert sorted(dropped.values()) == sorted([SEPARATING, WEAK]) and dropped["noise"] == WEAK
+
+
+def test_terms_that_separate_only_together_are_named(awkward):
+    jointly = awkward.selectExpr("*", "noise + rare AS tainted")
+    with pytest.raises(NoOptimumError, match=r"separated by noise, tainted$"):
+        Logit.fit(jointly, ["x", "noise", "tainted"], "y")
+
+
+def test_a_strong_predictor_with_a_far_outlier_survives(awkward):
+    stretched = awkward.selectExpr("IF(id = 299, 1e15, x) AS x", "IF(id = 299, 1, y) AS y", "noise")
+    model, dropped = fit_significant(stretched, ["x", "noise"], "y")
+    others = awkward.where("id < 299").toPandas()
+    assert dropped == {"noise": WEAK}
+    assert_same_terms(model.table(awkward.sparkSession), brute_force.logit(others[["x"]], others["y"]))
+
+
+@pytest.mark.parametrize(
+    ("query", "customer", "name", "value"),
+    [
+        (modelling.logit_significant_refit, 101910, "amt_credit", 3e12),
+        (modelling.logit_wald_table, 101910, "var_1", 1e9),
+        (modelling.permutation_importance, 103095, "var_1", 1e9),
+    ],
+)
+def test_one_extreme_cell_does_not_stop_a_fit(spark, delivery, tmp_path, query, customer, name, value):
+    # One cell is corrupted on purpose for the test.
+    table = pq.read_table(f"{delivery}/application_train.parquet")
+    changed = pc.if_else(pc.equal(table["sk_id_curr"], customer), value, table[name])
+    assert pc.max(changed).as_py() == value
+    pq.write_table(table.drop_columns(name).append_column(name, changed), tmp_path / "application_train.parquet")
+    compare_with_newtons_method = {
+        modelling.logit_significant_refit: test_refit_keeps_the_significant_terms,
+        modelling.logit_wald_table: test_wald_table_equals_newtons_method,
+        modelling.permutation_importance: test_permutation_baseline_is_the_holdout_average_precision,
+    }[query]
+    compare_with_newtons_method(spark, str(tmp_path))
 
 
 def test_donors_form_a_different_exact_permutation_per_repeat(spark):
@@ -105,6 +153,8 @@ def test_shuffling_hurts_only_what_the_model_uses(awkward):
     noise, used = rows_of(permutation_importances(model, awkward, ["x", "noise"], "id", "y"))
     assert noise[2] == pytest.approx([0] * 5)
     assert min(used[2]) > 0.1
+    (by_auc,) = permutation_importances(model, awkward, ["x"], "id", "y", metric="auc").collect()
+    assert by_auc.baseline == pytest.approx(brute_force.auc(*zip(*awkward.select("y", "x").collect(), strict=True)))
     without_events = permutation_importances(model, awkward.where("y = 0"), ["x"], "id", "y")
     assert rows_of(without_events) == [("x", None, None, None)]
 
