@@ -1,6 +1,8 @@
 """Fitting, tuning and applying default models."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,22 +10,24 @@ from pyspark.sql import functions as F
 from creditloom.functions.keys import TEST, TRAIN, split_by_last_digit
 from creditloom.models.assessment import as_one_table, assess
 from creditloom.models.logit import Logit
-from creditloom.models.permutation import permutation_importances
+from creditloom.models.permutation import METRIC, permutation_importances
 from creditloom.models.scorecard import Scorecard, Terms
 from creditloom.models.search import trial_table
 from creditloom.models.trees import SCREENING_FOREST, above_share_of_top, by_importance
 from creditloom.operators.books import attach_books
-from creditloom.operators.columns import drop_columns
+from creditloom.operators.columns import drop_columns, select_columns
 from creditloom.operators.imputation import Imputer
 from creditloom.operators.selection import encode_text
-from creditloom.operators.summaries import summary_table
+from creditloom.operators.summaries import stack, summary_table, with_place
 from creditloom.operators.tree_bins import fit_tree_bins
-from creditloom.plans.boosted import CHALLENGER, PRODUCTION, Matrix, train_boosted
-from creditloom.plans.scorecard import latest_scorecard, shortlist, train_scorecard
+from creditloom.plans.boosted import CHALLENGER, PRODUCTION, BoostedVersion, Matrix, latest_boosted, train_boosted
+from creditloom.plans.feature_store import FeatureStore
+from creditloom.plans.scorecard import ScorecardVersion, latest_scorecard, shortlist, train_scorecard
 from creditloom.plans.scoring import score_applicants
 from creditloom.queries.preparation import FREE_TEXT
 from creditloom.queries.screening import NON_LINEAR_FEATURES
 from creditloom.queries.workspace import features, labelled, numeric_features, output_for, shared_store, unlabelled
+from creditloom.session import checkpointed, run_together
 from creditloom.sources.raw import RawTables
 from creditloom.sources.schemas import CUSTOMER, OUTSIDE_SCORES, TARGET
 
@@ -39,8 +43,6 @@ CHOSEN_PREDICTORS = (
 )
 # A bin needs this many rows of each class to get a coefficient of its own.
 SOLID_BIN_ROWS = 5
-# Someone waits for a query, so its search is brief; the scheduled jobs use their recipes' full budgets.
-SEARCH_SECONDS = 20
 RUN_DATE = date(2024, 2, 1)
 
 
@@ -77,7 +79,7 @@ def compare_tree_models(spark: SparkSession, folder: str) -> DataFrame:
     return Matrix.prepare(_split_applicants(spark, folder), output).compare_models(output)
 
 
-def tune_boosted_model(spark: SparkSession, folder: str, budget_seconds: float = SEARCH_SECONDS) -> DataFrame:
+def tune_boosted_model(spark: SparkSession, folder: str, budget_seconds: float | None = None) -> DataFrame:
     """Search boosting settings on the application features by cross-validated AUC; return every trial."""
     output = output_for(spark, "tune_boosted_model")
     matrix = Matrix.prepare(_split_applicants(spark, folder), output)
@@ -115,7 +117,8 @@ def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how much the hand-picked regression loses on the holdout when each predictor is shuffled."""
     applicants = _split_applicants(spark, folder)
     model = Logit.fit(applicants.where(F.col("split") == TRAIN), CHOSEN_PREDICTORS, TARGET)
-    return permutation_importances(model, applicants.where(F.col("split") == TEST), CHOSEN_PREDICTORS, CUSTOMER, TARGET)
+    held_out = applicants.where(F.col("split") == TEST).select(CUSTOMER, TARGET, *CHOSEN_PREDICTORS)
+    return permutation_importances(model, held_out, CHOSEN_PREDICTORS, CUSTOMER, TARGET)
 
 
 def scorecard_train(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,22 +126,48 @@ def scorecard_train(spark: SparkSession, folder: str) -> DataFrame:
     return train_scorecard(shared_store(spark, folder)).scores
 
 
-def boosted_model_train(spark: SparkSession, folder: str, budget_seconds: float = SEARCH_SECONDS) -> DataFrame:
+def boosted_model_train(spark: SparkSession, folder: str, budget_seconds: float | None = None) -> DataFrame:
     """Train and publish the production model on the base table; return every labelled applicant's score."""
     return train_boosted(shared_store(spark, folder), PRODUCTION.within(budget_seconds)).scores
 
 
-def boosted_model_explore(spark: SparkSession, folder: str, budget_seconds: float = SEARCH_SECONDS) -> DataFrame:
+def boosted_model_explore(spark: SparkSession, folder: str, budget_seconds: float | None = None) -> DataFrame:
     """Train and publish a leaner challenger model; return how it orders risk over 16 bands."""
     return train_boosted(shared_store(spark, folder), CHALLENGER.within(budget_seconds)).bands
 
 
 def score_new_applicants(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Score new applicants with the newest production model and publish the scores under ``run_date``."""
-    return score_applicants(shared_store(spark, folder), run_date, PRODUCTION.within(SEARCH_SECONDS))
+    return score_applicants(shared_store(spark, folder), run_date)
 
 
 def model_evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Give the newest scorecard's full assessment on its train and test rows, as one long table."""
     version = latest_scorecard(shared_store(spark, folder))
     return as_one_table(assess(version.scores, version.score_column, TARGET, CUSTOMER, version.model.importances))
+
+
+def boosted_model_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Rescore the train and test rows with the newest saved production model, and give its full assessment."""
+    store = shared_store(spark, folder)
+    version = latest_boosted(store)
+    model, applicants = version.model, version.with_split(store.table("abt_train"))
+    scored = model.transform(applicants, in_training=F.col("split") == TRAIN).select(CUSTOMER, TARGET, "split", "score")
+    return as_one_table(assess(checkpointed(scored), "score", TARGET, CUSTOMER, model.importances))
+
+
+def saved_model_permutation_importance(spark: SparkSession, folder: str, metric: str = METRIC) -> DataFrame:
+    """Measure what the saved scorecard and production model lose on their holdouts when a feature is shuffled."""
+    store = shared_store(spark, folder)
+
+    def measure(latest: Callable[[FeatureStore], ScorecardVersion | BoostedVersion]) -> DataFrame:
+        version = latest(store)
+        model, applicants = version.model, version.with_split(store.table("abt_train"))
+        held_out = select_columns(applicants.where(F.col("split") == TEST), [CUSTOMER, TARGET, *model.required_columns])
+        options = {"score": version.score_column, "metric": metric}
+        measured = permutation_importances(model, held_out, model.features, CUSTOMER, TARGET, **options)
+        return with_place(measured.withColumn("feature", F.upper("feature")), F.desc("importance"), "feature")
+
+    models = {"scorecard": latest_scorecard, "boosted": latest_boosted}
+    measured = run_together(spark, [partial(measure, latest) for latest in models.values()])
+    return stack(dict(zip(models, measured, strict=True)), "model")

@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from creditloom.sources.files import Location
+from creditloom.sources.schemas import CUSTOMER
 
 PUBLISHED_FILE = "published.json"
 
@@ -24,6 +25,10 @@ class ModelVersion:
         """Key, target, split and score of every labelled applicant."""
         return (self.location / "scores").read_table()
 
+    def with_split(self, applicants: DataFrame) -> DataFrame:
+        """Return those of the ``applicants`` that the model was trained or tested on, with their ``split``."""
+        return applicants.join(self.scores.select(CUSTOMER, "split"), CUSTOMER)
+
     @property
     def metrics(self) -> DataFrame:
         """The headline metrics of the train and test rows."""

@@ -82,6 +82,31 @@ def test_boosted_model_is_reloadable_and_ignores_scratch_columns(store, boosted_
     assert (version.location / "bands_side_by_side").read_table().count() == 10
 
 
+def test_the_review_follows_from_the_boosted_model_s_own_scores(spark, delivery, store, boosted_scores):
+    report = modelling.boosted_model_review(spark, delivery).toPandas().sort_values("line")
+    assert not report.duplicated(["section", "split", "line", "metric"]).any()
+    importances = report[report["section"] == "importance"]
+    assert sorted(importances["metric"]) == sorted(latest_boosted(store).model.trees.columns)
+    assert importances["value"].is_monotonic_decreasing and importances["value"].sum() == pytest.approx(1)
+    for split, own in boosted_scores.groupby("split"):
+        figures = report[report["split"] == split].groupby(["section", "metric"])["value"]
+        assert figures.sum()["ranking", "auc"] == pytest.approx(brute_force.auc(own["target"], own["score"]), abs=1e-12)
+        assert figures.sum()["confusion", "volume"] == figures.sum()["deciles", "volume"] == len(own)
+        assert figures.sum()["deciles", "events"] == own["target"].sum()
+        assert figures.get_group(("roc", "threshold")).tolist() == sorted(set(own["score"]), reverse=True)
+        assert all(figures.get_group(("roc", rate)).is_monotonic_increasing for rate in ("tpr", "fpr"))
+
+
+def test_saved_models_are_permuted_on_their_own_holdouts(spark, delivery, store, boosted_scores, scorecard_scores):
+    found = modelling.saved_model_permutation_importance(spark, delivery).toPandas().sort_values("place")
+    assert set(found["feature"]) <= {name.upper() for name in store.table("abt_train").columns}
+    for model, scores, score in (("boosted", boosted_scores, "score"), ("scorecard", scorecard_scores, "score_1")):
+        own, test = found[found["model"] == model], scores[scores["split"] == "test"]
+        assert own["baseline"].to_numpy() == pytest.approx(brute_force.average_precision(test["target"], test[score]))
+        assert own["place"].tolist() == list(range(1, len(own) + 1)) and own["importance"].is_monotonic_decreasing
+        assert own["feature"].is_unique and own["feature"].head(5).str.startswith("EXT_SCORE").any()
+
+
 @pytest.mark.usefixtures("boosted_scores")
 def test_scoring_is_repeatable_row_by_row_and_replaces_only_its_date(spark, delivery, store):
     other_day = date(2024, 3, 1)
@@ -94,7 +119,8 @@ def test_scoring_is_repeatable_row_by_row_and_replaces_only_its_date(spark, deli
     assert scores["score"].rank().corr(scores["ext_score_2"].rank()) > 0
 
     model, applicants = latest_boosted(store).model, store.table("abt_test")
-    assert rows_of(model.transform(applicants.where(f"sk_id_curr = {first[0][0]}"))) == [first[0][:2]]
+    alone = model.transform(applicants.where(f"sk_id_curr = {first[0][0]}"))
+    assert rows_of(alone.select("sk_id_curr", "score")) == [first[0][:2]]
     with pytest.raises(MissingColumnsError, match="ext_score_2"):
         model.transform(applicants.drop("ext_score_2"))
 

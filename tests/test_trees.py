@@ -1,10 +1,11 @@
+import threading
 from dataclasses import asdict, replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.models.design import training_rows
-from creditloom.models.search import BEST_FILE, Search, best_trial, cross_validate
+from creditloom.models.design import task_count, training_rows
+from creditloom.models.search import BEST_FILE, Search, best_trial, cross_validation
 from creditloom.models.trees import Boosting, DecisionTree, Forest
 from creditloom.plans.boosted import CHALLENGER, PRODUCTION
 from creditloom.queries import modelling
@@ -38,7 +39,12 @@ def test_cross_validation_scores_each_fold_with_a_model_that_never_saw_it(rare_e
     rows, settings = training_rows(rare_events, COLUMNS, "id", "y", keep=["fold"]), Boosting(2, 0.3, 3, 5)
     held_out = settings.fit(rows.where("fold != 3"), COLUMNS).transform(rare_events.where("fold = 3")).toPandas()
     expected = brute_force.auc(held_out["y"], held_out["score"])
-    assert cross_validate(rows, COLUMNS, settings)[3] == pytest.approx(expected)
+    with cross_validation(rows, COLUMNS) as evaluate:
+        assert evaluate(settings)[3] == pytest.approx(expected)
+
+
+def test_fits_get_more_and_larger_tasks_as_tables_grow():
+    assert [task_count(rows) for rows in (1, 2100, 20_000, 10**6, 10**9)] == [1, 2, 5, 63, 6250]
 
 
 @pytest.mark.parametrize("space", [SPACE, CHALLENGER.search.space])
@@ -67,7 +73,7 @@ def test_search_stops_on_patience_count_or_time(location, search, aucs, finished
 
 
 def test_search_resumes_without_repeating_finished_trials(location):
-    search, tried = replace(PRODUCTION.search, max_trials=6), []
+    search, tried = replace(PRODUCTION.search, max_trials=6, trials_at_once=1), []
 
     def evaluate(settings):
         tried.append(settings)
@@ -81,6 +87,22 @@ def test_search_resumes_without_repeating_finished_trials(location):
     assert tried == [SPACE.settings(trial) for trial in (0, 1, 2, 3, 3, 4, 5)]
 
 
+def test_trials_run_side_by_side_and_those_finished_beyond_a_failure_are_kept(location):
+    search, together, tried = replace(PRODUCTION.search, max_trials=3), threading.Barrier(3, timeout=30), []
+
+    def first_fails(settings):
+        together.wait()
+        if settings == SPACE.settings(0):
+            raise InterruptedError
+        return [settings.learning_rate]
+
+    with pytest.raises(InterruptedError):
+        search.run(first_fails, location)
+    trials = search.run(lambda settings: tried.append(settings) or [settings.learning_rate], location)
+    assert tried == [SPACE.settings(0)]
+    assert [trial.mean_auc for trial in trials] == [SPACE.settings(number).learning_rate for number in range(3)]
+
+
 def test_forest_selects_the_outside_scores(spark, delivery):
     found = modelling.forest_importance_select(spark, delivery).toPandas().sort_values("place")
     assert found["matrix_column"].is_unique
@@ -105,8 +127,8 @@ def test_ensembles_beat_chance_on_the_holdout(spark, delivery):
     assert (found.loc["test"].loc[["random_forest", "gradient_boosting"], "auc"] > 0.55).all()
 
 
-def test_tuning_reports_every_trial(spark, delivery):
-    trials = modelling.tune_boosted_model(spark, delivery, budget_seconds=0).toPandas()
-    assert trials["trial"].tolist() == [0, 1]
+def test_a_real_search_ends_on_patience_and_reports_every_trial(spark, delivery):
+    trials = modelling.tune_boosted_model(spark, delivery).toPandas()
+    assert trials["trial"].tolist() == list(range(trials.loc[trials["best"], "trial"].item() + 11))
     assert trials["mean_auc"].tolist() == pytest.approx([sum(aucs) / 5 for aucs in trials["fold_aucs"]])
     assert trials.loc[trials["best"], "mean_auc"].item() == trials["mean_auc"].max() > 0.55
