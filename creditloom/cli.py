@@ -12,7 +12,7 @@ from creditloom.models.assessment import assess
 from creditloom.operators.fitted import STATE_FILE
 from creditloom.plans.books import INSTALLMENTS
 from creditloom.plans.boosted import CHALLENGER, PRODUCTION, latest_boosted, train_boosted
-from creditloom.plans.feature_store import FeatureStore
+from creditloom.plans.feature_store import SORT_SETTING, FeatureStore
 from creditloom.plans.preselection import run_preselection
 from creditloom.plans.scorecard import latest_scorecard, train_scorecard
 from creditloom.plans.scoring import score_applicants
@@ -50,8 +50,7 @@ def _train(store: FeatureStore, args: argparse.Namespace) -> DataFrame:
     """Train a model and publish it as a new version."""
     if args.model == SCORECARD:
         return train_scorecard(store).metrics
-    recipe = RECIPES[args.model]
-    return train_boosted(store, recipe if args.budget_seconds is None else recipe.within(args.budget_seconds)).metrics
+    return train_boosted(store, RECIPES[args.model].within(args.budget_seconds)).metrics
 
 
 def _assess(store: FeatureStore, args: argparse.Namespace) -> DataFrame:
@@ -109,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         options.add_argument("--raw", required=True, help="folder with the delivered tables")
         options.add_argument("--output", required=True, help="folder for books, models, scores and reports")
+        options.add_argument("--sorted", action="store_true", help="sort each file of a feature table by its key")
         if streams:
             options.add_argument("--inbox", required=True, help="folder in which files arrive")
             options.add_argument("--format", choices=FORMATS, default=FORMATS[0])
@@ -140,4 +140,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("creditloom").setLevel(logging.INFO)
-    args.run(FeatureStore(spark or build_session(), args.raw, args.output), args).show(truncate=60)
+    spark = spark or build_session()
+    if args.sorted:
+        spark.conf.set(SORT_SETTING, "true")
+    args.run(FeatureStore(spark, args.raw, args.output), args).show(truncate=60)

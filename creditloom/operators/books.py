@@ -153,8 +153,10 @@ def build_sparse_book(
     """
     flags = {f"_slice{number}": F.expr(part.condition) for number, part in enumerate(spec.slices)}
     used = history.where(spec.in_any_slice).withColumns(flags)
+    # Most loans ended long ago, and their all-null rows feed no feature.
+    filled = (book.dropna("all", subset=list(map(quoted, other_columns(book, [link])))) for book in linked_books)
     # Joining each book on its own keeps the rows narrow; the joins share one shuffle of the history.
-    tables = [used, *(used.select(spec.key, link, *flags).join(book.hint("merge"), link) for book in linked_books)]
+    tables = [used, *(used.select(spec.key, link, *flags).join(book.hint("merge"), link) for book in filled)]
     blocks, block_rows = [], []
     for table in tables:
         by_rule = groupby(spec.sources(table), spec.rule_for)

@@ -90,6 +90,13 @@ def profile(df: DataFrame) -> DataFrame:
     return profile_tables({"": df}).drop("table_name")
 
 
+def null_profile(df: DataFrame) -> DataFrame:
+    """Return :func:`profile` without ``cardinality``. Tasks shuffle one count per column, and no value."""
+    cells = reduce(DataFrame.union, (part.drop("value") for part in _cells_by_kind({"": df})))
+    filled = cells.groupBy("table_no", "column_no").agg(F.count("*").alias("filled"))
+    return _complete({"": df}, filled).drop("table_name")
+
+
 def sketch_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Return :func:`profile_tables` with an ``approx_cardinality``, shuffling sketches instead of values."""
     sketches = []

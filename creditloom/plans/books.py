@@ -4,6 +4,8 @@ Prefixes follow the naming that risk analysts here already know: ``qt`` is a qua
 value; ``tot`` is the sum, ``med`` the mean and ``tt`` the count. ``u3m`` is the last three months.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,9 @@ BUREAU_BALANCE = BookSpec(
     rules=(Rule({"qt_tt": "count", "qt_med": "mean", "qt_max": "max", "qt_min": "min"}, words=("status_",)),),
 )
 
+_STATUS_MONTHS = Rule({"qt_tot": "sum"}, words=("status_",))
+BUREAU_STATUS_MONTHS = replace(BUREAU_BALANCE, rules=(_STATUS_MONTHS,))
+
 BUREAU = BookSpec(
     key=CUSTOMER,
     suffix="bureau",
@@ -90,12 +95,16 @@ PREVIOUS = BookSpec(
 )
 
 
-def bureau_balance_book(balance: DataFrame) -> DataFrame:
+def bureau_balance_book(balance: DataFrame, status_months: bool = False) -> DataFrame:
     """Summarise each credit's monthly reports: 4 status flags x 4 windows x 4 statistics.
 
     ``qt_tt`` counts the window's reports whatever their status; ``qt_med`` is the status's share of them.
+    ``status_months`` adds the 16 ``qt_tot`` counts of reports with each status.
     """
-    return build_book(with_flags(balance, BUREAU_STATUSES), BUREAU_BALANCE)
+    (rule,) = BUREAU_BALANCE.rules
+    if status_months:
+        rule = replace(rule, statistics=rule.statistics | _STATUS_MONTHS.statistics)
+    return build_book(with_flags(balance, BUREAU_STATUSES), replace(BUREAU_BALANCE, rules=(rule,)))
 
 
 def bureau_status_book(bureau: DataFrame, balance_book: DataFrame) -> DataFrame:

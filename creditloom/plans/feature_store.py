@@ -11,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +24,7 @@ from creditloom.operators.books import (
     build_book_in_slices,
     spread_labels,
 )
-from creditloom.operators.profiling import MAX_NULL_PCT, drop_profiled, filled_count, profile, too_sparse
+from creditloom.operators.profiling import MAX_NULL_PCT, drop_profiled, filled_count, null_profile, too_sparse
 from creditloom.operators.summaries import summary_table
 from creditloom.plans import books
 from creditloom.session import run_together
@@ -34,6 +34,9 @@ from creditloom.sources.schemas import CUSTOMER
 
 log = logging.getLogger(__name__)
 
+# If "true", each file is sorted by the table's key, so that readers can skip to a key. There is no global sort.
+SORT_SETTING = "spark.creditloom.sortBooks"
+
 
 @dataclass(frozen=True)
 class Job:
@@ -52,8 +55,8 @@ def _book_by_status(raw: str, spec: BookSpec) -> Job:
     return Job(partial(build_book_by_label, spec=spec, status=books.CONTRACT_STATUS), raw, definition=spec)
 
 
-def _profile_features(book: DataFrame) -> DataFrame:
-    return profile(book.drop(CUSTOMER))
+def _count_nulls(book: DataFrame) -> DataFrame:
+    return null_profile(book.drop(CUSTOMER))
 
 
 def _null_cut(book: DataFrame, profiled: DataFrame) -> DataFrame:
@@ -79,8 +82,8 @@ JOBS = {
         partial(build_book, spec=books.INSTALLMENTS), "installments_payments", definition=books.INSTALLMENTS
     ),
     "book_previous": Job(books.previous_book, "previous_application", LOAN_BOOKS, books.PREVIOUS),
-    "previous_profile": Job(_profile_features, needs=("book_previous",)),
-    "book_previous_null_cut": Job(_null_cut, needs=("book_previous", "previous_profile"), definition=MAX_NULL_PCT),
+    "previous_nulls": Job(_count_nulls, needs=("book_previous",)),
+    "book_previous_null_cut": Job(_null_cut, needs=("book_previous", "previous_nulls"), definition=MAX_NULL_PCT),
     "abt_train": Job(_base_table, "application_train", CUSTOMER_BOOKS),
     "abt_test": Job(_base_table, "application_test", CUSTOMER_BOOKS),
 }
@@ -90,13 +93,18 @@ DELIVERED = ("book_bureau_balance", *LOAN_BOOKS, "book_previous", *CUSTOMER_BOOK
 
 
 class FeatureStore:
-    """The tables under ``output_folder``, and the raw delivery that they are built from."""
+    """The tables under ``output_folder``, and the raw delivery that they are built from.
+
+    An instance serves one run: it checks the files of each table once, and then trusts what it found.
+    """
 
     def __init__(self, spark: SparkSession, raw_folder: str, output_folder: str):
         self.spark = spark
         self.raw = RawTables(spark, raw_folder)
         self.location = Location(spark, output_folder)
+        self._sorted = spark.conf.get(SORT_SETTING, "false") == "true"
         self._stamps: dict[str, str] = {}
+        self._receipts: dict[str, dict] = {}
 
     def stamp(self, name: str) -> str:
         """Digest everything that a table's content depends on."""
@@ -108,10 +116,11 @@ class FeatureStore:
 
     def receipt(self, name: str) -> dict | None:
         """Return what a table's job reported, or None unless the table is complete and current."""
-        stored = self._receipt_file(name)
-        receipt = stored.read_json() if stored.exists() else {}
-        current = receipt.get("stamp") == self.stamp(name) and receipt["files"] == (self.location / name).fingerprint()
-        return receipt if current else None
+        if name not in self._receipts and self._receipt_file(name).exists():
+            receipt = self._receipt_file(name).read_json()
+            if receipt["stamp"] == self.stamp(name) and receipt["files"] == (self.location / name).fingerprint():
+                self._receipts[name] = receipt
+        return self._receipts.get(name)
 
     def table(self, name: str) -> DataFrame:
         """Read a table, first building it and what it needs if they are absent or stale."""
@@ -124,21 +133,29 @@ class FeatureStore:
         """Read several tables, building the missing ones side by side."""
         return run_together(self.spark, [partial(self.table, name) for name in names])
 
-    def rebuild(self, name: str) -> DataFrame:
-        """Run a table's job whether or not it is current, and return the written table."""
-        job, target = JOBS[name], self.location / name
+    def rebuild(self, name: str, **at_hand: DataFrame) -> DataFrame:
+        """Run a table's job whether or not it is current, and return the written table.
+
+        Tables that the job needs are read from the store, unless the caller has them ``at_hand``.
+        """
+        job, target, seen = JOBS[name], self.location / name, Observation()
         with target.lock():
             stamp = self.stamp(name)
             raw = [self.raw.read(job.raw)] if job.raw else []
 
             def write() -> DataFrame:
-                return target.write_table(job.build(*raw, *self.tables(*job.needs)))
+                absent = [needed for needed in job.needs if needed not in at_hand]
+                inputs = at_hand | dict(zip(absent, self.tables(*absent), strict=True))
+                table = job.build(*raw, *map(inputs.get, job.needs))
+                table = table.sortWithinPartitions(table.columns[0]) if self._sorted else table
+                return target.write_table(table.observe(seen, F.count("*").alias("rows")))
 
             written, *inputs = run_together(self.spark, [write, *(partial(_measure_input, df, name) for df in raw)])
-            report = {"rows": written.count(), "columns": len(written.columns)} | dict(*inputs)
+            report = seen.get | {"columns": len(written.columns)} | dict(*inputs)
             log.info("Wrote %s: %s", name, report)
             proof = {"stamp": stamp, "files": target.fingerprint(), "schema": written.schema.jsonValue()}
             self._receipt_file(name).write_json(report | proof)
+            self._receipts[name] = report | proof
             return written
 
     def refresh(self) -> DataFrame:

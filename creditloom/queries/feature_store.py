@@ -1,19 +1,20 @@
 """Building books and base tables, and describing them."""
 
 from collections.abc import Sequence
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.sqltext import quoted
-from creditloom.operators.books import attach_books, with_flags
+from creditloom.operators.books import attach_books, build_book, with_flags
 from creditloom.operators.cells import melt, name_features
 from creditloom.operators.columns import other_columns
 from creditloom.operators.preparation import route
 from creditloom.operators.profiling import profile, role, too_sparse
-from creditloom.plans.books import BUREAU, bureau_status_book
+from creditloom.plans.books import BUREAU, BUREAU_STATUS_MONTHS, BUREAU_STATUSES, bureau_status_book
 from creditloom.plans.feature_store import CUSTOMER_BOOKS, FeatureStore
-from creditloom.queries.workspace import OUTPUT_SETTING, shared_store
+from creditloom.queries.workspace import OUTPUT_SETTING, output_for, shared_store
 from creditloom.sources.files import scratch_location
 from creditloom.sources.raw import read_raw
 from creditloom.sources.schemas import BUREAU_CREDIT, CUSTOMER, NON_FEATURES, TARGET
@@ -30,6 +31,13 @@ def book_bureau_balance(spark: SparkSession, folder: str) -> DataFrame:
     return shared_store(spark, folder).rebuild("book_bureau_balance")
 
 
+def bureau_status_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each bureau credit's monthly reports per status and recent window; an empty window gives null."""
+    book = build_book(with_flags(read_raw(spark, folder, "bureau_balance"), BUREAU_STATUSES), BUREAU_STATUS_MONTHS)
+    features = BUREAU_STATUS_MONTHS.features([status.name for status in BUREAU_STATUSES])
+    return book.select(BUREAU_CREDIT, *(feature.name for feature in sorted(features, key=attrgetter("slice_no"))))
+
+
 def book_bureau(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return 154 features of credits at other lenders per customer."""
     return shared_store(spark, folder).rebuild("book_bureau")
@@ -72,8 +80,9 @@ def book_previous(spark: SparkSession, folder: str) -> DataFrame:
 def book_previous_null_cut(spark: SparkSession, folder: str) -> DataFrame:
     """Write the book of earlier applications without its sparse features; return every feature's profile."""
     store = shared_store(spark, folder)
-    profiled = store.rebuild("previous_profile")
-    store.rebuild("book_previous_null_cut")
+    features = store.table("book_previous").drop(CUSTOMER)
+    profiled = output_for(spark, "book_previous_null_cut").write_table(profile(features))
+    store.rebuild("book_previous_null_cut", previous_nulls=profiled)
     return profiled.drop("data_type", "filled").withColumn("kept", ~too_sparse(inclusive=True))
 
 

@@ -4,7 +4,7 @@ import hashlib
 import json
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
@@ -13,9 +13,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from creditloom.session import run_together, shared_folder
+from creditloom.session import run_together, shared_folder, task_slots
 
-_TABLE_FILE_PREFIXES = ("part-", "_", ".")
+HISTORY_FOLDER = "_history"
+_TABLE_FILE_PREFIXES = ("_", ".")
+# Hadoop's globs can't say "not", so this spells out the names that don't begin with "part-".
+_NOT_A_PART_FILE = "{[!p]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"
 _locks: dict[str, AbstractContextManager] = {}
 
 
@@ -51,19 +54,19 @@ class Location:
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
     def fingerprint(self) -> str | None:
-        """Digest the names, sizes and change times of all files here, without reading any."""
+        """Digest the names, sizes and change times of the data files here, without reading any.
+
+        Spark lists a folder and sums its files up on the executors, so only one row comes back.
+        """
         system, path = self._resolve()
         if not system.exists(path):
             return None
-        entries = []
-        pending = [system.getFileStatus(path)]
-        while pending:
-            status = pending.pop()
-            if status.isDirectory():
-                pending.extend(system.listStatus(status.getPath()))
-            else:
-                entries.append((status.getPath().getName(), status.getLen(), status.getModificationTime()))
-        return digest(sorted(entries))
+        status = system.getFileStatus(path)
+        if status.isFile():
+            return digest([path.getName(), status.getLen(), status.getModificationTime()])
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
+        summed = "count(*)", "bit_xor(xxhash64(substring_index(path, '/', -2), length, modificationTime))"
+        return digest(files.coalesce(task_slots(self.spark)).selectExpr(*summed).collect())
 
     def write_json(self, document: Any) -> None:
         """Write a small document under a draft name and rename it, so it is never read half-written."""
@@ -90,17 +93,40 @@ class Location:
         finally:
             stream.close()
 
-    def write_table(self, table: DataFrame, files: int | None = None) -> DataFrame:
+    def write_table(self, table: DataFrame, files: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table in place of the earlier one and return it as read back.
 
-        Every task writes its own file. Limit the number of ``files`` only for small tables. A folder
-        that holds anything but an earlier table is left alone.
+        An earlier table stays readable until the new one is complete, and is then kept in the sibling folder
+        ``_history``. A folder that holds anything but an earlier table is left alone. Every task writes its own
+        file; limit the number of ``files`` only for small tables.
         """
-        if foreign := [name for name in self.children() if not name.startswith(_TABLE_FILE_PREFIXES)]:
+        own = (*_TABLE_FILE_PREFIXES, *(f"{name}=" for name in partition_by))
+        if foreign := [name for name in self._names_but_parts() if not name.startswith(own)]:
             raise FileExistsError(f"{self.path} holds {foreign[0]}, which is not part of a table written by Spark")
-        (table.coalesce(files) if files else table).write.mode("overwrite").parquet(self.path)
+        writer = (table.coalesce(files) if files else table).write.partitionBy(*partition_by)
+        if self.exists():
+            parent, _, name = self.path.rstrip("/").rpartition("/")
+            change = Location(self.spark, parent or ".") / HISTORY_FOLDER / f"{name}-{uuid.uuid4().hex}"
+            writer.parquet((change / "staged").path)
+            self._move_to(change / "replaced")
+            (change / "staged")._move_to(self)
+            self.spark.catalog.refreshByPath(self.path)
+        else:
+            writer.parquet(self.path)
         return self.read_table(table.schema)
 
+    def _names_but_parts(self) -> list[str]:
+        """List the names here, leaving a table's many data files behind in the JVM."""
+        system, path = self._resolve()
+        no_part_file = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(_NOT_A_PART_FILE)
+        found = system.listStatus(path, no_part_file) if system.exists(path) else []
+        return sorted(status.getPath().getName() for status in found)
+
+    def _move_to(self, target: "Location") -> None:
+        system, path = self._resolve()
+        if not system.rename(path, target._resolve()[1]):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def write_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several tables side by side, each in the subfolder of its name."""
         writes = [partial((self / name).write_table, table) for name, table in tables.items()]

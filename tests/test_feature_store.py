@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from creditloom.operators.columns import MissingColumnsError
-from creditloom.plans.feature_store import JOBS, FeatureStore
+from creditloom.plans.feature_store import JOBS, SORT_SETTING, FeatureStore
 from creditloom.queries.statements import statements
 from creditloom.sources.schemas import RAW_SCHEMAS
-from tests.comparison import assert_same_table, run_statement
+from tests.comparison import assert_same_table, plan_of, rows_of, run_statement
 
 
 def copy_delivery(source, folder, without=()):
@@ -57,6 +57,36 @@ def test_refresh_resumes_repairs_and_follows_new_deliveries(spark, small_deliver
     assert store.table("abt_test").count() == 7
 
 
+def test_a_failed_rebuild_leaves_the_earlier_table_current(spark, small_delivery, tmp_path, monkeypatch):
+    def failing(payments):
+        return payments.selectExpr("IF(sk_id_prev % 2 = 0, sk_id_prev, raise_error('stopped')) AS sk_id_prev")
+
+    earlier = FeatureStore(spark, small_delivery, str(tmp_path)).table("book_installments")
+    rows = rows_of(earlier)
+    monkeypatch.setitem(JOBS, "book_installments", replace(JOBS["book_installments"], build=failing))
+    with pytest.raises(Exception, match="stopped"):
+        FeatureStore(spark, small_delivery, str(tmp_path)).rebuild("book_installments")
+    assert rows_of(earlier) == rows
+    assert FeatureStore(spark, small_delivery, str(tmp_path)).receipt("book_installments")["rows"] == len(rows)
+
+
+def test_the_null_cut_shuffles_counts_but_no_values(spark):
+    book = spark.range(10).selectExpr("id AS sk_id_curr", *(f"IF(id < {n}, id / 2, NULL) AS f{n}" for n in (0, 3, 4)))
+    (counting,) = set(JOBS["book_previous_null_cut"].needs) - {"book_previous"}
+    counts = JOBS[counting].build(book)
+    shuffles = [line for line in plan_of(counts).splitlines() if "Exchange" in line or "partial_" in line]
+    assert shuffles and not any("value" in line for line in shuffles)
+    assert JOBS["book_previous_null_cut"].build(book, counts).columns == ["sk_id_curr", "f4"]
+
+
+def test_books_can_be_sorted_within_their_files(spark, small_delivery, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SORT_SETTING, "true")
+    FeatureStore(session, small_delivery, str(tmp_path)).table("book_installments")
+    keys = [pq.read_table(file)["sk_id_prev"].to_pylist() for file in tmp_path.glob("book_installments/*.parquet")]
+    assert keys and keys == list(map(sorted, keys))
+
+
 def test_an_incomplete_delivery_fails_before_anything_is_written(spark, small_delivery, tmp_path):
     store = FeatureStore(spark, copy_delivery(small_delivery, tmp_path, without=["bureau"]), str(tmp_path / "store"))
     with pytest.raises(FileNotFoundError, match="bureau is missing"):
