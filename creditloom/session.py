@@ -1,6 +1,6 @@
 """The Spark session, its shared folder, and running independent jobs side by side."""
 
-import tempfile
+import os
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "CREDITLOOM_LOCAL_FOLDER"
 METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 
 # These only tune speed and memory, so the library also runs on a session built elsewhere.
@@ -26,10 +27,6 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.icu.caseMappings.enabled": "false",
-    # A streamed book keeps state for every loan, which must not have to fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -48,7 +45,8 @@ def suit_wide_tables(spark: SparkSession) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset and fall back on a temporary folder.
+    Only a single-machine session may leave it unset. It then gets the folder named by the environment
+    variable ``CREDITLOOM_LOCAL_FOLDER``, or else one within its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -56,7 +54,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that the whole cluster shares")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="creditloom-"))
+    in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+    context.setCheckpointDir(os.environ.get(LOCAL_FOLDER_VARIABLE, in_warehouse))
     return context.getCheckpointDir()
 
 

@@ -3,23 +3,41 @@
 from collections.abc import Collection, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditloom.functions.sqltext import quoted
+from creditloom.functions.sqltext import column, quoted
 from creditloom.operators.columns import require_columns
 from creditloom.session import run_together, suit_wide_tables
 from creditloom.sources.files import Location
 from creditloom.sources.schemas import RAW_SCHEMAS, Schema
 
 FORMATS = ("parquet", "csv")
-# A quote inside a quoted field is doubled. A bad value or header stops the job instead of becoming null.
-CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "FAILFAST", "enforceSchema": "false"}
+# If "true", quoted CSV fields may hold line breaks. A file can then no longer be split over tasks.
+MULTI_LINE_SETTING = "spark.creditloom.csv.multiLine"
+# A quote inside a quoted field is doubled. Naming a null marker that no text holds keeps "" apart from nothing.
+CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\uffff", "mode": "FAILFAST", "enforceSchema": "false"}
 
 
 def _ddl(schema: Schema) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
 
 
+def _csv_options(spark: SparkSession) -> dict[str, str]:
+    return CSV_OPTIONS | {"multiLine": spark.conf.get(MULTI_LINE_SETTING, "false")}
+
+
+def _typed(fields: DataFrame, schema: Schema) -> DataFrame:
+    """Type CSV fields. Quoted empty text stays text, an empty number is null, and a bad value stops the job."""
+
+    def typed(name: str, kind: str) -> Column:
+        field = column(name)
+        complaint = F.raise_error(F.concat(F.lit(f"MALFORMED_RECORD: {name} must be {kind}, but is "), field))
+        return field if kind == "string" else F.when(field != "", F.coalesce(field.try_cast(kind), complaint))
+
+    return fields.select(*(typed(name, kind).alias(name) for name, kind in schema.items()))
+
+
 class RawTables:
     """A delivery folder that holds each table as ``<name>.parquet`` or ``<name>.csv``, file or folder."""
 
@@ -58,9 +76,8 @@ class RawTables:
 
     def _read_csv(self, path: str, schema: Schema) -> DataFrame:
         """Type the columns by their header names, which spares the pass that inference would cost."""
-        header = self.spark.read.options(**CSV_OPTIONS).csv(path).columns
-        in_file_order = {name: schema.get(name.lower(), "string") for name in header}
-        return self.spark.read.options(**CSV_OPTIONS).schema(_ddl(in_file_order)).csv(path)
+        fields = self.spark.read.options(**_csv_options(self.spark)).csv(path)
+        return _typed(fields, {name: schema.get(name.lower(), "string") for name in fields.columns})
 
 
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -72,9 +89,10 @@ def read_arrivals(
     inbox: Location, schema: Schema, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the files that arrive in a folder as a stream under a declared schema."""
-    reader = inbox.spark.readStream.format(file_format).schema(_ddl(schema))
-    if file_format == "csv":
-        reader = reader.options(**CSV_OPTIONS)
+    reader = inbox.spark.readStream.format(file_format)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(inbox.path)
+    if file_format != "csv":
+        return reader.schema(_ddl(schema)).load(inbox.path)
+    as_text = reader.options(**_csv_options(inbox.spark)).schema(_ddl(dict.fromkeys(schema, "string")))
+    return _typed(as_text.load(inbox.path), schema)

@@ -3,14 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from creditloom.session import build_session
+from creditloom.session import SHARED_FOLDER_SETTING, build_session
 from creditloom.sources.files import Location
 from tests.odd_delivery import write_odd_copy
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+def spark(tmp_path_factory):
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    session = build_session("local[*]", settings | {SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

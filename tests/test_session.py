@@ -16,6 +16,20 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_session({}))
 
 
+def test_a_single_machine_uses_the_named_folder_or_else_its_warehouse(monkeypatch):
+    def local_session():
+        named = [None]
+        context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: named[-1], setCheckpointDir=named.append)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/warehouse"}, sparkContext=context)
+
+    monkeypatch.setenv("CREDITLOOM_LOCAL_FOLDER", "/scratch")
+    assert shared_folder(local_session()) == "/scratch"
+    with pytest.raises(RuntimeError):
+        shared_folder(cluster_session({}))
+    monkeypatch.delenv("CREDITLOOM_LOCAL_FOLDER")
+    assert shared_folder(local_session()) == "file:/warehouse/_checkpoints"
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     assert checkpointed(spark.range(5)).count() == 5
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
