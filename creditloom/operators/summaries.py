@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from creditloom.functions.sqltext import column
 
 MAX_SUMMARY_ROWS = 200_000
+# Rows of a few keys and numbers; this many make a broadcast of some tens of megabytes.
+MAX_BROADCAST_ROWS = 250_000
 
 
 class SummaryTooLargeError(ValueError):
@@ -30,6 +32,11 @@ def collect_summary(df: DataFrame, what: str, limit: int = MAX_SUMMARY_ROWS) ->
     return rows
 
 
+def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
+    """Mark a narrow table for broadcast if its counted ``rows`` allow; otherwise a join will shuffle it."""
+    return F.broadcast(narrow) if rows <= MAX_BROADCAST_ROWS else narrow
+
+
 def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Return rows held in Python as a DataFrame whose size Spark knows, without Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

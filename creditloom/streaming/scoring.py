@@ -11,23 +11,26 @@ from pyspark.sql.streaming import StreamingQuery
 from creditloom.models.logit import Logit
 from creditloom.operators.books import build_book
 from creditloom.operators.fitted import Fitted
+from creditloom.operators.summaries import summary_table
 from creditloom.plans.books import BUREAU
-from creditloom.session import checkpointed
+from creditloom.session import cached, checkpointed
 from creditloom.sources.files import Location
+from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.schemas import CUSTOMER, OUTSIDE_SCORES, TARGET
-from creditloom.sources.scores import SCORE, SCORE_DATE, ScoreStore
+from creditloom.sources.scores import SCORE, SCORE_DATE, SCORE_SCHEMA, ScoreStore, checked
 from creditloom.streaming.upserts import triggered
 
 # The earliest planned end among a customer's closed bureau credits.
 BUREAU_FEATURE = "qt_min_days_credit_enddate_cred_act_cld_bureau"
 PREDICTORS = (*OUTSIDE_SCORES, "days_birth", BUREAU_FEATURE)
+_BATCH = "batch"
 
 
 @dataclass(frozen=True)
 class ArrivalScorer(Fitted):
     """A logistic model and the stored per-customer features that it needs besides the application."""
 
-    stored_features: DataFrame
+    stored_features: KeyedTable
     logit: Logit
 
     @classmethod
@@ -35,11 +38,12 @@ class ArrivalScorer(Fitted):
         """Compute the bureau feature for all customers and fit on the labelled ``applications``."""
         needed = bureau.select(CUSTOMER, "credit_active", "credit_currency", "days_credit", "days_credit_enddate")
         stored = checkpointed(build_book(needed, BUREAU).select(CUSTOMER, BUREAU_FEATURE).dropna())
-        return cls(stored, Logit.fit(applications.join(stored, CUSTOMER, "left"), PREDICTORS, TARGET))
+        logit = Logit.fit(applications.join(stored, CUSTOMER, "left"), PREDICTORS, TARGET)
+        return cls(KeyedTable.of(stored, CUSTOMER), logit)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Return each applicant's key and ``score``."""
-        return self.logit.transform(df.join(self.stored_features, CUSTOMER, "left")).select(CUSTOMER, SCORE)
+        return self.logit.transform(self.stored_features.transform(df)).select(CUSTOMER, SCORE)
 
 
 def follow_scores(
@@ -47,16 +51,24 @@ def follow_scores(
 ) -> StreamingQuery:
     """Append each arriving applicant's score, dated ``run_date`` or else the day of its batch.
 
-    Spark's file sink logs the files of each finished batch and readers see only those, so a restart
-    neither loses nor doubles a score.
+    Each batch has a folder of its own within its date, which appears only when complete. Spark replays a
+    stopped batch with the same rows, number and day, so a restart neither loses nor doubles a score.
     """
-    day = F.current_date() if run_date is None else F.lit(run_date)
-    scores = model.transform(arrivals).select(CUSTOMER, SCORE, day.alias(SCORE_DATE))
-    writer = scores.writeStream.format("parquet").partitionBy(SCORE_DATE)
-    writer = writer.option("checkpointLocation", (location / "checkpoint").path)
-    return triggered(writer, every).start((location / "scores").path)
+
+    def store(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            for (day,) in batch.select(SCORE_DATE).take(1):
+                scores = checked(model.transform(batch).withColumn(SCORE_DATE, F.lit(day)))
+                writer = scores.withColumn(_BATCH, F.lit(number)).write.partitionBy(SCORE_DATE, _BATCH)
+                writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet((location / "scores").path)
+
+    dated = arrivals.withColumn(SCORE_DATE, F.current_date() if run_date is None else F.lit(run_date))
+    writer = dated.writeStream.foreachBatch(store).option("checkpointLocation", (location / "checkpoint").path)
+    return triggered(writer, every).start()
 
 
 def read_scores(location: Location) -> DataFrame:
     """Return the scores of all finished batches."""
-    return ScoreStore(location / "scores").read()
+    if not (location / "scores").exists():
+        return summary_table(location.spark, [], SCORE_SCHEMA)
+    return ScoreStore(location / "scores").read().drop(_BATCH)

@@ -2,10 +2,11 @@
 
 Spark's state store counts every input row once and hands over the new totals of the keys that a
 batch changed. Those are written as a part of their own, so a batch costs what it changes, not what the
-table holds. Readers take each key's newest row; parts are merged before they become many.
+table holds. Readers take each key's newest row. Before parts become many, the newest are merged with
+each other; a large old part is rewritten only once the changes after it approach its size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -13,9 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from creditloom.operators.summaries import broadcast_if_few, join_groups
 from creditloom.sources.files import Location
 
 MAX_PARTS = 8
+# A part joins a merge if it has at most this many times the rows of the newer ones in it.
+MERGE_RATIO = 2
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
@@ -33,29 +39,40 @@ class UpsertTable:
 
     @property
     def _contents(self) -> Location:
-        """Names the last stored batch and the parts in use; replacing it is what commits a batch."""
+        """Names the last stored batch and the parts in use, with their rows; replacing it commits a batch."""
         return self.location / "contents.json"
 
     def follow(self, totals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start storing the changed rows of a streaming aggregation, resuming from the checkpoint."""
         checkpoint = self.location / "checkpoint"
         if not checkpoint.exists():
-            self._contents.write_json({"batch": -1, "parts": [], "schema": totals.schema.jsonValue()})
+            self._contents.write_json({"batch": -1, "parts": {}, "schema": totals.schema.jsonValue()})
+        # There is state for every key ever seen, which must not have to fit on the heap.
+        if totals.sparkSession.conf.get(STATE_STORE_SETTING, None) is None:
+            totals.sparkSession.conf.set(STATE_STORE_SETTING, ROCKS_DB)
         writer = totals.writeStream.outputMode("update").foreachBatch(self._store)
         return triggered(writer.option("checkpointLocation", checkpoint.path), every).start()
 
     def read(self) -> DataFrame:
         """Return the table as of the last stored batch."""
-        return self._newest_rows(self._contents.read_json()).drop("_batch")
+        contents = self._contents.read_json()
+        return self._newest_rows(contents["parts"], contents["schema"]).drop("_batch")
 
-    def _newest_rows(self, contents: dict) -> DataFrame:
-        reader = self.location.spark.read.schema(StructType.fromJson(contents["schema"]).add("_batch", "long"))
-        rows = reader.parquet(*((self.location / part).path for part in contents["parts"]))
-        if len(contents["parts"]) <= 1:
-            return rows
+    def _newest_rows(self, parts: Mapping[str, int], schema: dict) -> DataFrame:
+        """Combine parts, given oldest first. The oldest is only filtered, and not shuffled while changes are few."""
+        reader = self.location.spark.read.schema(StructType.fromJson(schema).add("_batch", "long"))
+        paths = [(self.location / part).path for part in parts]
+        base, changes = reader.parquet(*paths[:1]), reader.parquet(*paths[1:])
+        if len(parts) <= 1:
+            return base
+        changed_keys = broadcast_if_few(changes.select(*self.keys), sum(list(parts.values())[1:]))
         # A key has at most one row per part.
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        return join_groups(base, changed_keys, self.keys, "left_anti").unionByName(newest)
+
+    def _write_part(self, name: str, rows: DataFrame) -> dict[str, int]:
+        return {name: (self.location / name).write_table(rows).count()}
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         contents = self._contents.read_json()
@@ -63,9 +80,13 @@ class UpsertTable:
             # Replayed after a stop: the rows are stored already, but Spark must compute them to commit its state.
             changed.write.format("noop").mode("append").save()
             return
-        (self.location / f"changes-{batch}").write_table(changed.withColumn("_batch", F.lit(batch).cast("long")))
-        contents |= {"batch": batch, "parts": [*contents["parts"], f"changes-{batch}"]}
-        if len(contents["parts"]) > self.max_parts:
-            (self.location / f"merged-{batch}").write_table(self._newest_rows(contents))
-            contents["parts"] = [f"merged-{batch}"]
-        self._contents.write_json(contents)
+        numbered = changed.withColumn("_batch", F.lit(batch).cast("long"))
+        parts = contents["parts"] | self._write_part(f"changes-{batch}", numbered)
+        if len(parts) > self.max_parts:
+            merging: dict[str, int] = {}
+            for name, rows in reversed(parts.copy().items()):
+                if len(merging) >= 2 and rows > MERGE_RATIO * sum(merging.values()):
+                    break
+                merging = {name: parts.pop(name)} | merging
+            parts |= self._write_part(f"merged-{batch}", self._newest_rows(merging, contents["schema"]))
+        self._contents.write_json(contents | {"batch": batch, "parts": parts})

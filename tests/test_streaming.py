@@ -11,13 +11,14 @@ from creditloom.plans.books import INSTALLMENTS
 from creditloom.queries.statements import statements
 from creditloom.queries.workspace import labelled
 from creditloom.sources.files import Location
+from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.raw import read_arrivals
 from creditloom.streaming.books import read_book
 from creditloom.streaming.monitor import cohort_bands, read_monitor
 from creditloom.streaming.scoring import read_scores
 from creditloom.streaming.upserts import UpsertTable
 from tests import brute_force
-from tests.comparison import assert_same_table, rows_of, run_statement
+from tests.comparison import assert_same_table, plan_of, rows_of, run_statement
 
 
 @pytest.fixture
@@ -92,3 +93,37 @@ def test_a_stop_within_a_batch_neither_loses_nor_doubles_it(location, tmp_path,
     table.follow(totals).awaitTermination()
     assert rows_of(table.read()) == [(None, 10), ("a", 111), ("b", 2), ("c", 3)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_small_batches_leave_the_base_alone_until_they_approach_its_size(location, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    table = UpsertTable(location / "table", ["key"], max_parts=3)
+    totals = read_arrivals(location / "inbox", {"key": "int"}, "csv", 1).groupBy("key").count()
+
+    def arrive(**files):
+        for name, keys in files.items():
+            (tmp_path / "inbox" / f"{name}.csv").write_text("\n".join(["key", *map(str, keys)]))
+        query = table.follow(totals)
+        query.awaitTermination()
+        assert "rocksdbSstFileSize" in query.lastProgress["stateOperators"][0]["customMetrics"]
+        return (location / "table" / "contents.json").read_json()["parts"]
+
+    assert arrive(base=range(1000)) == {"changes-0": 1000}
+    parts = arrive(**{f"small{key}": [0, key] for key in range(1, 7)})
+    assert parts.pop("changes-0") == 1000 and len(parts) <= 2
+    assert max((location / "table" / part.name).read_table().count() for part in tmp_path.glob("table/merged-*")) <= 7
+    assert "BroadcastHashJoin" in plan_of(table.read())
+    assert rows_of(table.read().where("count > 1")) == [(0, 7), *((key, 2) for key in range(1, 7))]
+    assert list(arrive(large=range(500, 1100)).values()) == [1100]
+
+
+@pytest.mark.parametrize("batch_rows", [2, 500])
+def test_a_batch_fetches_its_keys_without_shuffling_the_stored_table(spark, location, batch_rows):
+    stored = KeyedTable.of(spark.range(20_000).selectExpr("id", "-id AS feature"), "id", 2000).save(location)
+    batch = spark.range(-1, batch_rows - 1)
+    fetched = stored.transform(batch)
+    assert rows_of(fetched) == [(-1, None), *((key, -key) for key in range(batch_rows - 1))]
+    plan = plan_of(fetched)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert "PartitionFilters: [key_bucket" in plan
+    assert ("In(id, [" if batch_rows == 2 else "LeftSemi, BuildRight") in plan
