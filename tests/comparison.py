@@ -9,14 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from creditloom.sources.schemas import RAW_SCHEMAS
-
 
 def run_statement(sql: str, folder: str) -> pa.Table:
     """Run SQL in an in-process DuckDB that sees the folder's tables as views."""
     with duckdb.connect() as database:
-        for table in RAW_SCHEMAS:
-            database.read_parquet(str(Path(folder, f"{table}.parquet"))).create_view(table)
+        for table in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 
