@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.operators.summaries import join_groups
+from creditloom.operators.summaries import broadcast_if_few, join_groups
 from creditloom.sources.files import scratch_location
 
 SEED = 42
-# Rows of a few keys and numbers; this many make a broadcast of some tens of megabytes.
-MAX_BROADCAST_ROWS = 250_000
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -25,7 +23,7 @@ def join_side(facts: DataFrame) -> DataFrame:
     adaptive execution split a hot key of the other side over many tasks.
     """
     facts = stored(facts)
-    return F.broadcast(facts) if facts.count() <= MAX_BROADCAST_ROWS else facts
+    return broadcast_if_few(facts, facts.count())
 
 
 def attach(rows: DataFrame, facts: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from creditloom.llm import tables
 from creditloom.llm.decontamination import find_contamination
 from creditloom.llm.exact_dedup import find_exact_duplicates
 from creditloom.llm.licenses import scan_licenses
@@ -15,6 +14,7 @@ from creditloom.llm.queries import SOURCE_MIX, document_site, read_table
 from creditloom.llm.simhash import find_near_duplicates
 from creditloom.llm.substring_dedup import remove_repeated_passages
 from creditloom.llm.toxicity import ToxicityModel
+from creditloom.operators import summaries
 from tests.comparison import rows_of
 from tests.llm.corpus import prose, table
 
@@ -87,7 +87,7 @@ def folder(spark, tmp_path_factory):
 
 @pytest.fixture(autouse=True)
 def nothing_is_small_enough_to_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(summaries, "MAX_BROADCAST_ROWS", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -1,6 +1,5 @@
 import zlib
 
-import duckdb
 import pytest
 
 import corpus_pipeline
@@ -8,17 +7,14 @@ from creditloom.llm import queries
 from creditloom.llm.decontamination import find_contamination
 from creditloom.llm.simhash import find_near_duplicates
 from creditloom.queries.statements import statements
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, run_statement
 
 SQL = statements(queries.SQL_FOLDER)
 
 
 @pytest.mark.parametrize("name", SQL)
 def test_query_matches_its_statement(spark, small_delivery, name):
-    with duckdb.connect() as database:
-        for table in ("documents", "benchmark"):
-            database.read_parquet(f"{small_delivery}/{table}.parquet").create_view(table)
-        expected = database.sql(SQL[name]).to_arrow_table()
+    expected = run_statement(SQL[name], small_delivery)
     assert_same_table(getattr(queries, name)(spark, small_delivery).toArrow(), expected)
 
 
