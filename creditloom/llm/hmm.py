@@ -1,16 +1,28 @@
 """The recursions of a hidden Markov model, run on many sequences side by side within one task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise, starmap
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from creditloom.llm.arrays import offsets_of
+from creditloom.llm.arrays import offsets_of, owners_of, ranges
 
 # States start out lasting some tens of tokens, so that they first pick up languages, topics and styles.
 INITIAL_STAY = 0.95
 
 
+def _side_by_side(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
+    """Order symbols by their step in their sequence; return their sequences, them, and the slice of each step.
+
+    Longer sequences come first within a step, so those that go on are always the leading ones.
+    """
+    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    sequences = np.argsort(-lengths, kind="stable")[ranges(0, running)]
+    in_order = symbols[offsets_of(lengths)[sequences] + owners_of(running)].astype(np.intp)
+    return sequences, in_order, list(starmap(slice, pairwise(offsets_of(running).tolist())))
+
+
 class Hmm(NamedTuple):
     """``initial[state]``, ``transition[state, next state]`` and ``emission[symbol, state]``.
 
@@ -42,45 +54,41 @@ class Hmm(NamedTuple):
             initial / initial.sum(), transition / transition.sum(axis=1, keepdims=True), emission / emission.sum(axis=0)
         )
 
-    def _forward(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Yield per step the places in ``symbols``, the state beliefs there, and the factor they were scaled by.
+    def _forward(self, symbols: np.ndarray, steps: Sequence[slice]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield per step the beliefs ``[state, sequence]``, and the factor that scaled them to a sum of 1.
 
-        The factor is the symbol's probability given those before it. Sequences are taken longest first, so
-        the ones still running are always the leading rows.
+        The factor is the symbol's probability given those before it.
         """
-        starts = offsets_of(lengths)[:-1][np.argsort(-lengths, kind="stable")]
-        running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        expected, ones = self.initial[None, :], np.ones(len(self.initial))
-        for step, count in enumerate(running.tolist()):
-            places = starts[:count] + step
-            beliefs = self.emission.take(symbols[places], axis=0)
-            beliefs *= expected[:count]
-            scales = beliefs @ ones
-            beliefs /= scales[:, None]
-            yield places, beliefs, scales
-            expected = beliefs @ self.transition
+        emission, onward = np.ascontiguousarray(self.emission.T), np.ascontiguousarray(self.transition.T)
+        expected, ones = self.initial[:, None], np.ones(len(self.initial))
+        for step in steps:
+            beliefs = emission.take(symbols[step], axis=1, mode="clip")
+            beliefs *= expected[:, : beliefs.shape[1]]
+            scales = ones.dot(beliefs)
+            beliefs *= 1 / scales
+            expected = onward.dot(beliefs)
+            yield beliefs, scales
 
     def log10_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Return the exact likelihood of each non-empty sequence, summed over all state paths."""
+        sequences, in_order, steps = _side_by_side(symbols, lengths)
         chances = np.empty(len(symbols))
-        for places, _, scales in self._forward(symbols, lengths):
-            chances[places] = scales
-        return np.add.reduceat(np.log10(chances), offsets_of(lengths)[:-1])
+        for step, (_, scales) in zip(steps, self._forward(in_order, steps), strict=True):
+            chances[step] = scales
+        return np.bincount(sequences, np.log10(chances))
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> Self:
         """Return how often each start, transition and emission is expected to occur in non-empty sequences."""
-        states = len(self.initial)
-        occupancy, pairs, ahead = [], np.zeros((states, states)), np.empty((0, states))
-        steps = list(self._forward(symbols, lengths))[::-1]
-        for places, beliefs, scales in steps:
-            backward = np.ones_like(beliefs)
-            backward[: len(ahead)] = ahead @ self.transition.T
-            pairs += beliefs[: len(ahead)].T @ ahead
-            occupancy.append((beliefs * backward).T)
-            ahead = self.emission.take(symbols[places], axis=0) * backward / scales[:, None]
-        seen = symbols[np.concatenate([places for places, _, _ in steps])].astype(np.intp)
+        _, in_order, steps = _side_by_side(symbols, lengths)
+        occupancy = [beliefs for beliefs, _ in self._forward(in_order, steps)]
+        pairs = np.zeros_like(self.transition)
+        # Going back, each step's beliefs are corrected by how the next step turned out against their forecast.
+        for later, beliefs in pairwise(reversed(occupancy)):
+            surprise = later / self.transition.T.dot(beliefs[:, : later.shape[1]])
+            pairs += beliefs[:, : later.shape[1]].dot(surprise.T)
+            beliefs[:, : later.shape[1]] *= self.transition.dot(surprise)
         emitted = [
-            np.bincount(seen, np.concatenate([step[state] for step in occupancy]), len(self.emission))
-            for state in range(states)
+            np.bincount(in_order, np.concatenate([beliefs[state] for beliefs in occupancy]), len(self.emission))
+            for state in range(len(self.initial))
         ]
-        return type(self)(occupancy[-1].sum(axis=1), pairs * self.transition, np.column_stack(emitted))
+        return type(self)(occupancy[0].sum(axis=1), pairs * self.transition, np.column_stack(emitted))

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from creditloom.llm.arrays import as_lists, in_chunks, offsets_of, ranges
 from creditloom.llm.documents import KEY, KEY_FIELDS, Columns, keyed, keys_of, map_chunks
 from creditloom.llm.hmm import Hmm
-from creditloom.llm.tables import SEED, attach, stored
+from creditloom.llm.tables import SEED, stored
 from creditloom.llm.words import LOWER_CASE, Words
 from creditloom.operators.fitted import Fitted
+from creditloom.operators.summaries import join_groups
 
 STATES = 12
 ITERATIONS = 8
@@ -39,7 +40,7 @@ CLASSES = 2039
 END = CLASSES
 FIRST_WORD = END + 1
 
-_TEXT_CHUNK_BYTES = 6 << 20
+_TEXT_CHUNK_BYTES = 2 << 20
 _SYMBOL_CHUNK_BYTES = 1 << 19
 _SYMBOL_TYPE = np.dtype("<u2")
 
@@ -53,7 +54,12 @@ class _Head(NamedTuple):
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Return every word's place in the head, -1 for none, and its symbol."""
-        places = pc.index_in(words.to_arrow(), self.words).fill_null(-1).to_numpy()
+        numbers, vocabulary = words.numbered()
+        # The chunk's vocabulary is far smaller than the head, so it is the one to build a hash table of.
+        in_chunk = pc.index_in(self.words, vocabulary)
+        by_number = np.full(len(vocabulary), -1, np.int32)
+        by_number[in_chunk.drop_null().to_numpy()] = pc.indices_nonzero(in_chunk.is_valid()).to_numpy()
+        places = by_number[numbers]
         has_own = (places >= 0) & (places < self.symbol_words)
         return places, np.where(has_own, FIRST_WORD + places, words.endings(ENDING_BYTES) % CLASSES)
 
@@ -192,7 +198,8 @@ class LanguageModel(Fitted):
         # In both models a rare word's count is a factor of its own, so a join can supply it afterwards.
         tails = rows.select(*KEY, "tail").distinct().select(*KEY, F.explode("tail").alias("word"))
         sums = F.count("*").alias("tail_known"), F.sum(F.log10(F.col("count") + 1)).alias("tail_logs")
-        joined = attach(rows.drop("tail"), tails.join(self.vocabulary, "word").groupBy(*KEY).agg(*sums), KEY)
+        tail_sums = tails.join(self.vocabulary, "word").groupBy(*KEY).agg(*sums)
+        joined = join_groups(rows.drop("tail"), tail_sums, KEY, "left")
         log_counts = F.col("log_counts") + F.col("tail_logs") + math.log10(self.texts + 1)
         return joined.fillna({"tail_known": 0, "tail_logs": 0.0}).select(
             *KEY,
