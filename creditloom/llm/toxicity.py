@@ -7,6 +7,8 @@ confirmed. That estimate is kept from going below zero, where a model would only
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -19,9 +21,11 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import as_lists, owners_of, run_heads
 from creditloom.llm.documents import KEY_FIELDS, Columns, keyed, keys_of, map_chunks
-from creditloom.llm.tables import bounded_sample, join_side, stored, uniform
+from creditloom.llm.tables import bounded_sample, uniform
 from creditloom.llm.words import ALPHANUMERIC, Words
 from creditloom.operators.fitted import Fitted
+from creditloom.operators.summaries import broadcast_if_few
+from creditloom.session import cached
 
 MAX_CONFIRMED = 20_000
 MAX_UNLABELLED = 50_000
@@ -64,20 +68,19 @@ def _with_family(chunk: pa.RecordBatch) -> Columns:
     return dict(zip(chunk.column_names, chunk.columns, strict=True)) | {"family": families}
 
 
-def _training_texts(docs: DataFrame, confirmed: DataFrame, max_confirmed: int, max_unlabelled: int) -> DataFrame:
-    """Return ``text, confirmed, unlabelled, family``: two independent bounded samples of the different texts."""
-    keys = stored(keyed(docs))
-    pools = {
-        "confirmed": (keys.join(join_side(confirmed.select("doc_id").distinct()), "doc_id"), max_confirmed),
-        "unlabelled": (keys, max_unlabelled),
-    }
-    toxic, any_text = (
-        bounded_sample(pool.select("text_hash").distinct(), rows, uniform(name, "text_hash")).withColumn(name, F.lit(1))
-        for name, (pool, rows) in pools.items()
-    )
-    chosen = join_side(toxic.join(any_text, "text_hash", "full").fillna(0))
-    texts = keyed(docs, "text").join(chosen, "text_hash").drop("doc_id").distinct()
-    return stored(map_chunks(texts, _with_family, "text string, confirmed int, unlabelled int, family long"))
+@contextmanager
+def _training_texts(docs: DataFrame, confirmed: DataFrame, limits: tuple[int, int]) -> Iterator[DataFrame]:
+    """Give ``text, confirmed, unlabelled, family``: two independent bounded samples of the different texts."""
+    with cached(keyed(docs)) as keys:
+        pools = {"confirmed": keys.join(confirmed, "doc_id", "left_semi"), "unlabelled": keys}
+        toxic, any_text = (
+            bounded_sample(pool.select("text_hash", F.lit(1).alias(name)).distinct(), rows, uniform(name, "text_hash"))
+            for (name, pool), rows in zip(pools.items(), limits, strict=True)
+        )
+        chosen = broadcast_if_few(toxic.join(any_text, "text_hash", "full").fillna(0), sum(limits))
+        texts = keyed(docs, "text").join(chosen, "text_hash").drop("doc_id").distinct()
+        with cached(map_chunks(texts, _with_family, "text string, confirmed int, unlabelled int, family long")) as rows:
+            yield rows
 
 
 def _count_texts_per_word(chunk: pa.RecordBatch) -> Columns:
@@ -160,7 +163,7 @@ def _score(chunk: pa.RecordBatch, weights: dict[str, float], intercept: float) -
 def toxic_share(docs: DataFrame, labels: DataFrame) -> float:
     """Estimate the class prior from a random audit: the smoothed share of different texts labelled ``toxic``."""
     verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
-    per_text = keyed(docs).join(join_side(verdicts), "doc_id").groupBy("text_hash").agg(F.avg("toxic").alias("toxic"))
+    per_text = keyed(docs).distinct().join(verdicts, "doc_id").groupBy("text_hash").agg(F.avg("toxic").alias("toxic"))
     toxic, audited = per_text.agg(F.sum("toxic"), F.count("*")).first()
     return ((toxic or 0) + 0.5) / (audited + 2)
 
@@ -189,13 +192,13 @@ class ToxicityModel(Fitted):
         """
         if not 0 < prior < 1:
             raise ValueError(f"The class prior must lie between 0 and 1, not at {prior}")
-        sample = _training_texts(docs, confirmed, max_confirmed, max_unlabelled)
-        terms = _telling_words(sample, max_terms)
-        if not terms:
-            return cls({}, math.log(prior / (1 - prior)))
-        fields = "present array<int>, confirmed int, unlabelled int"
-        listed = map_chunks(sample, partial(_term_lists, terms=terms), fields)
-        present, *texts = listed.groupBy("present").sum("confirmed", "unlabelled").orderBy("present").toArrow().columns
+        with _training_texts(docs, confirmed, (max_confirmed, max_unlabelled)) as sample:
+            terms = _telling_words(sample, max_terms)
+            if not terms:
+                return cls({}, math.log(prior / (1 - prior)))
+            fields = "present array<int>, confirmed int, unlabelled int"
+            alike = map_chunks(sample, partial(_term_lists, terms=terms), fields).groupBy("present")
+            present, *texts = alike.sum("confirmed", "unlabelled").orderBy("present").toArrow().columns
         *weights, intercept = minimise_risk(present.combine_chunks(), *(n.to_numpy() for n in texts), prior).tolist()
         return cls({term: weight for term, weight in zip(terms, weights, strict=True) if weight > 0}, intercept)
 
