@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.tables import join_side, stored
+from creditloom.llm.tables import join_side, stored_compactly
 
 
 def _downward(one: str, other: str) -> list:
@@ -33,9 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of nodes; loops, repeats and direction don't matter. The links never grow in
     number, no node's neighbours are gathered, and each pass starts from a stored table.
     """
-    links = stored(edges.select(*_downward(*edges.columns)).where("high > low").distinct())
+    links = stored_compactly(edges.select(*_downward(*edges.columns)).where("high > low").distinct())
     unsettled = links
     while not unsettled.isEmpty():
-        links = stored(_contract(links))
+        links = stored_compactly(_contract(links))
         unsettled = links.where("moved")
     return links.selectExpr("high AS node", "low AS root")

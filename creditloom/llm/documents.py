@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from creditloom.llm.arrays import in_chunks
-from creditloom.llm.tables import join_side, stored
+from creditloom.llm.tables import join_side, stored_compactly
 
 KEY = ("doc_id", "text_hash")
 KEY_FIELDS = "doc_id long, text_hash long"
@@ -72,7 +72,7 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Return the rows of ``docs`` that an operator marked ``kept``, and only one of rows alike in id and text."""
     counted = verdicts.groupBy(*KEY).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    changes = stored(counted.where("NOT kept OR rows > 1"))
+    changes = stored_compactly(counted.where("NOT kept OR rows > 1"))
     repeated = changes.where("kept")
     if repeated.isEmpty():
         return without(docs, changes)

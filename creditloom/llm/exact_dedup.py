@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.documents import KEY, id_order, keep_once, keyed
-from creditloom.llm.tables import attach, join_side, stored
+from creditloom.llm.tables import attach, join_side, stored, stored_compactly
 from creditloom.llm.words import BLANK
 
 
@@ -49,7 +49,7 @@ def find_exact_duplicates(
         *KEY, "content", content_hash(F.col("content")).alias("hash"), id_order("shortness").alias("order"), *details
     )
 
-    groups = stored(_groups(rows).drop("content"))
+    groups = stored_compactly(_groups(rows).drop("content"))
     collided = join_side(groups.groupBy("hash").count().where("count > 1").select("hash"))
     copied = groups.where("group_size > 1").join(collided, "hash", "left_anti")
     if collided.isEmpty():

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.arrays import as_lists, in_chunks, offsets_of, ranges
 from creditloom.llm.documents import KEY, KEY_FIELDS, Columns, keyed, keys_of, map_chunks
 from creditloom.llm.hmm import Hmm
-from creditloom.llm.tables import SEED, stored
+from creditloom.llm.tables import SEED, stored, stored_compactly
 from creditloom.llm.words import LOWER_CASE, Words
 from creditloom.operators.fitted import Fitted
 from creditloom.operators.summaries import join_groups
@@ -167,7 +167,7 @@ class LanguageModel(Fitted):
             raise ValueError(f"{symbol_words} words don't fit 16-bit symbols")
         texts = docs.select("text")
         counted = map_chunks(texts, _count_words, "word binary, count long", chunk_bytes=_TEXT_CHUNK_BYTES)
-        vocabulary = stored(counted.groupBy("word").agg(F.sum("count").alias("count")))
+        vocabulary = stored_compactly(counted.groupBy("word").agg(F.sum("count").alias("count")))
         ends, (words, distinct_words) = texts.count(), vocabulary.agg(F.sum("count"), F.count("*")).first()
         head = _head(vocabulary, head_words, symbol_words)
         class_shares = _class_shares(vocabulary, head)

@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType
 
 from creditloom.functions.sqltext import mapped
 from creditloom.llm.documents import KEY, keyed
-from creditloom.llm.tables import SEED, attach, join_side, stored, uniform
+from creditloom.llm.tables import SEED, attach, join_side, stored, stored_compactly, uniform
 from creditloom.llm.words import WORD
 from creditloom.operators.ordering import balanced_ranges, running_totals
 from creditloom.operators.summaries import join_groups
@@ -131,7 +131,7 @@ def _solve_tilts(histogram: DataFrame, mix: Mix) -> DataFrame:
     unknown = F.lit(None).cast("double")
     state = stored(_targets(histogram, mix).withColumns({"tilt": F.lit(0.0), "low": unknown, "high": unknown}))
     for _ in range(MAX_NEWTON_STEPS):
-        state = stored(_newton_step(histogram, state, mix))
+        state = stored_compactly(_newton_step(histogram, state, mix))
         if state.where("solved IS NOT TRUE").isEmpty():
             return state.select("source", "source_size", "target", "tilt")
     raise ArithmeticError(f"The tilts did not settle in {MAX_NEWTON_STEPS} Newton steps")
@@ -151,7 +151,7 @@ def _with_priority(rows: DataFrame, mix: Mix) -> DataFrame:
 
 def _plan(sizes: DataFrame, mix: Mix) -> DataFrame:
     """Return per source its size, ``target`` and ``tilt``, and the ``cut`` up to which priorities round up."""
-    histogram = stored(sizes.groupBy("source", "size").agg(F.count("*").alias("documents")))
+    histogram = stored_compactly(sizes.groupBy("source", "size").agg(F.count("*").alias("documents")))
     tilts = _solve_tilts(histogram, mix)
     missing = F.col("target") - F.sum(F.floor(mix.rate()) * F.col("size") * F.col("documents"))
     sources = join_side(join_groups(histogram, tilts, ["source"]).groupBy(tilts.columns).agg(missing.alias("missing")))

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import run_heads
 from creditloom.llm.documents import KEY, KEY_FIELDS, Columns, keyed, keys_of, map_chunks, without
-from creditloom.llm.tables import attach, bounded_sample, stored, uniform
+from creditloom.llm.tables import attach, bounded_sample, stored, stored_compactly, uniform
 from creditloom.llm.words import LOWER_CASE, Words
 from creditloom.operators.fitted import Fitted
+from creditloom.session import cached
 
 MAX_TRAINING_ROWS = 100_000
 THRESHOLD = 0.5
@@ -125,8 +126,8 @@ class TextClassifier(Fitted):
     def fit(cls, measured: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Self:
         """Fit on at most ``max_rows`` rows of :func:`measure_texts` that have words and a ``quality`` of 0 or 1."""
         verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("good"))
-        labelled = stored(measured.where("n_words > 0").join(stored(verdicts), "doc_id"))
-        sample = bounded_sample(labelled, max_rows, uniform("quality", *KEY)).select("good", *SIGNALS).toArrow()
+        with cached(measured.where("n_words > 0").join(stored_compactly(verdicts), "doc_id")) as labelled:
+            sample = bounded_sample(labelled, max_rows, uniform("quality", *KEY)).select("good", *SIGNALS).toArrow()
         if not sample.num_rows:
             return cls(dict.fromkeys(SIGNALS, 0.0), 0.0, 0.5)
         good, *signals = (values.to_numpy().astype(float) for values in sample.columns)
@@ -174,8 +175,8 @@ def shrink_to_sites(judged: DataFrame, trained_rate: float) -> DataFrame:
     """
     judged = judged.withColumn("text_score", _chance(F.col("log_odds")))
     sums = F.count("text_score").alias("n"), F.sum("text_score").alias("good")
-    paths = stored(judged.groupBy("host", "path").agg(*sums))
-    hosts = stored(paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good")))
+    paths = stored_compactly(judged.groupBy("host", "path").agg(*sums))
+    hosts = stored_compactly(paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good")))
     sites = attach(paths, hosts.toDF("host", "parent_n", "parent_good"), ["host"])
     total, total_good = (value or 0 for value in hosts.agg(F.sum("n"), F.sum("good")).first())
     in_corpus = hosts.withColumns({"parent_n": F.lit(total), "parent_good": F.lit(total_good)})

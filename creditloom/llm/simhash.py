@@ -13,7 +13,7 @@ from creditloom.llm.arrays import as_lists, offsets_of, ranges
 from creditloom.llm.components import connected_components
 from creditloom.llm.documents import KEY, KEY_FIELDS, Columns, id_order, keep_once, keyed, keys_of, map_chunks
 from creditloom.llm.golay import MAX_DISTANCE, error_table, fuzzy_keys
-from creditloom.llm.tables import attach, stored
+from creditloom.llm.tables import attach, stored, stored_compactly
 from creditloom.llm.words import LOWER_CASE, Words
 
 BITS = 64
@@ -91,7 +91,7 @@ def link_fingerprints(
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The fuzzy keys cover distances from 0 to {MAX_DISTANCE}, not {max_distance}")
-    buckets = stored(_shared_buckets(fingerprints))
+    buckets = stored_compactly(_shared_buckets(fingerprints))
     small = F.col("members") <= max_joined_bucket
     crowded = buckets.where(~small).select("fingerprint").distinct()
     return _joined_links(buckets.where(small), max_distance).union(_probed_links(crowded, max_distance))
@@ -107,7 +107,8 @@ def find_near_duplicates(
     share one verdict, and an empty table gives an empty result. No text is shuffled.
     """
     rows = stored(fingerprint_documents(docs, shingle_words))
-    classes = stored(rows.groupBy("fingerprint").agg(F.min(id_order()).alias("first"), F.count("*").alias("rows")))
+    summed = F.min(id_order()).alias("first"), F.count("*").alias("rows")
+    classes = stored_compactly(rows.groupBy("fingerprint").agg(*summed))
     roots = connected_components(link_fingerprints(classes, max_distance)).toDF("fingerprint", "root")
 
     members = stored(attach(classes, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint")))

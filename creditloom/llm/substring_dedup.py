@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.arrays import owners_of, run_heads, sliding_min
 from creditloom.llm.documents import KEY, KEY_FIELDS, Columns, keyed, keys_of, map_chunks
 from creditloom.llm.spans import cut_spans, merged
-from creditloom.llm.tables import stored
+from creditloom.llm.tables import stored, stored_compactly
 from creditloom.llm.words import VERBATIM, Words
 from creditloom.operators.summaries import join_groups
 
@@ -100,7 +100,8 @@ def _packed_pieces(docs: DataFrame, window: int, minimiser_words: int) -> DataFr
     pieces = stored(map_chunks(texts, locate, f"{KEY_FIELDS}, {_PIECE_FIELDS}"))
     sizes = pieces.groupBy("minimiser").agg(F.sum("sightings").alias("bucket_size")).where("bucket_size > 1")
     piece = F.struct("minimiser", "start", "stop", "sightings", "bucket_size")
-    wanted = pieces.join(stored(sizes), "minimiser").groupBy(*KEY).agg(F.collect_set(piece).alias("pieces"))
+    shared = pieces.join(stored_compactly(sizes), "minimiser")
+    wanted = shared.groupBy(*KEY).agg(F.collect_set(piece).alias("pieces"))
     fields = f"{KEY_FIELDS}, {_PIECE_FIELDS}, bucket_size long, packed binary"
     return map_chunks(join_groups(texts, wanted, KEY), _pack, fields)
 

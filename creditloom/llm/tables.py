@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.summaries import broadcast_if_few, join_groups
+from creditloom.session import cached
 from creditloom.sources.files import scratch_location
 
 SEED = 42
+MIN_FILE_ROWS = 50_000
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -16,13 +18,19 @@ def stored(df: DataFrame) -> DataFrame:
     return scratch_location(df.sparkSession).write_table(df)
 
 
+def stored_compactly(narrow: DataFrame) -> DataFrame:
+    """Store what a shuffle has reduced in as few files as its rows need, not in a tiny one for every partition."""
+    with cached(narrow):
+        return scratch_location(narrow.sparkSession).write_table(narrow, files=narrow.count() // MIN_FILE_ROWS + 1)
+
+
 def join_side(facts: DataFrame) -> DataFrame:
     """Store a narrow table for a join, and mark it for broadcast only if it is counted to be small.
 
     A larger one is shuffled. Read from storage it arrives as a plain exchange, and only then can
     adaptive execution split a hot key of the other side over many tasks.
     """
-    facts = stored(facts)
+    facts = stored_compactly(facts)
     return broadcast_if_few(facts, facts.count())
 
 
