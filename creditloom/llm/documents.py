@@ -21,6 +21,9 @@ KEY = ("doc_id", "text_hash")
 KEY_FIELDS = "doc_id long, text_hash long"
 # A task's working memory is some tens of times this much text, or of its longest text.
 CHUNK_BYTES = 1 << 20
+# Spark's own batches suit short rows. With whole documents they tie up far more memory outside the heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
 
 Columns = Mapping[str, Any]
 
@@ -48,6 +51,8 @@ def map_chunks(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Run ``compute`` inside the tasks on chunks of bounded size; it returns the ``fields`` as arrays."""
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
