@@ -21,7 +21,7 @@ MAX_TURNS_PER_ROW = 10_000
 
 
 class Escaping(IntEnum):
-    """How much of a turn is written as character references, such as ``&#60;`` for ``<``."""
+    """How much of a turn is written as numeric entities, such as ``&#60;`` for ``<``."""
 
     NONE = 0
     # The first character of each control string.
@@ -30,7 +30,7 @@ class Escaping(IntEnum):
     CHARACTERS = 2
 
 
-def _reference(character: str) -> str:
+def _entity(character: str) -> str:
     return f"&#{ord(character)};"
 
 
@@ -40,13 +40,13 @@ def _special_characters(controls: Sequence[str]) -> list[str]:
 
 def _escape(value: Column, controls: Sequence[str], level: Escaping) -> Column:
     for conflict in ((), controls, _special_characters(controls))[level]:
-        value = F.replace(value, F.lit(conflict), F.lit(_reference(conflict[0]) + conflict[1:]))
+        value = F.replace(value, F.lit(conflict), F.lit(_entity(conflict[0]) + conflict[1:]))
     return value
 
 
 def _unescape(value: Column, controls: Sequence[str]) -> Column:
     for character in reversed(_special_characters(controls)):
-        value = F.replace(value, F.lit(_reference(character)), F.lit(character))
+        value = F.replace(value, F.lit(_entity(character)), F.lit(character))
     return value
 
 
