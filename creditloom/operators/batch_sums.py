@@ -4,17 +4,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def sum_over_batches(df: DataFrame, summand: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
     """Add up ``summand(values)``, where ``values`` has a line per numeric column and NaN for null.
 
     Each task multiplies its own rows as matrices, which is far faster than an aggregate per pair of
-    columns, and Spark adds the tasks' results up line by line. ``summand`` must be a local function that
+    columns, and Spark adds the tasks' results up cell by cell. ``summand`` must be a local function that
     uses only NumPy, as executors don't have this package.
     """
 
@@ -22,12 +19,8 @@ def sum_over_batches(df: DataFrame, summand: Callable[[np.ndarray], np.ndarray],
         total = np.zeros(shape)
         for batch in batches:
             total += summand(np.array([values.to_numpy(zero_copy_only=False) for values in batch.columns], dtype=float))
-        yield pa.record_batch({"line": np.arange(len(total)), "sums": list(total)})
+        yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
 
     numbered = df.toDF(*(f"_{place}" for place in range(len(df.columns))))
-    partial_sums = numbered.mapInArrow(add_up, "line bigint, sums array<double>")
-    lines = partial_sums.groupBy("line").agg(Summarizer.sum(array_to_vector(F.col("sums"))))
-    total = np.zeros(shape)
-    for line, sums in lines.collect():
-        total[line] = sums.toArray()
-    return total
+    cells, sums = numbered.mapInArrow(add_up, "cell bigint, part double").groupBy("cell").sum("part").toArrow().columns
+    return np.bincount(cells.to_numpy(), sums.to_numpy(), shape[0] * shape[1]).reshape(shape)

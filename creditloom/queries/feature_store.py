@@ -80,9 +80,9 @@ def book_previous(spark: SparkSession, folder: str) -> DataFrame:
 def book_previous_null_cut(spark: SparkSession, folder: str) -> DataFrame:
     """Write the book of earlier applications without its sparse features; return every feature's profile."""
     store = shared_store(spark, folder)
-    features = store.table("book_previous").drop(CUSTOMER)
-    profiled = output_for(spark, "book_previous_null_cut").write_table(profile(features))
-    store.rebuild("book_previous_null_cut", previous_nulls=profiled)
+    book = store.table("book_previous")
+    profiled = output_for(spark, "book_previous_null_cut").write_table(profile(book.drop(CUSTOMER)))
+    store.rebuild("book_previous_null_cut", book_previous=book, previous_nulls=profiled)
     return profiled.drop("data_type", "filled").withColumn("kept", ~too_sparse(inclusive=True))
 
 
