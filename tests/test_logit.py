@@ -117,6 +117,14 @@ def test_a_strong_predictor_with_a_far_outlier_survives(awkward):
     assert_same_terms(model.table(awkward.sparkSession), brute_force.logit(others[["x"]], others["y"]))
 
 
+def test_predictors_that_share_an_outlying_row_are_not_collinear(awkward):
+    mixed = awkward.selectExpr("id", "x", "noise + 2 * y AS z", "IF(id = 299, 1, y) AS y")
+    stretched = mixed.selectExpr("IF(id = 299, 1e13, x) AS x", "IF(id = 299, 1e13, z) AS z", "y")
+    others = mixed.where("id < 299").toPandas()
+    model = Logit.fit(stretched, ["x", "z"], "y")
+    assert_same_terms(model.table(awkward.sparkSession), brute_force.logit(others[["x", "z"]], others["y"]))
+
+
 @pytest.mark.parametrize(
     ("query", "customer", "name", "value"),
     [
