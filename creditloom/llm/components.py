@@ -10,7 +10,7 @@ def _downward(one: str, other: str) -> list:
     return [F.greatest(one, other).alias("high"), F.least(one, other).alias("low")]
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _hook_and_jump(links: DataFrame) -> DataFrame:
     """Move every link toward the smallest node of its component, and note whether it ``moved``.
 
     A node's parent is its smallest neighbour below it. The link to the parent jumps to the grandparent;
@@ -36,6 +36,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = stored_compactly(edges.select(*_downward(*edges.columns)).where("high > low").distinct())
     unsettled = links
     while not unsettled.isEmpty():
-        links = stored_compactly(_contract(links))
+        links = stored_compactly(_hook_and_jump(links))
         unsettled = links.where("moved")
     return links.selectExpr("high AS node", "low AS root")

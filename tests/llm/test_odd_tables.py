@@ -101,6 +101,7 @@ def test_operator_gives_every_row_its_defined_result(spark, folder, name):
     operator, expression, expected = OPERATORS[name]
     result = operator(read("documents"), read)
     assert rows_of(result.selectExpr("doc_id", expression)) == list(zip(IDS, expected, strict=True))
+    assert rows_of(operator(read("documents").where("doc_id IN (1, 2)"), read).select("doc_id")) == [(1,), (2,)]
     of_nothing = operator(read("nothing"), read)
     assert of_nothing.collect() == [] and of_nothing.dtypes == result.dtypes
 
