@@ -13,7 +13,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -21,29 +21,37 @@ from creditloom.functions.sqltext import mapped
 from creditloom.llm.documents import KEY, keyed
 from creditloom.llm.tables import SEED, attach, join_side, stored, stored_compactly, uniform
 from creditloom.llm.words import WORD
-from creditloom.operators.ordering import balanced_ranges, running_totals
+from creditloom.operators.ordering import balanced_ranges, running_totals, with_rank
 from creditloom.operators.summaries import join_groups
 
 TOLERANCE = 1e-6
 MAX_NEWTON_STEPS = 100
 
-# Gives the weight of a source; it is evaluated on a table with one row for each.
-Weights = Callable[[Column], Column]
+# Adds ``weight`` to a table with one row for each ``source``.
+Weights = Callable[[DataFrame], DataFrame]
 
 
 def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weights:
     """Weigh the named sources as given, and all ``others``, including null, alike."""
-    return lambda source: F.coalesce(mapped(source, weights, DoubleType()), F.lit(float(others)))
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        named = mapped(F.col("source"), weights, DoubleType())
+        return sources.withColumn("weight", F.coalesce(named, F.lit(float(others))))
+
+    return weigh
 
 
 def repeating_weights(weights: Sequence[float]) -> Weights:
-    """Deal the weights out in turn to the sources in code-point order, null last."""
+    """Deal the weights out in turn to the sources in code-point order, null last. They are ranked in parallel."""
 
-    def weight(source: Column) -> Column:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.lit([float(value) for value in weights])[place % len(weights)]
+    def weigh(sources: DataFrame) -> DataFrame:
+        named = sources.where("source IS NOT NULL")
+        unnamed = sources.where("source IS NULL").withColumn("rank", F.lit(named.count()))
+        ranked = with_rank(named, ["source"]).select(unnamed.columns).union(unnamed)
+        weight = F.lit([float(value) for value in weights])[(F.col("rank") % len(weights)).cast("int")]
+        return ranked.withColumn("weight", weight).drop("rank")
 
-    return weight
+    return weigh
 
 
 @dataclass(frozen=True)
@@ -79,21 +87,21 @@ class Mix:
 def _targets(histogram: DataFrame, mix: Mix) -> DataFrame:
     """Return ``source, source_size, target``: the budget shared by weight, and the excess over a cap reshared.
 
-    Sources fill up in the order of capacity per weight. Supposing that those before one are full gives a number
-    of words per unit of weight, and the largest of these is where resharing ends.
+    Each resharing is one aggregate over the sources. It raises the ``level`` of words per unit of weight,
+    until that fills no further source.
     """
-    sources = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
-    weight, capacity = F.col("weight"), (mix.max_copies * F.col("source_size")).cast("double")
-    room = F.try_divide(capacity, weight)
-    taken_before = F.sum(capacity).over(Window.orderBy(room.asc_nulls_last(), "source")) - capacity
-    weight_left = F.sum(weight).over(Window.orderBy(room.desc_nulls_first(), F.desc("source")))
-    budget = mix.budget * F.sum("source_size").over(Window.partitionBy())
-    level = F.coalesce(F.max("level").over(Window.partitionBy()), F.lit(0.0))
-    return (
-        sources.withColumn("weight", F.greatest(mix.weights(F.col("source")), F.lit(0.0)))
-        .withColumn("level", F.try_divide(budget - taken_before, weight_left))
-        .select("source", "source_size", F.least(capacity, weight * level).alias("target"))
-    )
+    sizes = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
+    sources = stored_compactly(mix.weights(stored_compactly(sizes)))
+    weight, capacity = F.greatest("weight", F.lit(0.0)), (mix.max_copies * F.col("source_size")).cast("double")
+    level, fills_at = 0.0, F.try_divide(capacity, weight)
+    while True:
+        full = fills_at <= level
+        words_left = mix.budget * F.sum("source_size") - F.sum(F.when(full, capacity).otherwise(0.0))
+        sums = F.try_divide(words_left, F.sum(F.when(~full, weight))), F.min(F.when(~full, fills_at))
+        reshared, next_to_fill = sources.agg(*sums).first()
+        level = max(level, reshared or 0.0)
+        if next_to_fill is None or level <= next_to_fill:
+            return sources.select("source", "source_size", F.least(capacity, weight * level).alias("target"))
 
 
 def _newton_step(histogram: DataFrame, state: DataFrame, mix: Mix) -> DataFrame:
@@ -129,7 +137,7 @@ def _newton_step(histogram: DataFrame, state: DataFrame, mix: Mix) -> DataFrame:
 
 def _solve_tilts(histogram: DataFrame, mix: Mix) -> DataFrame:
     unknown = F.lit(None).cast("double")
-    state = stored(_targets(histogram, mix).withColumns({"tilt": F.lit(0.0), "low": unknown, "high": unknown}))
+    state = _targets(histogram, mix).withColumns({"tilt": F.lit(0.0), "low": unknown, "high": unknown})
     for _ in range(MAX_NEWTON_STEPS):
         state = stored_compactly(_newton_step(histogram, state, mix))
         if state.where("solved IS NOT TRUE").isEmpty():

@@ -5,7 +5,7 @@ import pytest
 
 from creditloom.llm.mixing import Mix, allot_copies, mix_documents, named_weights, repeating_weights
 from tests.comparison import plan_of, rows_of
-from tests.llm.corpus import table
+from tests.llm.corpus import by_id, table
 
 MIX = Mix(repeating_weights((3, 1, 2)), budget=1.5)
 DOCUMENTS = {"B": 20, "a": 300, "b": 150, "c": 400, "void": 2, "é": 1, None: 160}
@@ -68,3 +68,13 @@ def test_extreme_weights_and_a_budget_at_the_cap(docs):
     assert np.allclose(sums["words"], sums["target"], rtol=1e-5) and sums["target"]["B"] == 0 < sums["target"]["a"]
     everything = allot_copies(docs, Mix(repeating_weights((1, 9)), budget=2)).where("size > 0")
     assert rows_of(everything.select("copies").distinct()) == [(2,)]
+
+
+def test_thousands_of_sources_are_weighed_in_order_and_fill_up_in_waves(spark):
+    draw = random.Random(5)
+    sources = [*sorted(f"{draw.choice('aZé￮😀')}{number}" for number in range(3000)), None]
+    sizes = np.array([1 + int(draw.lognormvariate(2, 1.5)) for _ in sources])
+    rows = [(number, "w " * sizes[number], "en", source) for number, source in enumerate(sources)]
+    found = allot_copies(table(spark, draw.sample(rows, len(rows))), MIX)
+    expected = reshared(sizes, np.resize([3, 1, 2], len(sizes)), 1.5 * sizes.sum())
+    np.testing.assert_allclose(by_id(found, "target"), expected, rtol=1e-12)
