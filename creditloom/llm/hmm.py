@@ -1,6 +1,7 @@
 """The recursions of a hidden Markov model, run on many sequences side by side within one task."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator
 from itertools import pairwise, starmap
 from typing import NamedTuple, Self
 
@@ -10,6 +11,8 @@ from creditloom.llm.arrays import offsets_of, owners_of, ranges
 
 # States start out lasting some tens of tokens, so that they first pick up languages, topics and styles.
 INITIAL_STAY = 0.95
+# Beyond this many symbols too few sequences are left to share the cost of a step, so each goes on in blocks.
+SHARED_STEPS = 2048
 
 
 def _side_by_side(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
@@ -54,33 +57,66 @@ class Hmm(NamedTuple):
             initial / initial.sum(), transition / transition.sum(axis=1, keepdims=True), emission / emission.sum(axis=0)
         )
 
-    def _forward(self, symbols: np.ndarray, steps: Sequence[slice]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield per step the beliefs ``[state, sequence]``, and the factor that scaled them to a sum of 1.
+    def _forward(self, steps: Iterable[np.ndarray], expected: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield for the symbols of each step the beliefs ``[state, sequence]``, and what scaled them to a sum of 1.
 
-        The factor is the symbol's probability given those before it.
+        That factor is the symbol's probability given those before it. ``expected`` forecasts the first states.
         """
         emission, onward = np.ascontiguousarray(self.emission.T), np.ascontiguousarray(self.transition.T)
-        expected, ones = self.initial[:, None], np.ones(len(self.initial))
-        for step in steps:
-            beliefs = emission.take(symbols[step], axis=1, mode="clip")
+        ones = np.ones(len(self.initial))
+        for symbols in steps:
+            beliefs = emission.take(symbols, axis=1, mode="clip")
             beliefs *= expected[:, : beliefs.shape[1]]
             scales = ones.dot(beliefs)
             beliefs *= 1 / scales
             expected = onward.dot(beliefs)
             yield beliefs, scales
 
-    def log10_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Return the exact likelihood of each non-empty sequence, summed over all state paths."""
-        sequences, in_order, steps = _side_by_side(symbols, lengths)
-        chances = np.empty(len(symbols))
-        for step, (_, scales) in zip(steps, self._forward(in_order, steps), strict=True):
-            chances[step] = scales
-        return np.bincount(sequences, np.log10(chances))
+    def _log10_continuation(self, beliefs: np.ndarray, symbols: np.ndarray) -> float:
+        """Return the exact likelihood of ``symbols`` after ``beliefs``, in far fewer steps than symbols.
+
+        Blocks of them run side by side, once for each state that could precede them, and are then chained.
+        """
+        states, width = len(self.initial), math.isqrt(len(symbols))
+        # The last block is filled up with a symbol that is certain in every state, which leaves its likelihood alone.
+        padded = self._replace(emission=np.vstack([self.emission, np.ones(states)]))
+        blocks = np.append(symbols, np.full(-len(symbols) % width, len(self.emission))).reshape(-1, width)
+        steps = (np.repeat(step, states) for step in blocks.T)
+        logs, ends = 0.0, None
+        for reached, scales in padded._forward(steps, np.tile(self.transition.T, len(blocks))):
+            logs, ends = logs + np.log10(scales), reached
+
+        total = 0.0
+        for block_logs, block_ends in zip(logs.reshape(-1, states), ends.T.reshape(-1, states, states), strict=True):
+            weights = beliefs * 10 ** (block_logs - block_logs.max())
+            total += block_logs.max() + math.log10(weights.sum())
+            beliefs = weights.dot(block_ends) / weights.sum()
+        return total
+
+    def log10_probabilities(
+        self, symbols: np.ndarray, lengths: np.ndarray, shared_steps: int = SHARED_STEPS
+    ) -> np.ndarray:
+        """Return the exact likelihood of each non-empty sequence, summed over all state paths.
+
+        ``shared_steps`` changes the cost but not the result.
+        """
+        starts, openings = offsets_of(lengths), np.minimum(lengths, shared_steps)
+        sequences, in_order, steps = _side_by_side(symbols[ranges(starts[:-1], openings)], openings)
+        chances, ends = np.empty(len(in_order)), None
+        forward = self._forward((in_order[step] for step in steps), self.initial[:, None])
+        for step, (reached, scales) in zip(steps, forward, strict=True):
+            chances[step], ends = scales, reached
+        totals, last = np.bincount(sequences, np.log10(chances)), sequences[steps[-1]]
+        going_on = lengths[last] > shared_steps
+        for sequence, beliefs in zip(last[going_on], ends.T[going_on], strict=True):
+            rest = symbols[starts[sequence] + shared_steps : starts[sequence + 1]]
+            totals[sequence] += self._log10_continuation(beliefs, rest)
+        return totals
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> Self:
         """Return how often each start, transition and emission is expected to occur in non-empty sequences."""
         _, in_order, steps = _side_by_side(symbols, lengths)
-        occupancy = [beliefs for beliefs, _ in self._forward(in_order, steps)]
+        occupancy = [beliefs for beliefs, _ in self._forward((in_order[step] for step in steps), self.initial[:, None])]
         pairs = np.zeros_like(self.transition)
         # Going back, each step's beliefs are corrected by how the next step turned out against their forecast.
         for later, beliefs in pairwise(reversed(occupancy)):

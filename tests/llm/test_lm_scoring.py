@@ -35,6 +35,14 @@ def test_likelihood_and_counts_match_a_sum_over_all_state_paths():
     np.testing.assert_allclose(np.vstack(model.expected_counts(*FLAT)), np.vstack(counts))
 
 
+@pytest.mark.parametrize("shared_steps", [1, 2, 7, 64])
+def test_long_sequences_score_the_same_in_blocks_as_step_by_step(shared_steps):
+    lengths = np.array([1, 2, 3, 7, 8, 500, 64, 65, 107, 1, 1000])
+    model, symbols = random_model(), np.random.default_rng(2).integers(4, size=lengths.sum())
+    step_by_step = model.log10_probabilities(symbols, lengths, shared_steps=lengths.max())
+    np.testing.assert_allclose(model.log10_probabilities(symbols, lengths, shared_steps), step_by_step, rtol=1e-12)
+
+
 def test_a_long_sequence_does_not_underflow():
     model = Hmm(np.full(2, 0.5), np.full((2, 2), 0.5), np.full((10, 2), 0.1))
     assert model.log10_probabilities(np.zeros(20_000, int), np.array([20_000])) == pytest.approx([-20_000])
