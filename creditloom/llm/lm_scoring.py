@@ -25,7 +25,6 @@ from creditloom.llm.hmm import Hmm
 from creditloom.llm.tables import SEED, stored, stored_compactly
 from creditloom.llm.words import LOWER_CASE, Words
 from creditloom.operators.fitted import Fitted
-from creditloom.operators.summaries import join_groups
 
 STATES = 12
 ITERATIONS = 8
@@ -193,13 +192,15 @@ class LanguageModel(Fitted):
         model, class_shares = Hmm.from_matrix(np.array(self.matrix)), np.array(self.class_shares)
         score = partial(_score_head, head=head, model=model, class_shares=class_shares)
         fields = f"{KEY_FIELDS}, n_tokens long, n_known long, log_counts double, score double, tail array<binary>"
-        rows = stored(map_chunks(keyed(df, "text"), score, fields, chunk_bytes=_TEXT_CHUNK_BYTES))
+        scored = map_chunks(keyed(df, "text"), score, fields, chunk_bytes=_TEXT_CHUNK_BYTES)
+        # The numbers tell even repeated rows apart. They are stored before use, so retried tasks agree on them.
+        rows = stored(scored.withColumn("row", F.monotonically_increasing_id()))
 
         # In both models a rare word's count is a factor of its own, so a join can supply it afterwards.
-        tails = rows.select(*KEY, "tail").distinct().select(*KEY, F.explode("tail").alias("word"))
+        tails = rows.select("row", F.explode("tail").alias("word"))
         sums = F.count("*").alias("tail_known"), F.sum(F.log10(F.col("count") + 1)).alias("tail_logs")
-        tail_sums = tails.join(self.vocabulary, "word").groupBy(*KEY).agg(*sums)
-        joined = join_groups(rows.drop("tail"), tail_sums, KEY, "left")
+        tail_sums = tails.join(self.vocabulary, "word").groupBy("row").agg(*sums)
+        joined = rows.drop("tail").join(tail_sums, "row", "left")
         log_counts = F.col("log_counts") + F.col("tail_logs") + math.log10(self.texts + 1)
         return joined.fillna({"tail_known": 0, "tail_logs": 0.0}).select(
             *KEY,
