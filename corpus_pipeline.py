@@ -2,7 +2,8 @@
 
 Run it with ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT``. The folder holds the Parquet tables
 ``documents``, ``labels`` and ``benchmark``. Every stage keeps all columns of the rows that it lets through,
-whatever they are named, and passes an empty table on as empty.
+whatever they are named, and passes an empty table on as empty. With ``--workspace FOLDER``, a run that was
+stopped goes on after the last stage it finished.
 """
 
 import argparse
@@ -14,6 +15,7 @@ from creditloom.llm.exact_dedup import drop_exact_duplicates
 from creditloom.llm.mixing import mix_documents
 from creditloom.llm.quality import drop_low_quality
 from creditloom.llm.queries import SAME_BUT_FOR_LAYOUT, SOURCE_MIX, document_site, read_table
+from creditloom.llm.resuming import run_resumably
 from creditloom.llm.simhash import drop_near_duplicates
 from creditloom.session import build_session
 from creditloom.sources.files import scratch_location
@@ -66,8 +68,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="where to write the mix; it must not exist yet")
+    parser.add_argument("--workspace", help="shared folder that keeps each stage's result, so that a rerun resumes")
     arguments = parser.parse_args()
-    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+    spark, corpus, workspace = build_session(), arguments.corpus, arguments.workspace
+    mix = run_resumably(spark, STAGES, corpus, workspace) if workspace else run(spark, corpus)
+    mix.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
