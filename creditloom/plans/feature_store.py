@@ -11,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -105,6 +105,7 @@ class FeatureStore:
         self._sorted = spark.conf.get(SORT_SETTING, "false") == "true"
         self._stamps: dict[str, str] = {}
         self._receipts: dict[str, dict] = {}
+        self._to_describe: tuple[str, ...] = ()
 
     def stamp(self, name: str) -> str:
         """Digest everything that a table's content depends on."""
@@ -148,7 +149,8 @@ class FeatureStore:
                 inputs = at_hand | dict(zip(absent, self.tables(*absent), strict=True))
                 table = job.build(*raw, *map(inputs.get, job.needs))
                 table = table.sortWithinPartitions(table.columns[0]) if self._sorted else table
-                return target.write_table(table.observe(seen, F.count("*").alias("rows")))
+                cells = [_filled_cells(table)] if name in self._to_describe else []
+                return target.write_table(table.observe(seen, F.count("*").alias("rows"), *cells))
 
             written, *inputs = run_together(self.spark, [write, *(partial(_measure_input, df, name) for df in raw)])
             report = seen.get | {"columns": len(written.columns)} | dict(*inputs)
@@ -161,16 +163,16 @@ class FeatureStore:
     def refresh(self) -> DataFrame:
         """Check the delivery, build all that is absent or stale, and describe the delivered tables."""
         self.raw.read_all([job.raw for job in JOBS.values() if job.raw])
+        self._to_describe = DELIVERED
         described = run_together(self.spark, [partial(self._describe, name) for name in DELIVERED])
         schema = "job string, row_count bigint, column_count int, filled_cells bigint"
         return summary_table(self.spark, described, schema)
 
     def _describe(self, name: str) -> tuple[str, int, int, int]:
-        """Return a table's size. Its filled cells are counted once and then kept in its receipt."""
+        """Return a table's size. A refresh counts filled cells as it writes; other tables are read once for them."""
         table, receipt = self.table(name), self.receipt(name)
         if "filled_cells" not in receipt:
-            per_row = table.select(filled_count(table.columns).alias("filled"))
-            receipt["filled_cells"] = per_row.agg(F.sum("filled")).first()[0] or 0
+            receipt["filled_cells"] = table.agg(_filled_cells(table)).first()[0]
             with (self.location / name).lock():
                 self._receipt_file(name).write_json(receipt)
         return name, receipt["rows"], receipt["columns"], receipt["filled_cells"]
@@ -179,6 +181,10 @@ class FeatureStore:
         return self.location / "receipts" / f"{name}.json"
 
 
+def _filled_cells(table: DataFrame) -> Column:
+    return F.coalesce(F.sum(filled_count(table.columns)), F.lit(0)).alias("filled_cells")
+
+
 def _measure_input(raw: DataFrame, job: str) -> dict[str, int]:
     measures = [F.count("*").alias("input_rows"), F.lit(len(raw.columns)).alias("input_columns")]
     if job in BASE_TABLES:

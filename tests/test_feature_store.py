@@ -8,6 +8,7 @@ import pytest
 from creditloom.operators.columns import MissingColumnsError
 from creditloom.plans.feature_store import JOBS, SORT_SETTING, FeatureStore
 from creditloom.queries.statements import statements
+from creditloom.sources.files import Location
 from creditloom.sources.schemas import RAW_SCHEMAS
 from tests.comparison import assert_same_table, plan_of, rows_of, run_statement
 
@@ -57,6 +58,18 @@ def test_refresh_resumes_repairs_and_follows_new_deliveries(spark, small_deliver
     assert store.table("abt_test").count() == 7
 
 
+def test_a_refresh_counts_cells_without_reading_back_what_it_wrote(spark, small_delivery, tmp_path, monkeypatch):
+    monkeypatch.setattr("creditloom.plans.feature_store.DELIVERED", ("book_installments",))
+    built, empty = (FeatureStore(spark, small_delivery, str(tmp_path / name)) for name in ("built", "empty"))
+    book = built.table("book_installments").toPandas()
+    expected = [("book_installments", *book.shape, book.count().sum())]
+    assert rows_of(built.refresh()) == expected
+
+    read_table = Location.read_table
+    monkeypatch.setattr(Location, "read_table", lambda *arguments: read_table(*arguments).limit(0))
+    assert rows_of(empty.refresh()) == expected
+
+
 def test_a_failed_rebuild_leaves_the_earlier_table_current(spark, small_delivery, tmp_path, monkeypatch):
     def failing(payments):
         return payments.selectExpr("IF(sk_id_prev % 2 = 0, sk_id_prev, raise_error('stopped')) AS sk_id_prev")
