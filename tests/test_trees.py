@@ -4,10 +4,10 @@ from dataclasses import asdict, replace
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.models.design import task_count, training_rows
+from creditloom.models.design import boosting_task_count, task_count, training_rows
 from creditloom.models.search import BEST_FILE, Search, best_trial, cross_validation
 from creditloom.models.trees import Boosting, DecisionTree, Forest
-from creditloom.plans.boosted import CHALLENGER, PRODUCTION
+from creditloom.plans.boosted import CHALLENGER, PRODUCTION, Matrix
 from creditloom.queries import modelling
 from tests import brute_force
 from tests.comparison import rows_of
@@ -47,6 +47,39 @@ def test_fits_get_more_and_larger_tasks_as_tables_grow():
     assert [task_count(rows) for rows in (1, 2100, 20_000, 10**6, 10**9)] == [1, 2, 5, 63, 6250]
 
 
+@pytest.fixture
+def large_matrix(spark):
+    columns = "id AS sk_id_curr", "int(id % 11 = 0) AS target", "'train' AS split", "id % 9 AS noise", "id % 4 AS risk"
+    return Matrix(None, spark.range(100_000).selectExpr(*columns), COLUMNS)
+
+
+@pytest.fixture
+def boosted_layouts(monkeypatch):
+    """The tasks and rows handed to each boosted fit, which is then stopped."""
+    layouts = []
+
+    def record(settings, rows, columns):
+        layouts.append((rows.rdd.getNumPartitions(), rows.count()))
+        raise InterruptedError
+
+    monkeypatch.setattr(Boosting, "fit", record)
+    return layouts
+
+
+def test_boosted_fits_get_few_tasks_of_bounded_size():
+    sizes = (1, 2100, 20_000, 10**6, 10**9)
+    assert [boosting_task_count(rows) for rows in sizes] == [1, 2, 5, 16, 2000]
+    assert [boosting_task_count(rows, fits_at_once=15) for rows in sizes] == [1, 2, 2, 5, 2000]
+
+
+def test_the_fits_of_a_search_share_the_cluster_and_get_all_their_rows(large_matrix, boosted_layouts, location):
+    with pytest.raises(InterruptedError):
+        large_matrix.tune(PRODUCTION.within(0).search, location, "delivery")
+    tasks, rows = zip(*boosted_layouts, strict=True)
+    assert tasks == (2,) * 10
+    assert sum(rows) == 2 * 4 * 100_000
+
+
 @pytest.mark.parametrize("space", [SPACE, CHALLENGER.search.space])
 def test_settings_are_distinct_and_within_their_ranges(space):
     drawn = [space.settings(trial) for trial in range(50)]
