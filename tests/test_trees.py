@@ -136,6 +136,20 @@ def test_trials_run_side_by_side_and_those_finished_beyond_a_failure_are_kept(lo
     assert [trial.mean_auc for trial in trials] == [SPACE.settings(number).learning_rate for number in range(3)]
 
 
+def test_a_long_trial_does_not_hold_up_those_after_it(location):
+    search, last_began = replace(PRODUCTION.search, max_trials=6), threading.Event()
+
+    def first_outlasts_the_rest(settings):
+        if settings == SPACE.settings(5):
+            last_began.set()
+        if settings == SPACE.settings(0):
+            assert last_began.wait(timeout=20)
+        return [settings.learning_rate]
+
+    trials = search.run(first_outlasts_the_rest, location)
+    assert [trial.settings for trial in trials] == [SPACE.settings(number) for number in range(6)]
+
+
 def test_forest_selects_the_outside_scores(spark, delivery):
     found = modelling.forest_importance_select(spark, delivery).toPandas().sort_values("place")
     assert found["matrix_column"].is_unique
