@@ -80,6 +80,12 @@ def test_the_fits_of_a_search_share_the_cluster_and_get_all_their_rows(large_mat
     assert sum(rows) == 2 * 4 * 100_000
 
 
+def test_a_final_boosted_fit_gets_all_rows_in_few_tasks(large_matrix, boosted_layouts):
+    with pytest.raises(InterruptedError):
+        large_matrix.fit(SPACE.settings(0))
+    assert boosted_layouts == [(8, 100_000)]
+
+
 @pytest.mark.parametrize("space", [SPACE, CHALLENGER.search.space])
 def test_settings_are_distinct_and_within_their_ranges(space):
     drawn = [space.settings(trial) for trial in range(50)]
