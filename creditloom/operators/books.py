@@ -3,10 +3,12 @@
 Nulls are skipped, an empty set gives null (a count gives 0), repeated rows all count, and sums and
 means are exact before being rounded half away from zero to two decimals.
 
-All statistics combine map-side, so a key that holds a third of the history reaches the shuffle as
-one row per input task.
+In :func:`build_book` all statistics combine map-side, so a key that holds a third of the history reaches
+the shuffle as one row per input task. Where keys have few rows and many features, the running statistics
+far outweigh the history. It is then dealt out by key first, over as many tasks as its rows call for.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
@@ -31,6 +33,9 @@ MAX_LABELS = 500
 SOURCES_PER_BLOCK = 3
 # The slice or block of rows that feed no feature, but still bring their key into the book.
 _NO_PART = -1
+# A task's rows times the values that each feeds. Bytes on storage are no guide, as histories compress so well.
+MAX_CELLS_PER_TASK = 16_000_000
+MIN_CELLS_PER_TASK = 500_000
 
 
 def with_flags(history: DataFrame, slices: Sequence[Slice]) -> DataFrame:
@@ -83,6 +88,17 @@ def build_book(history: DataFrame, spec: BookSpec, by: Sequence[str] = ()) -> Da
     return aggregation.run(history, keys).selectExpr(*map(quoted, keys), *columns)
 
 
+def _task_count(history: DataFrame, cells_per_row: int) -> int:
+    """Return how many tasks keep each within its cells, in whole rounds of the cluster's cores unless tiny."""
+    cells, cores = max(history.count() * cells_per_row, 1), history.sparkSession.sparkContext.defaultParallelism
+    return min(cores * math.ceil(cells / (cores * MAX_CELLS_PER_TASK)), math.ceil(cells / MIN_CELLS_PER_TASK))
+
+
+def dealt_by_key(history: DataFrame, spec: BookSpec) -> DataFrame:
+    """Shuffle a history so that its book needs no other shuffle, and a task's memory doesn't grow with the table."""
+    return history.repartition(_task_count(history, len(spec.features(spec.sources(history)))), spec.key)
+
+
 def _gather(narrow: DataFrame, key: str, part: str, values: Sequence[object]) -> DataFrame:
     """Merge a key's rows, one per value of ``part``, into one row of structs ``_part0``, ``_part1``, ..."""
     features = ", ".join(map(quoted, other_columns(narrow, (key, part))))
@@ -121,7 +137,8 @@ def build_book_in_slices(history: DataFrame, spec: BookSpec) -> DataFrame:
 def build_book_by_label(history: DataFrame, spec: BookSpec, status: str) -> DataFrame:
     """Return, per key, a row labelled ``all`` and a row for each status that the key ever had."""
     labels = F.explode(F.array(F.lit(ALL_ROWS), safe_label(status)))
-    return build_book(history.withColumn(LABEL, labels).where(F.col(LABEL).isNotNull()), spec, [LABEL])
+    rows = dealt_by_key(history, spec).withColumn(LABEL, labels)
+    return build_book(rows.where(F.col(LABEL).isNotNull()), spec, [LABEL])
 
 
 def spread_labels(by_label: DataFrame, spec: BookSpec) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.book_spec import DAYS_PER_MONTH, BookSpec, Rule, Slice, recent_months
-from creditloom.operators.books import attach_books, build_book, build_sparse_book, with_flags
+from creditloom.operators.books import attach_books, build_book, build_sparse_book, dealt_by_key, with_flags
 from creditloom.sources.schemas import BUREAU_CREDIT, CUSTOMER, LOAN
 
 CONTRACT_STATUS = "name_contract_status"
@@ -104,7 +104,8 @@ def bureau_balance_book(balance: DataFrame, status_months: bool = False) -> Data
     (rule,) = BUREAU_BALANCE.rules
     if status_months:
         rule = replace(rule, statistics=rule.statistics | _STATUS_MONTHS.statistics)
-    return build_book(with_flags(balance, BUREAU_STATUSES), replace(BUREAU_BALANCE, rules=(rule,)))
+    spec = replace(BUREAU_BALANCE, rules=(rule,))
+    return build_book(dealt_by_key(with_flags(balance, BUREAU_STATUSES), spec), spec)
 
 
 def bureau_status_book(bureau: DataFrame, balance_book: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.sqltext import quoted
-from creditloom.operators.books import attach_books, build_book, with_flags
+from creditloom.operators.books import attach_books, build_book, dealt_by_key, with_flags
 from creditloom.operators.cells import melt, name_features
 from creditloom.operators.columns import other_columns
 from creditloom.operators.preparation import route
@@ -33,7 +33,8 @@ def book_bureau_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def bureau_status_months(spark: SparkSession, folder: str) -> DataFrame:
     """Count each bureau credit's monthly reports per status and recent window; an empty window gives null."""
-    book = build_book(with_flags(read_raw(spark, folder, "bureau_balance"), BUREAU_STATUSES), BUREAU_STATUS_MONTHS)
+    reports = with_flags(read_raw(spark, folder, "bureau_balance"), BUREAU_STATUSES)
+    book = build_book(dealt_by_key(reports, BUREAU_STATUS_MONTHS), BUREAU_STATUS_MONTHS)
     features = BUREAU_STATUS_MONTHS.features([status.name for status in BUREAU_STATUSES])
     return book.select(BUREAU_CREDIT, *(feature.name for feature in sorted(features, key=attrgetter("slice_no"))))
 

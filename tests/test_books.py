@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.operators import books
 from creditloom.operators.book_spec import DAYS_PER_MONTH, BookSpec, Rule, recent_months
 from creditloom.operators.summaries import SummaryTooLargeError, summary_table
-from creditloom.plans.books import INSTALLMENTS
+from creditloom.plans.books import INSTALLMENTS, bureau_balance_book
 from creditloom.sources.raw import read_raw
 from tests.comparison import plan_of, rows_of
 
@@ -113,3 +113,33 @@ def test_book_is_one_pruned_scan_and_one_combined_shuffle(spark, small_delivery)
     assert "partial_" in plan
     assert "Sort" not in plan
     assert "num_instalment_number" not in plan
+
+
+@pytest.fixture
+def assert_tasks_stay_small(spark, monkeypatch):
+    """Check that four times the keys are built by more tasks, not by larger ones."""
+    monkeypatch.setattr(books, "MIN_CELLS_PER_TASK", 1)
+
+    def check(build, cells_per_row):
+        monkeypatch.setattr(books, "MAX_CELLS_PER_TASK", 200 * cells_per_row)
+        for rounds in (1, 4):
+            keys = 200 * rounds * spark.sparkContext.defaultParallelism
+            book = build(spark.range(keys, numPartitions=1))
+            per_task = book.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts()
+            assert per_task.sum() == keys
+            assert per_task.max() < 300
+
+    return check
+
+
+def one_row_loans(keys):
+    return keys.selectExpr("id AS loan", "0 AS month", "string(NULL) AS status", "1 AS days", "id / 4 AS amount")
+
+
+def test_tasks_of_the_bureau_balance_book_do_not_grow_with_the_reports(assert_tasks_stay_small):
+    columns = "id AS sk_id_bureau", "0 AS months_balance", "'C' AS status"
+    assert_tasks_stay_small(lambda keys: bureau_balance_book(keys.selectExpr(*columns)), 64)
+
+
+def test_tasks_of_a_book_by_label_do_not_grow_with_the_history(assert_tasks_stay_small):
+    assert_tasks_stay_small(lambda keys: books.build_book_by_label(one_row_loans(keys), SPEC, "status"), 8)
