@@ -99,11 +99,15 @@ def dealt_by_key(history: DataFrame, spec: BookSpec) -> DataFrame:
     return history.repartition(_task_count(history, len(spec.features(spec.sources(history)))), spec.key)
 
 
+def _join_side(table: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Fix the tasks of a large join, which Spark would size by compressed bytes; small joins are left to it."""
+    return table.repartition(tasks, key) if tasks > table.sparkSession.sparkContext.defaultParallelism else table
+
+
 def _gather(narrow: DataFrame, key: str, part: str, values: Sequence[object]) -> DataFrame:
     """Merge a key's rows, one per value of ``part``, into one row of structs ``_part0``, ``_part1``, ..."""
     features = ", ".join(map(quoted, other_columns(narrow, (key, part))))
-    # The rows are aggregated already, so there is nothing to combine before this shuffle and no key is hot.
-    packed = narrow.selectExpr(quoted(key), part, f"struct({features}) AS features").repartition(key)
+    packed = narrow.selectExpr(quoted(key), part, f"struct({features}) AS features")
     gathered = packed.groupBy(key).agg(F.expr(f"map_from_entries(collect_list(struct({part}, features))) AS parts"))
     return gathered.select(key, *(F.col("parts")[value].alias(f"_part{number}") for number, value in enumerate(values)))
 
@@ -124,7 +128,8 @@ def build_book_in_slices(history: DataFrame, spec: BookSpec) -> DataFrame:
     """
     memberships = [f"IF({part.condition}, {number}, NULL)" for number, part in enumerate(spec.slices)]
     memberships.append(f"IF({spec.in_any_slice}, NULL, {_NO_PART})")
-    rows = history.selectExpr("*", f"explode(array({', '.join(memberships)})) AS _slice").where("_slice IS NOT NULL")
+    dealt = dealt_by_key(history, spec)
+    rows = dealt.selectExpr("*", f"explode(array({', '.join(memberships)})) AS _slice").where("_slice IS NOT NULL")
     per_slice = replace(spec, slices=(Slice("any", "true"),))
     gathered = _gather(build_book(rows, per_slice, ["_slice"]), spec.key, "_slice", range(len(spec.slices)))
 
@@ -149,7 +154,9 @@ def spread_labels(by_label: DataFrame, spec: BookSpec) -> DataFrame:
     def labelled(feature: str, label: str) -> str:
         return feature if label == ALL_ROWS else f"{feature[: -len(spec.suffix)]}{label}_{spec.suffix}"
 
-    return _gather(by_label, spec.key, LABEL, labels).selectExpr(
+    # The rows are aggregated already, so there is nothing to combine before this shuffle and no key is hot.
+    dealt = by_label.repartition(_task_count(by_label, len(by_label.columns)), spec.key)
+    return _gather(dealt, spec.key, LABEL, labels).selectExpr(
         quoted(spec.key),
         *(
             f"_part{number}.{quoted(feature)} AS {quoted(labelled(feature, label))}"
@@ -183,7 +190,7 @@ def build_sparse_book(
 
     runs = _aggregate_blocks(reduce(DataFrame.union, block_rows), spec, blocks, list(flags))
     keys = history.select(spec.key).distinct().withColumn("_block", F.lit(_NO_PART))
-    every_key = runs.unionByName(keys, allowMissingColumns=True)
+    every_key = runs.unionByName(keys, allowMissingColumns=True).repartition(spec.key)
     stored = {
         feature: f"get(_part{number}.run, {place})"
         for number, block in enumerate(blocks)
@@ -225,6 +232,9 @@ def attach_books(base: DataFrame, key: str, books: Sequence[DataFrame]) -> DataF
     All joins share one partitioning. They are pinned to sort-merge because a mostly null book is
     tiny as Parquet but large in memory, which would fool the automatic broadcast.
     """
+    width = sum(len(table.columns) for table in (base, *books))
+    tasks = max((_task_count(book, width) for book in books), default=1)
+    joined = _join_side(base, key, tasks)
     for book in books:
-        base = base.join(book.hint("merge"), key, "left")
-    return base
+        joined = joined.join(_join_side(book, key, tasks).hint("merge"), key, "left")
+    return joined

@@ -143,3 +143,12 @@ def test_tasks_of_the_bureau_balance_book_do_not_grow_with_the_reports(assert_ta
 
 def test_tasks_of_a_book_by_label_do_not_grow_with_the_history(assert_tasks_stay_small):
     assert_tasks_stay_small(lambda keys: books.build_book_by_label(one_row_loans(keys), SPEC, "status"), 8)
+
+
+def test_a_book_in_slices_shuffles_once_into_tasks_that_do_not_grow(history, assert_tasks_stay_small):
+    assert plan_of(books.build_book_in_slices(history, SPEC)).count("Exchange") == 1
+    assert_tasks_stay_small(lambda keys: books.build_book_in_slices(one_row_loans(keys), SPEC), 8)
+
+
+def test_tasks_that_attach_a_book_do_not_grow_with_it(assert_tasks_stay_small):
+    assert_tasks_stay_small(lambda keys: books.attach_books(keys, "id", [keys.withColumn("a", F.lit(1))]), 2)
