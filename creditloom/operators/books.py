@@ -14,7 +14,7 @@ from dataclasses import replace
 from functools import reduce
 from itertools import batched, groupby, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions import money
@@ -173,41 +173,60 @@ def build_sparse_book(
 
     The features of ``linked_books``, which have one row per ``link``, are sources too. Neighbouring
     sources form small blocks, and only a row's filled blocks are aggregated, by key and block. So the
-    aggregation stays narrow however many sources there are.
+    aggregation stays narrow however many sources there are. Blocks stay packed in their row until it
+    has reached the task of its key, and the number of tasks follows the rows of ``history``.
     """
-    flags = {f"_slice{number}": F.expr(part.condition) for number, part in enumerate(spec.slices)}
-    used = history.where(spec.in_any_slice).withColumns(flags)
-    # Most loans ended long ago, and their all-null rows feed no feature.
-    filled = (book.dropna("all", subset=list(map(quoted, other_columns(book, [link])))) for book in linked_books)
-    # Joining each book on its own keeps the rows narrow; the joins share one shuffle of the history.
-    tables = [used, *(used.select(spec.key, link, *flags).join(book.hint("merge"), link) for book in filled)]
-    blocks, block_rows = [], []
-    for table in tables:
+    blocks = []
+
+    def packed(table: DataFrame) -> Column:
         by_rule = groupby(spec.sources(table), spec.rule_for)
         own = [block for _, alike in by_rule for block in batched(alike, SOURCES_PER_BLOCK)]
-        block_rows.append(_filled_blocks(table, dict(enumerate(own, start=len(blocks))), [spec.key, *flags]))
-        blocks += own
+        numbered = dict(enumerate(own, start=len(blocks)))
+        blocks.extend(own)
+        return _filled_blocks(numbered)
 
-    runs = _aggregate_blocks(reduce(DataFrame.union, block_rows), spec, blocks, list(flags))
-    keys = history.select(spec.key).distinct().withColumn("_block", F.lit(_NO_PART))
-    every_key = runs.unionByName(keys, allowMissingColumns=True).repartition(spec.key)
+    own_blocks, linked_blocks = packed(history), [packed(book.drop(link)) for book in linked_books]
+    tasks = _task_count(history, sum(map(len, blocks)))
+    flags = {f"_slice{number}": F.expr(part.condition) for number, part in enumerate(spec.slices)}
+    flagged = history.withColumns(flags)
+    used = flagged.where(spec.in_any_slice)
+    tables = [
+        flagged.select(spec.key, *flags, F.expr(f"array({_block(_NO_PART, ())}) AS _blocks")),
+        used.select(spec.key, *flags, own_blocks),
+    ]
+    for book, its_blocks in zip(linked_books, linked_blocks, strict=True):
+        # Most loans ended long ago, and their all-null rows feed no feature.
+        filled = book.dropna("all", subset=list(map(quoted, other_columns(book, [link])))).select(link, its_blocks)
+        # Joining each book on its own keeps the rows narrow; the joins share one shuffle of the history.
+        owners = _join_side(used.select(spec.key, link, *flags), link, tasks)
+        joined = owners.join(_join_side(filled, link, tasks).hint("merge"), link)
+        tables.append(joined.select(spec.key, *flags, "_blocks"))
+
+    dealt = reduce(DataFrame.union, tables).repartition(tasks, spec.key)
+    rows = dealt.select(spec.key, *flags, F.inline_outer("_blocks")).where("_block IS NOT NULL")
+    runs = _aggregate_blocks(rows, spec, blocks, list(flags))
     stored = {
         feature: f"get(_part{number}.run, {place})"
         for number, block in enumerate(blocks)
         for place, feature in enumerate(spec.features(block))
     }
-    return _as_columns(_gather(every_key, spec.key, "_block", range(len(blocks))), spec.key, stored)
-
-
-def _filled_blocks(rows: DataFrame, blocks: Mapping[int, Sequence[str]], keep: Sequence[str]) -> DataFrame:
-    """Return a row ``_block, _value0, _value1, ...`` for each block of sources in which a row has a value."""
-    structs = []
-    for number, sources in blocks.items():
-        padded = [*map(quoted, sources), *["NULL"] * (SOURCES_PER_BLOCK - len(sources))]
-        values = ", ".join(f"double({value}) AS _value{place}" for place, value in enumerate(padded))
-        structs.append(f"IF(coalesce({', '.join(padded)}) IS NULL, NULL, struct({number} AS _block, {values}))")
-    packed = rows.select(*keep, F.expr(f"array({', '.join(structs)}) AS _blocks"))
-    return packed.select(*keep, F.inline_outer("_blocks")).where("_block IS NOT NULL")
+    return _as_columns(_gather(runs, spec.key, "_block", range(len(blocks))), spec.key, stored)
+
+
+def _block(number: int, sources: Sequence[str]) -> str:
+    """Return the SQL of a struct ``_block, _value0, _value1, ...``, padded with nulls."""
+    padded = [*map(quoted, sources), *["NULL"] * (SOURCES_PER_BLOCK - len(sources))]
+    values = ", ".join(f"double({value}) AS _value{place}" for place, value in enumerate(padded))
+    return f"struct({number} AS _block, {values})"
+
+
+def _filled_blocks(blocks: Mapping[int, Sequence[str]]) -> Column:
+    """Return the array ``_blocks``, with null for each block of sources in which a row has no value."""
+    structs = (
+        f"IF(coalesce({', '.join(map(quoted, sources))}) IS NULL, NULL, {_block(number, sources)})"
+        for number, sources in blocks.items()
+    )
+    return F.expr(f"array({', '.join(structs)}) AS _blocks")
 
 
 def _aggregate_blocks(

@@ -152,3 +152,13 @@ def test_a_book_in_slices_shuffles_once_into_tasks_that_do_not_grow(history, ass
 
 def test_tasks_that_attach_a_book_do_not_grow_with_it(assert_tasks_stay_small):
     assert_tasks_stay_small(lambda keys: books.attach_books(keys, "id", [keys.withColumn("a", F.lit(1))]), 2)
+
+
+def test_tasks_of_a_sparse_book_with_linked_books_do_not_grow_with_the_history(assert_tasks_stay_small):
+    spec = replace(SPEC, key="customer", exclude=("loan", "month"))
+
+    def build(keys):
+        loans, fees = one_row_loans(keys).withColumn("customer", -F.col("loan")), keys.selectExpr("id loan", "2 fee")
+        return books.build_sparse_book(loans, spec, "loan", [fees])
+
+    assert_tasks_stay_small(build, 3)
