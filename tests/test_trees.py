@@ -86,6 +86,16 @@ def test_a_final_boosted_fit_gets_all_rows_in_few_tasks(large_matrix, boosted_la
     assert boosted_layouts == [(8, 100_000)]
 
 
+def test_compared_models_each_get_the_layout_that_suits_them(large_matrix, boosted_layouts, location, monkeypatch):
+    other_tasks = []
+    for learner in (DecisionTree, Forest):
+        monkeypatch.setattr(learner, "fit", lambda _, rows, columns: other_tasks.append(rows.rdd.getNumPartitions()))
+    with pytest.raises(InterruptedError):
+        large_matrix.compare_models(location)
+    assert boosted_layouts == [(8, 100_000)]
+    assert other_tasks == [14, 14]
+
+
 @pytest.mark.parametrize("space", [SPACE, CHALLENGER.search.space])
 def test_settings_are_distinct_and_within_their_ranges(space):
     drawn = [space.settings(trial) for trial in range(50)]
