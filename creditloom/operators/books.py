@@ -104,11 +104,16 @@ def _join_side(table: DataFrame, key: str, tasks: int) -> DataFrame:
     return table.repartition(tasks, key) if tasks > table.sparkSession.sparkContext.defaultParallelism else table
 
 
-def _gather(narrow: DataFrame, key: str, part: str, values: Sequence[object]) -> DataFrame:
-    """Merge a key's rows, one per value of ``part``, into one row of structs ``_part0``, ``_part1``, ..."""
+def _gather(narrow: DataFrame, key: str, part: str, values: Sequence[object], sparse: bool = False) -> DataFrame:
+    """Merge a key's rows, one per value of ``part``, into one row of structs ``_part0``, ``_part1``, ...
+
+    If ``sparse``, a task's keys with the same parts follow each other, as long runs of nulls are cheaper to store.
+    """
     features = ", ".join(map(quoted, other_columns(narrow, (key, part))))
     packed = narrow.selectExpr(quoted(key), part, f"struct({features}) AS features")
     gathered = packed.groupBy(key).agg(F.expr(f"map_from_entries(collect_list(struct({part}, features))) AS parts"))
+    if sparse:
+        gathered = gathered.sortWithinPartitions(F.size("parts"), F.hash(F.sort_array(F.map_keys("parts"))))
     return gathered.select(key, *(F.col("parts")[value].alias(f"_part{number}") for number, value in enumerate(values)))
 
 
@@ -210,7 +215,7 @@ def build_sparse_book(
         for number, block in enumerate(blocks)
         for place, feature in enumerate(spec.features(block))
     }
-    return _as_columns(_gather(runs, spec.key, "_block", range(len(blocks))), spec.key, stored)
+    return _as_columns(_gather(runs, spec.key, "_block", range(len(blocks)), sparse=True), spec.key, stored)
 
 
 def _block(number: int, sources: Sequence[str]) -> str:

@@ -12,7 +12,7 @@ from creditloom.functions.rounding import percent_half_even
 from creditloom.functions.sqltext import column, nested_literal, quoted
 from creditloom.operators.cells import melt
 from creditloom.operators.columns import drop_columns, other_columns
-from creditloom.operators.summaries import collect_summary, stack
+from creditloom.operators.summaries import collect_summary, stack, summary_table
 
 # The roles a column can have in a profile.
 ROLE_ID = "ID"
@@ -90,10 +90,17 @@ def profile(df: DataFrame) -> DataFrame:
     return profile_tables({"": df}).drop("table_name")
 
 
+def filled_by_column(df: DataFrame, columns: Sequence[str]) -> list[int]:
+    """Count the non-null values of each of the given columns."""
+    counts = df.selectExpr(*(f"count({quoted(name)})" for name in columns)).first() if columns else ()
+    # Counts that Spark adds up from Parquet's footers are null for a table without rows.
+    return [count or 0 for count in counts]
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """Return :func:`profile` without ``cardinality``. Tasks shuffle one count per column, and no value."""
-    cells = reduce(DataFrame.union, (part.drop("value") for part in _cells_by_kind({"": df})))
-    filled = cells.groupBy("table_no", "column_no").agg(F.count("*").alias("filled"))
+    counts = [(0, column_no, count) for column_no, count in enumerate(filled_by_column(df, df.columns))]
+    filled = summary_table(df.sparkSession, counts, "table_no int, column_no int, filled bigint")
     return _complete({"": df}, filled).drop("table_name")
 
 

@@ -162,3 +162,9 @@ def test_tasks_of_a_sparse_book_with_linked_books_do_not_grow_with_the_history(a
         return books.build_sparse_book(loans, spec, "loan", [fees])
 
     assert_tasks_stay_small(build, 3)
+
+
+def test_a_sparse_book_keeps_the_empty_rows_of_a_task_together(spark):
+    loans = one_row_loans(spark.range(60)).withColumn("month", F.expr("IF(loan % 2 = 0, 0, -9)"))
+    empty = books.build_sparse_book(loans, SPEC).drop("loan").toPandas().isna().all(axis=1)
+    assert empty.tolist() == [True] * 30 + [False] * 30

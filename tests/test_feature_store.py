@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from creditloom.operators.columns import MissingColumnsError
+from creditloom.operators.profiling import filled_by_column
 from creditloom.plans.feature_store import JOBS, SORT_SETTING, FeatureStore
 from creditloom.queries.statements import statements
 from creditloom.sources.files import Location
@@ -92,6 +93,24 @@ def test_the_null_cut_shuffles_counts_but_no_values(spark):
     assert JOBS["book_previous_null_cut"].build(book, counts).columns == ["sk_id_curr", "f4"]
 
 
+def test_stored_numbers_are_counted_exactly_without_being_scanned(spark, location):
+    columns = "id", "IF(id % 4 = 0, double('NaN'), NULL) AS odd", "IF(id < 7, id / 2, NULL) AS few", "int(NULL) AS none"
+    for rows, sparse, expected in ((100, True, [100, 25, 7, 0]), (9, False, [9, 3, 7, 0]), (0, True, [0] * 4)):
+        table = (location / "book").write_table(spark.range(0, rows, 1, 3).selectExpr(*columns), sparse=sparse)
+        stored = (location / "book").read_for_counts()
+        assert filled_by_column(stored, table.columns) == expected
+        assert "PushedAggregation: [COUNT(few)]" in plan_of(stored.selectExpr("count(few)"))
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+
+
+def test_a_file_of_many_row_groups_is_counted_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1024")
+    book = session.range(20_000).selectExpr("id", "IF(id % 4 = 0, id / 2, NULL) AS some")
+    pq.write_table(book.toArrow(), tmp_path / "part-0.parquet", row_group_size=7_000)
+    assert filled_by_column(Location(session, str(tmp_path)).read_for_counts(), ["some", "id"]) == [5_000, 20_000]
+
+
 def test_books_can_be_sorted_within_their_files(spark, small_delivery, tmp_path):
     session = spark.newSession()
     session.conf.set(SORT_SETTING, "true")
