@@ -45,6 +45,20 @@ def test_tuning_fills_a_gap_but_respects_a_choice(spark):
     assert session.conf.get(METHOD_LIMIT_SETTING) == "8000"
 
 
+def test_scans_and_shuffles_of_a_session_built_elsewhere_get_small_tasks(spark, tmp_path):
+    session, folder = spark.newSession(), str(tmp_path / "values")
+    session.conf.unset("spark.sql.files.maxPartitionBytes")
+    session.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    # As for a table far larger than the cluster, sizes alone decide the tasks.
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    session.range(0, 3_000_000, 1, 3).selectExpr("xxhash64(id) AS value").write.parquet(folder)
+    suit_wide_tables(session)
+    values = session.read.parquet(folder)
+    assert values.rdd.getNumPartitions() > 1
+    assert values.repartition("value").rdd.getNumPartitions() > 1
+
+
 def test_side_by_side_jobs_inherit_properties_and_pass_errors_on(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "risk")
