@@ -96,6 +96,19 @@ def test_salted_lookup_spreads_a_hot_value_over_tasks(spark, monkeypatch):
     assert placed.loc[placed["name"] == "7", "task"].nunique() > 3
 
 
+def test_tasks_of_a_shuffled_lookup_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_INLINE_BYTES", 0)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "MAX_CELLS_PER_TASK", 2 * 200)
+    for rounds in (1, 4):
+        ids = spark.range(200 * rounds * spark.sparkContext.defaultParallelism)
+        entries = ids.selectExpr("'name' AS feature", "string(id) AS category", "id AS entry")
+        found = lookup.Lookup(["name"], entries).transform(ids.selectExpr("id", "string(id) AS name"))
+        placed = found.withColumn("task", F.spark_partition_id()).toPandas()
+        assert (placed["entry"] == placed["id"]).sum() == len(placed) == ids.count()
+        assert placed["task"].value_counts().max() < 300
+
+
 def test_cross_fitting_without_other_folds_gives_null(spark, location):
     df = summary_table(spark, [(0, "a", 1), (0, "b", 1)], "fold int, name string, y int")
     encoder = TargetEncoder.fit(df, ["name"], "y", variance_blend, F.col("fold"), 2).save(location)
