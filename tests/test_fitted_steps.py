@@ -105,7 +105,7 @@ def test_tasks_of_a_shuffled_lookup_do_not_grow_with_the_table(spark, monkeypatc
         entries = ids.selectExpr("'name' AS feature", "string(id) AS category", "id AS entry")
         found = lookup.Lookup(["name"], entries).transform(ids.selectExpr("id", "string(id) AS name"))
         placed = found.withColumn("task", F.spark_partition_id()).toPandas()
-        assert (placed["entry"] == placed["id"]).sum() == len(placed) == ids.count()
+        assert (placed["_entry_name"] == placed["id"]).sum() == len(placed) == ids.count()
         assert placed["task"].value_counts().max() < 300
 
 
