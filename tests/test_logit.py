@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from creditloom.models import newton
 from creditloom.models.logit import Logit
 from creditloom.models.newton import NoOptimumError
 from creditloom.models.permutation import permutation_importances, with_donors
@@ -179,3 +180,11 @@ def test_permutation_baseline_is_the_holdout_average_precision(spark, delivery):
     assert found["baseline"].to_numpy() == pytest.approx(baseline)
     assert found["importance"].tolist() == pytest.approx([sum(drops) / 5 for drops in found["drops"]])
     assert found.loc[found["importance"].idxmax(), "feature"].startswith("ext_score")
+
+
+def test_every_pass_reads_all_rows_as_a_few_packed_blocks(spark, monkeypatch):
+    measure, read = newton._measure, set()
+    monkeypatch.setattr(newton, "_measure", lambda rows, *state: read.add(rows.count()) or measure(rows, *state))
+    rows = spark.range(32_000, numPartitions=2).selectExpr("id % 2 AS x", "int(id % 8 IN (0, 1, 3)) AS y")
+    assert list(Logit.fit(rows, ["x"], "y").betas.values()) == pytest.approx([-np.log(3), np.log(3)])
+    assert read == {4}
