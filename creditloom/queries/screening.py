@@ -41,7 +41,7 @@ def iv_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def abt_iv_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Give the information value of every feature of the training base table, and where it came from."""
-    base = shared_store(spark, folder).table("abt_train")
+    base = shared_store(spark, folder).table_for_shuffles("abt_train")
     name = F.upper("feature")
     origin = (
         F.when(name.endswith(f"_{BUREAU.suffix}".upper()), "bureau")

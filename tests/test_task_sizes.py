@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from creditloom import session as sessions
 from creditloom.operators.ordering import with_rank
+from creditloom.plans.feature_store import FeatureStore
+from creditloom.queries.screening import abt_iv_ranking
+from creditloom.queries.workspace import OUTPUT_SETTING
 from creditloom.sources.files import Location
 from creditloom.sources.registry import ModelVersion
-from creditloom.sources.schemas import CUSTOMER
+from creditloom.sources.schemas import CUSTOMER, RAW_SCHEMAS
 
 ROWS_PER_TASK = 100
+PAYMENTS = "installments_payments"
 
 
 @pytest.fixture
@@ -42,3 +46,30 @@ def test_saved_scores_are_ranked_in_small_tasks(session, keys, tmp_path):
 
 def test_a_small_table_keeps_its_session(spark):
     assert sessions.sized_for(spark, rows=1000, columns=300) is spark
+
+
+def test_payments_are_summed_per_loan_in_small_tasks(session, keys, tmp_path):
+    store = FeatureStore(session, str(tmp_path / "raw"), str(tmp_path / "store"))
+    payments = keys.select(*(F.col("id").cast(kind).alias(name) for name, kind in RAW_SCHEMAS[PAYMENTS].items()))
+    (store.raw.folder / f"{PAYMENTS}.parquet").write_table(payments)
+    per_file = store.table("book_installments").groupBy(F.input_file_name()).count().toPandas()["count"]
+    assert per_file.sum() == store.receipt("book_installments")["rows"] == keys.count()
+    assert per_file.max() < 2 * ROWS_PER_TASK
+
+
+@pytest.fixture
+def store(session, keys, tmp_path, monkeypatch):
+    """A store that holds only a made-up base table, in which every applicant has another employer."""
+    session.conf.set(OUTPUT_SETTING, str(tmp_path))
+    own = FeatureStore(session, str(tmp_path), str(tmp_path))
+    base = keys.selectExpr("id AS sk_id_curr", "int(id % 5 = 0) AS target", "id / 3 AS income", "string(id) employer")
+    (own.location / "abt_train").write_table(base)
+    monkeypatch.setattr(FeatureStore, "table", lambda self, name: (self.location / name).read_table())
+    monkeypatch.setattr(FeatureStore, "stamp", lambda self, name: name)
+    return own
+
+
+def test_information_values_are_counted_in_small_tasks(session, keys, store):
+    ranking = abt_iv_ranking(session, store.raw.folder.path)
+    assert sessions.task_slots(ranking.sparkSession) == keys.count() / ROWS_PER_TASK
+    assert ranking.toPandas()["volume"].tolist() == [keys.count()] * 2
