@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from creditloom import session as sessions
 from creditloom.operators.ordering import with_rank
+from creditloom.operators.statistics import value_counts
 from creditloom.plans.feature_store import FeatureStore
+from creditloom.plans.preselection import preselected_table
 from creditloom.queries.screening import abt_iv_ranking
 from creditloom.queries.workspace import OUTPUT_SETTING
 from creditloom.sources.files import Location
@@ -73,3 +75,9 @@ def test_information_values_are_counted_in_small_tasks(session, keys, store):
     ranking = abt_iv_ranking(session, store.raw.folder.path)
     assert sessions.task_slots(ranking.sparkSession) == keys.count() / ROWS_PER_TASK
     assert ranking.toPandas()["volume"].tolist() == [keys.count()] * 2
+
+
+def test_the_values_that_models_learn_from_are_grouped_in_small_tasks(keys, store):
+    per_task = rows_per_task(value_counts(preselected_table(store), ["income"], "double", "target"))
+    assert per_task.sum() == keys.count()
+    assert per_task.max() < 2 * ROWS_PER_TASK
